@@ -220,10 +220,16 @@ def decode_framed(df: DataFrame, value: str, writers: dict[int, AvroRecord],
     reason_col = f"__avro_{out}_reason"
     df = df.withColumn(reason_col, reason)
     record = F.struct(*fields, sid.alias("schema_id"), F.col(reason_col).alias("reason"))
-    df = df.withColumn(out, F.when(F.col(reason_col).isNull(), record)
-                       .otherwise(F.struct(*[F.lit(None).cast(f.spark_type).alias(f.name) for f in reader.fields],
-                                           sid.alias("schema_id"), F.col(reason_col).alias("reason"))))
-    return df.drop(*[c for c in df.columns if c.startswith("__avro_")])
+    empty = F.struct(*[F.lit(None).cast(f.spark_type).alias(f.name) for f in reader.fields],
+                     sid.alias("schema_id"), F.col(reason_col).alias("reason"))
+    decoded = F.when(F.col(reason_col).isNull(), record).otherwise(empty)
+    # The decode is a chain of projections, each field's position computed from
+    # the previous one. Ending it with a one-element explode (a Generate node)
+    # stops the optimizer from substituting the whole chain into filters on the
+    # decoded fields, which would otherwise grow without bound; filters on the
+    # envelope columns still reach the scan.
+    keep = [c for c in df.columns if not c.startswith("__avro_") and c != out]
+    return df.select(*keep, F.explode(F.array(decoded)).alias(out))
 
 
 # --------------------------------------------------------------------------- encoding
