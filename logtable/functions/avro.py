@@ -106,25 +106,72 @@ class _Chain:
         self.df = self.df.withColumn(name, expr)
         return F.col(name)
 
+    def add_many(self, exprs: dict[str, Column]) -> list[Column]:
+        self.df = self.df.withColumns(exprs)
+        return [F.col(n) for n in exprs]
+
+    def _group(self, pos: Column, offset: int, n: int) -> tuple[Column, Column]:
+        """Bytes pos+offset .. pos+offset+n-1 as one little-endian number, and how many exist.
+
+        Missing bytes past the end read as zero; callers check the count.
+        """
+        hex_be = self.add(self._name("h"), F.hex(self.value.substr(pos + offset, F.lit(n))))
+        little_endian = F.concat(*[F.substring(hex_be, 2 * i + 1, 2) for i in reversed(range(n))])
+        number = F.conv(little_endian, 16, 10).cast("bigint")
+        return number, F.shiftright(F.length(hex_be), 1)
+
+    @staticmethod
+    def _terminator(number: Column, n: int) -> Column:
+        """1-based index of the first byte with a clear high bit, or 0 if none of n has one."""
+        high_bits = sum(0x80 << (8 * i) for i in range(n))
+        clear = F.bitwise_not(number).bitwiseAND(F.lit(high_bits))
+        lowest = clear.bitwiseAND(-clear)
+        return F.when(clear == 0, F.lit(0)).otherwise(((F.bit_count(lowest - 1) + 1) / 8).cast("int"))
+
+    @staticmethod
+    def _payload(number: Column, n: int) -> Column:
+        """The 7-bit groups of n little-endian varint bytes packed together."""
+        out = None
+        for i in range(n):
+            part = F.shiftright(number, i).bitwiseAND(F.lit(0x7F << (7 * i)))
+            out = part if out is None else out.bitwiseOR(part)
+        return out
+
     def varint(self, pos: Column, max_bytes: int) -> tuple[Column, Column]:
-        """Read a zig-zag varint at ``pos``; return (value, next position), null on error."""
-        window = self.add(self._name("h"), F.hex(self.value.substr(pos, F.lit(max_bytes))))
-        # Number of bytes: the first byte whose high bit is clear ends the varint.
-        length = None
-        for i in reversed(range(max_bytes)):
-            high_nibble = F.substring(window, 2 * i + 1, 1)
-            step = (F.when(F.length(window) < 2 * i + 2, F.lit(None).cast("int"))
-                    .when(high_nibble < F.lit("8"), F.lit(i + 1)))
-            length = step if length is None else step.otherwise(length)
-        n_bytes = self.add(self._name("l"), length)
-        raw = F.lit(0).cast("bigint")
-        for i in range(max_bytes):
-            group = F.conv(F.substring(window, 2 * i + 1, 2), 16, 10).cast("bigint").bitwiseAND(F.lit(127))
-            raw = raw.bitwiseOR(F.when(n_bytes > i, F.shiftleft(group, 7 * i)).otherwise(F.lit(0).cast("bigint")))
+        """Read a zig-zag varint at ``pos``; return (value, next position), null on error.
+
+        Up to seven bytes are read at once as a little-endian number; the first
+        byte with a clear high bit ends the varint, and the 7-bit groups are
+        packed with shifts and masks. Longs read a second group of three bytes.
+        Every intermediate is its own column, so no expression is repeated.
+        """
+        low_n = min(max_bytes, 7)
+        low, low_avail = self._group(pos, 0, low_n)
+        low_col, low_avail_col = self.add_many({self._name("y"): low, self._name("a"): low_avail})
+        if max_bytes > 7:
+            high_n = max_bytes - 7
+            high, high_avail = self._group(pos, 7, high_n)
+            high_col, high_avail_col = self.add_many({self._name("y"): high, self._name("a"): high_avail})
+            low_end, high_end = self.add_many({self._name("t"): self._terminator(low_col, low_n),
+                                               self._name("t"): self._terminator(high_col, high_n)})
+            length = F.when(low_end > 0, low_end).when(high_end > 0, high_end + 7)
+            avail = low_avail_col + F.coalesce(high_avail_col, F.lit(0))
+            packed = self._payload(low_col, low_n).bitwiseOR(
+                F.shiftleft(F.coalesce(self._payload(high_col, high_n), F.lit(0).cast("bigint")), 7 * low_n))
+        else:
+            low_end = self.add(self._name("t"), self._terminator(low_col, low_n))
+            length = F.when(low_end > 0, low_end)
+            avail = low_avail_col
+            packed = self._payload(low_col, low_n)
+        n_bytes, packed_col = self.add_many({self._name("l"): F.when(length <= avail, length),
+                                             self._name("k"): packed})
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), n_bytes * 7) - 1
+        raw = F.when(n_bytes >= 10, packed_col).otherwise(packed_col.bitwiseAND(mask))
         if max_bytes == 5:
             raw = raw.bitwiseAND(F.lit(4294967295))
-        decoded = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
-        value = self.add(self._name("v"), F.when(n_bytes.isNotNull(), decoded))
+        raw_col = self.add(self._name("r"), F.when(n_bytes.isNotNull(), raw))
+        decoded = F.shiftrightunsigned(raw_col, 1).bitwiseXOR(-(raw_col.bitwiseAND(F.lit(1))))
+        value = self.add(self._name("v"), decoded)
         return value, pos + n_bytes
 
     def field(self, field: AvroField, pos: Column, end: Column) -> tuple[Column, Column]:
@@ -150,8 +197,8 @@ class _Chain:
                 value = F.timestamp_millis(value)
             return self.add(self._name("f"), value), self.add(self._name("p"), next_pos)
         if kind == "boolean":
-            b = byte_at(self.value, pos)
-            ok = b.isin(0, 1)
+            b = F.ascii(F.decode(self.value.substr(pos, F.lit(1)), "ISO-8859-1"))
+            ok = (pos <= end) & b.isin(0, 1)
             value = self.add(self._name("f"), F.when(ok, b == 1))
             return value, self.add(self._name("p"), F.when(ok, pos + 1))
         if kind == "string":
@@ -182,54 +229,77 @@ def decode_framed(df: DataFrame, value: str, writers: dict[int, AvroRecord],
     sid, end = F.col(sid_col), F.col(end_col)
 
     results = {}
-    for schema_id, writer in sorted(writers.items()):
-        tag = f"{out}{schema_id}"
+    for group in _prefix_groups(writers):
+        # Writers whose field lists extend one another share one decode chain:
+        # the longest list is read once and each writer ends at its own field.
+        longest = max(group, key=lambda k: len(writers[k].fields))
+        tag = f"{out}{longest}"
         chain = _Chain(df, value, tag)
-        pos = F.when(sid == schema_id, F.lit(6))
-        values = {}
-        for field in writer.fields:
+        pos = F.when(sid.isin(group), F.lit(6))
+        values, ends = {}, {}
+        for i, field in enumerate(writers[longest].fields):
             values[field.name], pos = chain.field(field, pos, end)
+            for k in group:
+                if len(writers[k].fields) == i + 1:
+                    ends[k] = pos
+        for k in group:
+            if not writers[k].fields:
+                ends[k] = F.lit(6)
         df = chain.df
-        done = pos == end + 1
-        results[schema_id] = (done, values)
+        for k in group:
+            names = {f.name for f in writers[k].fields}
+            results[k] = (ends[k] == end + 1, {n: c for n, c in values.items() if n in names})
 
     registered = list(writers)
-    reason = (F.when(v.isNull(), F.lit(NULL_VALUE))
-              .when(~frame_ok, F.lit(BAD_MAGIC))
-              .when(~sid.isin(registered) if registered else F.lit(True), F.lit(UNKNOWN_SCHEMA)))
+    ok_cols = {sid_: f"__avro_{out}_ok{sid_}" for sid_ in results}
+    df = df.withColumns({ok_cols[sid_]: F.coalesce((sid == sid_) & done, F.lit(False))
+                         for sid_, (done, _) in results.items()})
     decoded_any = F.lit(False)
-    for schema_id, (done, _) in results.items():
-        decoded_any = decoded_any | (F.coalesce((sid == schema_id) & done, F.lit(False)))
-    reason = reason.when(~decoded_any, F.lit(BAD_BODY))
+    for name in ok_cols.values():
+        decoded_any = decoded_any | F.col(name)
+    reason = (F.when(v.isNull(), F.lit(NULL_VALUE))
+              .when(sid.isNull(), F.lit(BAD_MAGIC))
+              .when(~sid.isin(registered) if registered else F.lit(True), F.lit(UNKNOWN_SCHEMA))
+              .when(~decoded_any, F.lit(BAD_BODY)))
 
     fields = []
     for rf in reader.fields:
         expr = None
-        for schema_id, (done, values) in results.items():
+        for schema_id, (_done, values) in results.items():
             if rf.name in values:
                 branch = values[rf.name]
             elif rf.nullable:
                 branch = F.lit(None).cast(rf.spark_type)
             else:
                 raise ValueError(f"writer schema {schema_id} lacks required reader field {rf.name}")
-            cond = (sid == schema_id) & done
+            cond = F.col(ok_cols[schema_id])
             expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
         if expr is None:
             expr = F.lit(None)
         fields.append(expr.cast(rf.spark_type).alias(rf.name))
-    reason_col = f"__avro_{out}_reason"
-    df = df.withColumn(reason_col, reason)
-    record = F.struct(*fields, sid.alias("schema_id"), F.col(reason_col).alias("reason"))
-    empty = F.struct(*[F.lit(None).cast(f.spark_type).alias(f.name) for f in reader.fields],
-                     sid.alias("schema_id"), F.col(reason_col).alias("reason"))
-    decoded = F.when(F.col(reason_col).isNull(), record).otherwise(empty)
+    record = F.struct(*fields, sid.alias("schema_id"), reason.alias("reason"))
     # The decode is a chain of projections, each field's position computed from
     # the previous one. Ending it with a one-element explode (a Generate node)
     # stops the optimizer from substituting the whole chain into filters on the
     # decoded fields, which would otherwise grow without bound; filters on the
     # envelope columns still reach the scan.
     keep = [c for c in df.columns if not c.startswith("__avro_") and c != out]
-    return df.select(*keep, F.explode(F.array(decoded)).alias(out))
+    return df.select(*keep, F.explode(F.array(record)).alias(out))
+
+
+def _prefix_groups(writers: dict[int, AvroRecord]) -> list[list[int]]:
+    """Group schema ids whose field lists are prefixes of one another."""
+    groups: list[list[int]] = []
+    for k in sorted(writers, key=lambda k: len(writers[k].fields), reverse=True):
+        fields = writers[k].fields
+        for g in groups:
+            longest = writers[g[0]].fields
+            if longest[:len(fields)] == fields:
+                g.append(k)
+                break
+        else:
+            groups.append([k])
+    return groups
 
 
 # --------------------------------------------------------------------------- encoding
