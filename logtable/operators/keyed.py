@@ -48,8 +48,9 @@ def carry_max(splits: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                split: Column) -> DataFrame:
-    """Add ``out``: the greatest ``value`` among the row and all earlier rows of its key.
+                split: Column, inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the row (unless ``inclusive`` is
+    false) and all earlier rows of its key; null when there is none.
 
     ``order`` orders rows within a key; ``split`` must be non-decreasing in that
     order (for example an offset range). Rows are scanned per (key, split), with
@@ -64,7 +65,7 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, ou
     unioned = rows.unionByName(carries, allowMissingColumns=True)
     w = (Window.partitionBy(*keys, SPLIT)
          .orderBy(F.col(IS_CARRY).desc(), *[F.col(c).asc_nulls_first() for c in order])
-         .rowsBetween(Window.unboundedPreceding, 0))
+         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     return (unioned.withColumn(out, F.max(value).over(w))
             .where(~F.col(IS_CARRY))
             .drop(IS_CARRY, SPLIT))

@@ -10,12 +10,14 @@ whose user is deleted at that time, gives nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from logtable.functions.binary import int_to_bytes_be
+from logtable.functions.time import utc_day
 from logtable.operators.changelog import as_of_join
 from logtable.plans.records import (DELIVERED, NOTIFICATION_TYPE, PACKAGE_EVENTS, Inputs,
-                                    package_events)
-from logtable.plans.users import USER_FIELDS, current_users, user_versions
+                                    notification_value, package_events)
+from logtable.plans.users import USER_FIELDS, current_users, stored_users, user_versions
 from logtable.sources.topics import distinct_records
 
 NOTIFICATION_COLUMNS = ["event_partition", "event_offset", "event_time", "notif_key", "user_id",
@@ -104,7 +106,7 @@ def stale_address_notifications(spark: SparkSession, data_dir: str) -> DataFrame
 def notification_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: notifications sent, distinct users and distinct addresses."""
     rows = notifications(Inputs(spark, data_dir))
-    return (rows.groupBy(F.to_date("event_time").alias("day"))
+    return (rows.groupBy(utc_day(F.col("event_time")).alias("day"))
             .agg(F.count("*").alias("notifications"), F.countDistinct("notif_key").alias("users"),
                  F.countDistinct("email").alias("emails")))
 
@@ -112,7 +114,7 @@ def notification_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_recipients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, an estimate of distinct notified users (HyperLogLog++ sketch)."""
     rows = notifications(Inputs(spark, data_dir))
-    return (rows.groupBy(F.to_date("event_time").alias("day"))
+    return (rows.groupBy(utc_day(F.col("event_time")).alias("day"))
             .agg(F.approx_count_distinct("notif_key", rsd).cast("double").alias("approx_users")))
 
 
@@ -121,7 +123,6 @@ def top_notified_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     counts = (notifications(Inputs(spark, data_dir)).groupBy("notif_key")
               .agg(F.count("*").alias("notifications")))
     top = counts.orderBy(F.col("notifications").desc(), F.col("notif_key").asc()).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("notifications").desc(), F.col("notif_key").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "notif_key", "notifications")
 
@@ -132,3 +133,53 @@ def backfill_notifications_day(spark: SparkSession, data_dir: str, day: str = "2
     start = F.to_timestamp(F.lit(f"{day}T00:00:00Z"))
     return rows.where((F.col("event_time") >= start)
                       & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY")))
+
+
+def write_by_day(rows: DataFrame, path: str) -> None:
+    """Write notifications partitioned by UTC day, replacing only the days present in ``rows``."""
+    (rows.withColumn("day", utc_day(F.col("event_time")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
+def join_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered events joined to the user store loaded beforehand, which never changes.
+
+    The same function serves a stream of events: a stream-static join against
+    the decoded store gives the same rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    return snapshot_join(delivered_events(inputs), stored_users(inputs))
+
+
+def snapshot_join(events: DataFrame, store: DataFrame) -> DataFrame:
+    """Events (batch or stream) joined to a static user snapshot on the event's user_id."""
+    users = store.select("user_key", F.col("user_id").alias("s_user_id"), "email")
+    return (events.join(users, events.user_id == users.user_key, "inner")
+            .select("event_partition", "event_offset", F.col("user_id").alias("notif_key"),
+                    F.col("s_user_id").alias("user_id"), "email", F.lit(NOTIFICATION_TYPE).alias("type")))
+
+
+def table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current user values for every user id named by a decoded package event, misses shown."""
+    inputs = Inputs(spark, data_dir)
+    ev = decoded_events(inputs).where(F.col("reason").isNull())
+    keys = ev.select(F.col("user_id").alias("user_key")).distinct()
+    table = current_users(inputs).select("user_key", "user_name", "email", "notifications_enabled",
+                                         F.lit(True).alias("found"))
+    return (keys.join(table, "user_key", "left")
+            .select("user_key", F.coalesce(F.col("found"), F.lit(False)).alias("found"), "user_name", "email",
+                    "notifications_enabled"))
+
+
+def notification_records(inputs: Inputs, rows: DataFrame) -> DataFrame:
+    """Notification rows as output-topic records: 4-byte key and framed Avro value."""
+    return rows.select("event_partition", "event_offset",
+                       int_to_bytes_be(F.col("notif_key")).alias("key"),
+                       notification_value(inputs.registry).alias("value"))
+
+
+def notification_topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every notification encoded as a record of the notifications topic."""
+    inputs = Inputs(spark, data_dir)
+    return notification_records(inputs, notifications(inputs))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtable.functions import json as J
 from logtable.functions.avro import decode_framed
 from logtable.functions.binary import bytes_to_int_be, utf8_text
+from logtable.session import tune_session
 from logtable.sources.registry import Registry
 from logtable.sources.topics import (PACKAGE_EVENTS, RETRY_DATA, SAMPLE_DATA, USER_UPDATES,
                                      read_table, read_topic)
@@ -40,6 +41,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        tune_session(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

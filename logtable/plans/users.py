@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.functions.binary import bytes_to_int_be
+from logtable.functions.binary import bytes_to_int_be, int_to_bytes_be
 from logtable.operators.changelog import (effective_times, latest_per_key, next_effective_time,
                                           upsert)
 from logtable.plans.records import Inputs, USER_UPDATES, user_changelog, usable_changelog
-from logtable.functions.avro import decode_framed
+from logtable.functions.avro import decode_framed, encode_framed
 from logtable.sources.topics import distinct_records
 
 USER_FIELDS = ["user_id", "user_name", "email", "notifications_enabled"]
@@ -123,3 +123,11 @@ def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in raw.columns if c not in ("partition", "key")]
     return (latest_per_key(raw.where(F.col("key").isNotNull()), ["partition", "key"], ["offset"], cols)
             .select(*raw.columns))
+
+
+def user_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current user table in the store's binary form: 4-byte key, framed Avro value."""
+    inputs = Inputs(spark, data_dir)
+    schema = inputs.registry.first_version(USER_UPDATES)
+    value = encode_framed(schema.schema_id, schema.record, {c: F.col(c) for c in USER_FIELDS})
+    return current_users(inputs).select(int_to_bytes_be(F.col("user_key")).alias("key"), value.alias("value"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Apply settings the decode plans rely on, where the session leaves Spark's default.
+
+    The Avro decode is a deep chain of projections; with the default method
+    limit its generated code is too large for the JIT compiler.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535":
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir``; set a local one only if unset."""
     root = spark.sparkContext.getCheckpointDir()
@@ -75,3 +86,28 @@ def strip_scheme(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Workers unpickle functions that refer to the package by module name. On a
+    cluster the package is normally shipped with ``--py-files``; this adds a
+    zip of it built in the shared work folder when that has not been done.
+    """
+    sc = spark.sparkContext
+    key = "logtable.shipped"
+    if sc.getLocalProperty(key) == "1" or getattr(sc, "_logtable_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_root(spark), f"package-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "logtable.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._logtable_shipped = True

@@ -8,10 +8,9 @@ before it is collected.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from logtable.functions.avro import AvroRecord, parse_schema
 
@@ -79,36 +78,35 @@ class Registry:
         return versions[0]
 
 
-def register_schemas(spark: SparkSession, registry: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Register candidate schemas ``(subject, schema_json)`` against ``registry``.
+def canonical_schema(text: Column) -> Column:
+    """Schema JSON in a canonical form (keys sorted, no white space), so texts
+    that parse to equal JSON compare equal."""
+    return F.to_json(F.parse_json(text))
+
+
+def register_schemas(registry_df: DataFrame, registry: Registry, candidates: DataFrame) -> DataFrame:
+    """Register candidate schemas ``(ord, subject, schema_json)`` against the registry.
 
     A candidate whose parsed JSON equals a registered schema of its subject keeps
     that id. Others get ids after the greatest registered id, in candidate order
-    (column ``ord``), and versions after their subject's greatest version.
-    Returns the registry after registration; existing rows are unchanged.
+    ``ord``, and versions after their subject's greatest version. Returns the
+    registry after registration; existing rows are unchanged.
     """
-    canon = F.udf(_canonical_json, "string")
-    reg = registry.withColumn("canon", canon("schema_json"))
-    cand = candidates.withColumn("canon", canon("schema_json"))
-    known = reg.select("subject", "canon")
-    fresh = (cand.join(known, ["subject", "canon"], "left_anti")
+    known = registry_df.select("subject", canonical_schema(F.col("schema_json")).alias("canon"))
+    fresh = (candidates.withColumn("canon", canonical_schema(F.col("schema_json")))
+             .join(known, ["subject", "canon"], "left_anti")
              .dropDuplicates(["subject", "canon"]))
-    max_id = registry.agg(F.max("schema_id").alias("max_id"))
-    max_ver = registry.groupBy("subject").agg(F.max("version").alias("max_version"))
-    from pyspark.sql import Window
+    max_id = max((s.schema_id for s in registry.schemas), default=0)
+    max_version = F.lit(0)
+    for subject in sorted({s.subject for s in registry.schemas}):
+        top = max(s.version for s in registry.for_subject(subject))
+        max_version = F.when(F.col("subject") == subject, F.lit(top)).otherwise(max_version)
+    # Candidates are the handful of schemas one job writes; numbering them in one
+    # ordered window is the registry's own serial step.
     by_order = Window.orderBy("ord")
     by_subject = Window.partitionBy("subject").orderBy("ord")
-    added = (fresh.crossJoin(max_id)
-             .join(max_ver, "subject", "left")
-             .select((F.col("max_id") + F.row_number().over(by_order)).cast("bigint").alias("schema_id"),
-                     "subject",
-                     (F.coalesce(F.col("max_version"), F.lit(0)) + F.row_number().over(by_subject))
-                     .cast("int").alias("version"),
-                     "schema_json"))
-    return registry.select("schema_id", "subject", "version", "schema_json").unionByName(added)
-
-
-def _canonical_json(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"))
+    added = fresh.select((F.lit(max_id) + F.row_number().over(by_order)).cast("bigint").alias("schema_id"),
+                         "subject",
+                         (max_version + F.row_number().over(by_subject)).cast("int").alias("version"),
+                         "schema_json")
+    return registry_df.select("schema_id", "subject", "version", "schema_json").unionByName(added)

@@ -1,0 +1,14 @@
+"""Standing (Structured Streaming) forms of the application's jobs.
+
+Each ``*_stream`` function starts a streaming query over topic folders with a
+checkpoint and returns it; running it again with the same checkpoint resumes
+where it stopped, without losing or repeating rows. The functions named after
+queries run their stream over a data folder to the end (``availableNow``) in a
+fresh folder under the shared work root and return the result read back.
+"""
+
+from logtable.streaming.jobs import (delivered_counts_hourly_stream, delivery_notifications_arrival_order,
+                                     delivery_notifications_live, topic_mirror, user_table_live)
+
+__all__ = ["delivered_counts_hourly_stream", "delivery_notifications_arrival_order",
+           "delivery_notifications_live", "topic_mirror", "user_table_live"]
