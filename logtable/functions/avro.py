@@ -90,11 +90,17 @@ def _wire(kind: str) -> str:
 
 
 class _Chain:
-    """Adds the decode columns of one writer schema to a DataFrame, field by field."""
+    """Adds the decode columns of one writer schema to a DataFrame, field by field.
+
+    Expressions are written as SQL text and each level is added with one
+    ``selectExpr``, so building the plan costs one call into the JVM per level
+    rather than one per expression node. Every intermediate value is its own
+    column, so no expression is repeated and each generated method stays small.
+    """
 
     def __init__(self, df: DataFrame, value: str, tag: str):
         self.df = df
-        self.value = F.col(value)
+        self.value = f"`{value}`"
         self.tag = tag
         self.n = 0
 
@@ -102,79 +108,70 @@ class _Chain:
         self.n += 1
         return f"__avro_{self.tag}_{what}{self.n}"
 
-    def add(self, name: str, expr: Column) -> Column:
-        self.df = self.df.withColumn(name, expr)
-        return F.col(name)
+    def add(self, exprs: dict[str, str]) -> list[str]:
+        self.df = self.df.selectExpr("*", *[f"{sql} AS {name}" for name, sql in exprs.items()])
+        return list(exprs)
 
-    def add_many(self, exprs: dict[str, Column]) -> list[Column]:
-        self.df = self.df.withColumns(exprs)
-        return [F.col(n) for n in exprs]
-
-    def _group(self, pos: Column, offset: int, n: int) -> tuple[Column, Column]:
-        """Bytes pos+offset .. pos+offset+n-1 as one little-endian number, and how many exist.
+    def _group(self, pos: str, offset: int, n: int) -> tuple[str, str]:
+        """SQL for bytes pos+offset .. +n-1 as one little-endian number, and how many exist.
 
         Missing bytes past the end read as zero; callers check the count.
         """
-        hex_be = self.add(self._name("h"), F.hex(self.value.substr(pos + offset, F.lit(n))))
-        little_endian = F.concat(*[F.substring(hex_be, 2 * i + 1, 2) for i in reversed(range(n))])
-        number = F.conv(little_endian, 16, 10).cast("bigint")
-        return number, F.shiftright(F.length(hex_be), 1)
+        (hex_be,) = self.add({self._name("h"): f"hex(substr({self.value}, {pos} + {offset}, {n}))"})
+        little_endian = ", ".join(f"substring({hex_be}, {2 * i + 1}, 2)" for i in reversed(range(n)))
+        return f"CAST(conv(concat({little_endian}), 16, 10) AS BIGINT)", f"shiftright(length({hex_be}), 1)"
 
     @staticmethod
-    def _terminator(number: Column, n: int) -> Column:
-        """1-based index of the first byte with a clear high bit, or 0 if none of n has one."""
+    def _terminator(number: str, n: int) -> str:
+        """SQL: 1-based index of the first byte with a clear high bit, or 0 if none of n has one."""
         high_bits = sum(0x80 << (8 * i) for i in range(n))
-        clear = F.bitwise_not(number).bitwiseAND(F.lit(high_bits))
-        lowest = clear.bitwiseAND(-clear)
-        return F.when(clear == 0, F.lit(0)).otherwise(((F.bit_count(lowest - 1) + 1) / 8).cast("int"))
+        clear = f"(~{number} & {high_bits}L)"
+        return (f"CASE WHEN {clear} = 0 THEN 0 "
+                f"ELSE CAST((bit_count(({clear} & -{clear}) - 1) + 1) / 8 AS INT) END")
 
     @staticmethod
-    def _payload(number: Column, n: int) -> Column:
-        """The 7-bit groups of n little-endian varint bytes packed together."""
-        out = None
-        for i in range(n):
-            part = F.shiftright(number, i).bitwiseAND(F.lit(0x7F << (7 * i)))
-            out = part if out is None else out.bitwiseOR(part)
-        return out
+    def _payload(number: str, n: int) -> str:
+        """SQL: the 7-bit groups of n little-endian varint bytes packed together."""
+        return " | ".join(f"(shiftright({number}, {i}) & {0x7F << (7 * i)}L)" for i in range(n))
 
-    def varint(self, pos: Column, max_bytes: int) -> tuple[Column, Column]:
-        """Read a zig-zag varint at ``pos``; return (value, next position), null on error.
+    def varint(self, pos: str, max_bytes: int, cast: str | None = None) -> tuple[str, str]:
+        """Read a zig-zag varint at ``pos``; return (value, next position) column names,
+        null on error. ``cast`` optionally wraps the value (for example ``CAST(x AS INT)``).
 
         Up to seven bytes are read at once as a little-endian number; the first
         byte with a clear high bit ends the varint, and the 7-bit groups are
         packed with shifts and masks. Longs read a second group of three bytes.
-        Every intermediate is its own column, so no expression is repeated.
+        Four projection levels per varint: window, number, length, value.
         """
         low_n = min(max_bytes, 7)
         low, low_avail = self._group(pos, 0, low_n)
-        low_col, low_avail_col = self.add_many({self._name("y"): low, self._name("a"): low_avail})
         if max_bytes > 7:
             high_n = max_bytes - 7
             high, high_avail = self._group(pos, 7, high_n)
-            high_col, high_avail_col = self.add_many({self._name("y"): high, self._name("a"): high_avail})
-            low_end, high_end = self.add_many({self._name("t"): self._terminator(low_col, low_n),
-                                               self._name("t"): self._terminator(high_col, high_n)})
-            length = F.when(low_end > 0, low_end).when(high_end > 0, high_end + 7)
-            avail = low_avail_col + F.coalesce(high_avail_col, F.lit(0))
-            packed = self._payload(low_col, low_n).bitwiseOR(
-                F.shiftleft(F.coalesce(self._payload(high_col, high_n), F.lit(0).cast("bigint")), 7 * low_n))
+            low_y, low_a, high_y, high_a = self.add({self._name("y"): low, self._name("a"): low_avail,
+                                                     self._name("y"): high, self._name("a"): high_avail})
+            low_t, high_t = self._terminator(low_y, low_n), self._terminator(high_y, high_n)
+            length = f"CASE WHEN {low_t} > 0 THEN {low_t} WHEN {high_t} > 0 THEN {high_t} + 7 END"
+            avail = f"({low_a} + coalesce({high_a}, 0))"
+            packed = (f"(({self._payload(low_y, low_n)}) | "
+                      f"shiftleft(coalesce({self._payload(high_y, high_n)}, 0L), {7 * low_n}))")
         else:
-            low_end = self.add(self._name("t"), self._terminator(low_col, low_n))
-            length = F.when(low_end > 0, low_end)
-            avail = low_avail_col
-            packed = self._payload(low_col, low_n)
-        n_bytes, packed_col = self.add_many({self._name("l"): F.when(length <= avail, length),
-                                             self._name("k"): packed})
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), n_bytes * 7) - 1
-        raw = F.when(n_bytes >= 10, packed_col).otherwise(packed_col.bitwiseAND(mask))
+            low_y, low_a = self.add({self._name("y"): low, self._name("a"): low_avail})
+            low_t = self._terminator(low_y, low_n)
+            length = f"CASE WHEN {low_t} > 0 THEN {low_t} END"
+            avail = low_a
+            packed = f"({self._payload(low_y, low_n)})"
+        n_bytes, packed_col = self.add({self._name("l"): f"CASE WHEN {length} <= {avail} THEN {length} END",
+                                        self._name("k"): packed})
+        raw = (f"(CASE WHEN {n_bytes} >= 10 THEN {packed_col} "
+               f"ELSE {packed_col} & (shiftleft(1L, {n_bytes} * 7) - 1) END)")
         if max_bytes == 5:
-            raw = raw.bitwiseAND(F.lit(4294967295))
-        raw_col = self.add(self._name("r"), F.when(n_bytes.isNotNull(), raw))
-        decoded = F.shiftrightunsigned(raw_col, 1).bitwiseXOR(-(raw_col.bitwiseAND(F.lit(1))))
-        value = self.add(self._name("v"), decoded)
-        return value, pos + n_bytes
+            raw = f"({raw} & 4294967295L)"
+        zigzag = f"CASE WHEN {n_bytes} IS NOT NULL THEN shiftrightunsigned({raw}, 1) ^ -({raw} & 1) END"
+        value = cast.format(zigzag) if cast else zigzag
+        return tuple(self.add({self._name("v"): value, self._name("p"): f"{pos} + {n_bytes}"}))
 
-    def field(self, field: AvroField, pos: Column, end: Column) -> tuple[Column, Column]:
+    def field(self, field: AvroField, pos: str, end: str) -> tuple[str, str]:
         """Decode one field at ``pos``; return (value column, next position column)."""
         if field.nullable:
             index, after_index = self.varint(pos, 10)
@@ -182,31 +179,27 @@ class _Chain:
             value_index = 1 - present_index
             inner = AvroField(field.name, field.kind, False)
             # Decode the value branch only where the index says it is present.
-            guarded = self.add(self._name("u"), F.when(index == value_index, after_index))
+            (guarded,) = self.add({self._name("u"): f"CASE WHEN {index} = {value_index} THEN {after_index} END"})
             value, after_value = self.field(inner, guarded, end)
-            next_pos = (F.when(index == present_index, after_index)
-                        .when(index == value_index, after_value))
-            out = F.when(index == value_index, value)
-            return self.add(self._name("f"), out), self.add(self._name("p"), next_pos)
+            return tuple(self.add({
+                self._name("f"): f"CASE WHEN {index} = {value_index} THEN {value} END",
+                self._name("p"): (f"CASE WHEN {index} = {present_index} THEN {after_index} "
+                                  f"WHEN {index} = {value_index} THEN {after_value} END")}))
         kind = _wire(field.kind)
         if kind in ("int", "long"):
-            value, next_pos = self.varint(pos, _MAX_VARINT_BYTES[kind])
-            if field.kind == "int":
-                value = value.cast("int")
-            elif field.kind == "timestamp-millis":
-                value = F.timestamp_millis(value)
-            return self.add(self._name("f"), value), self.add(self._name("p"), next_pos)
+            cast = {"int": "CAST({} AS INT)", "timestamp-millis": "timestamp_millis({})"}.get(field.kind)
+            return self.varint(pos, _MAX_VARINT_BYTES[kind], cast)
         if kind == "boolean":
-            b = F.ascii(F.decode(self.value.substr(pos, F.lit(1)), "ISO-8859-1"))
-            ok = (pos <= end) & b.isin(0, 1)
-            value = self.add(self._name("f"), F.when(ok, b == 1))
-            return value, self.add(self._name("p"), F.when(ok, pos + 1))
+            byte = f"ascii(decode(substr({self.value}, {pos}, 1), 'ISO-8859-1'))"
+            ok = f"({pos} <= {end} AND {byte} IN (0, 1))"
+            return tuple(self.add({self._name("f"): f"CASE WHEN {ok} THEN {byte} = 1 END",
+                                   self._name("p"): f"CASE WHEN {ok} THEN {pos} + 1 END"}))
         if kind == "string":
             size, start = self.varint(pos, 10)
-            fits = (size >= 0) & (start + size - 1 <= end)
-            text = F.when(fits, self.value.substr(start, size.cast("int")).cast("string"))
-            value = self.add(self._name("f"), text)
-            return value, self.add(self._name("p"), F.when(fits, (start + size).cast("int")))
+            fits = f"({size} >= 0 AND {start} + {size} - 1 <= {end})"
+            return tuple(self.add({
+                self._name("f"): f"CASE WHEN {fits} THEN CAST(substr({self.value}, {start}, CAST({size} AS INT)) AS STRING) END",
+                self._name("p"): f"CASE WHEN {fits} THEN CAST({start} + {size} AS INT) END"}))
         raise ValueError(field.kind)
 
 
@@ -233,22 +226,20 @@ def decode_framed(df: DataFrame, value: str, writers: dict[int, AvroRecord],
         # Writers whose field lists extend one another share one decode chain:
         # the longest list is read once and each writer ends at its own field.
         longest = max(group, key=lambda k: len(writers[k].fields))
-        tag = f"{out}{longest}"
-        chain = _Chain(df, value, tag)
-        pos = F.when(sid.isin(group), F.lit(6))
+        chain = _Chain(df, value, f"{out}{longest}")
+        ids = ", ".join(str(k) for k in group)
+        (pos,) = chain.add({chain._name("s"): f"CASE WHEN {sid_col} IN ({ids}) THEN 6 END"})
         values, ends = {}, {}
         for i, field in enumerate(writers[longest].fields):
-            values[field.name], pos = chain.field(field, pos, end)
+            values[field.name], pos = chain.field(field, pos, end_col)
             for k in group:
                 if len(writers[k].fields) == i + 1:
                     ends[k] = pos
-        for k in group:
-            if not writers[k].fields:
-                ends[k] = F.lit(6)
         df = chain.df
         for k in group:
             names = {f.name for f in writers[k].fields}
-            results[k] = (ends[k] == end + 1, {n: c for n, c in values.items() if n in names})
+            done = F.col(ends[k]) == end + 1 if k in ends else F.lit(6) == end + 1
+            results[k] = (done, {n: F.col(c) for n, c in values.items() if n in names})
 
     registered = list(writers)
     ok_cols = {sid_: f"__avro_{out}_ok{sid_}" for sid_ in results}

@@ -18,6 +18,7 @@ from logtable.operators.changelog import as_of_join
 from logtable.plans.records import (DELIVERED, NOTIFICATION_TYPE, PACKAGE_EVENTS, Inputs,
                                     notification_value, package_events)
 from logtable.plans.users import USER_FIELDS, current_users, stored_users, user_versions
+from logtable.session import materialize
 from logtable.sources.topics import distinct_records
 
 NOTIFICATION_COLUMNS = ["event_partition", "event_offset", "event_time", "notif_key", "user_id",
@@ -39,9 +40,13 @@ def delivered_events(inputs: Inputs) -> DataFrame:
 
 
 def events_with_user_version(inputs: Inputs) -> DataFrame:
-    """Every delivered event with the user version it sees (struct ``version``, or null)."""
-    versions = user_versions(inputs).withColumnRenamed("user_key", "user_id_key")
-    events = delivered_events(inputs).withColumn("user_id_key", F.col("user_id"))
+    """Every delivered event with the user version it sees (struct ``version``, or null).
+
+    The decoded events and user versions are each read twice by the join, so
+    both are materialized once rather than decoded again.
+    """
+    versions = materialize(user_versions(inputs), "user-versions").withColumnRenamed("user_key", "user_id_key")
+    events = materialize(delivered_events(inputs), "delivered-events").withColumn("user_id_key", F.col("user_id"))
     return as_of_join(events, versions, key="user_id_key", event_time="event_time",
                       version_time="effective_time", version_order=["offset", "partition"],
                       version_cols=["is_delete", *USER_FIELDS, "effective_time"])

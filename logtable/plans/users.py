@@ -9,6 +9,7 @@ from logtable.operators.changelog import (effective_times, latest_per_key, next_
                                           upsert)
 from logtable.plans.records import Inputs, USER_UPDATES, user_changelog, usable_changelog
 from logtable.functions.avro import decode_framed, encode_framed
+from logtable.session import materialize
 from logtable.sources.topics import distinct_records
 
 USER_FIELDS = ["user_id", "user_name", "email", "notifications_enabled"]
@@ -23,8 +24,12 @@ def changelog_records(inputs: Inputs) -> DataFrame:
 
 
 def user_versions(inputs: Inputs) -> DataFrame:
-    """Changelog records with their effective time (running greatest timestamp per key)."""
-    return effective_times(changelog_records(inputs), "user_key")
+    """Changelog records with their effective time (running greatest timestamp per key).
+
+    The scan reads the decoded records twice (split summaries, then rows), so
+    they are materialized once.
+    """
+    return effective_times(materialize(changelog_records(inputs), "user-changelog"), "user_key")
 
 
 def current_users(inputs: Inputs) -> DataFrame:

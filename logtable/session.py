@@ -111,3 +111,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._logtable_shipped = True
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared work folder and continue from that copy.
+
+    Used where a plan reads one expensive intermediate (a decoded topic) more
+    than once: it is computed once, in one job, and its lineage is cut, so a
+    lost executor re-reads the written copy instead of decoding the topic again.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
