@@ -17,6 +17,7 @@ from logtable.functions.avro import encode_framed
 from logtable.functions.binary import bytes_to_int_be, int_to_bytes_be, uint_be, utf8_bytes, utf8_text
 from logtable.functions.time import utc_hour
 from logtable.operators import topics as T
+from logtable.operators.changelog import latest_per_key
 from logtable.plans.records import (AVRO_DESCRIPTION, DELIVERED, PACKAGE_EVENTS, RETRY_DATA, SAMPLE_DATA,
                                     USER_UPDATES, Inputs, important_data, package_events, sample_records,
                                     user_changelog)
@@ -183,6 +184,14 @@ def offsets_for_time(spark: SparkSession, data_dir: str, instant: str = "2026-03
             .select("partition", F.col("f.offset").alias("offset"), F.col("f.timestamp").alias("timestamp")))
 
 
+def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user topic as a compacted topic keeps it: the last record per (partition, key)."""
+    raw = Inputs(spark, data_dir).topic(USER_UPDATES)
+    cols = [c for c in raw.columns if c not in ("partition", "key")]
+    return (latest_per_key(raw.where(F.col("key").isNotNull()), ["partition", "key"], ["offset"], cols)
+            .select(*raw.columns))
+
+
 # --------------------------------------------------------------------------- reading
 
 def topic_bounded_read(spark: SparkSession, data_dir: str, n: int = 1000,

@@ -122,14 +122,6 @@ def table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("a_email").alias("actual_email"))
 
 
-def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user topic as a compacted topic keeps it: the last record per (partition, key)."""
-    raw = Inputs(spark, data_dir).topic(USER_UPDATES)
-    cols = [c for c in raw.columns if c not in ("partition", "key")]
-    return (latest_per_key(raw.where(F.col("key").isNotNull()), ["partition", "key"], ["offset"], cols)
-            .select(*raw.columns))
-
-
 def user_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user table in the store's binary form: 4-byte key, framed Avro value."""
     inputs = Inputs(spark, data_dir)
