@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from logtable.operators.keyed import running_max, split_by_range
-from logtable.session import checkpoint_root
+from logtable.session import materialize
 
 # Offsets per scan slice when a scan runs along a partition in offset order.
 OFFSET_SPLIT = 100_000
@@ -100,15 +100,13 @@ def assign_offsets(df: DataFrame, partition: str, order: list[str], out: str = "
     """Number the rows of each ``partition`` value 0, 1, 2, ... in ``order``.
 
     The rows are range-sorted by (partition, order) across many tasks and
-    checkpointed, so every task's rows are fixed; a table of row counts per
+    written once with their task number and position, so they are fixed; a table of row counts per
     (task, partition), at most tasks x partitions rows, gives each task its
     starting offset. No partition is ever gathered into one task.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (df.orderBy(partition, *order)
-               .withColumn("__task", F.spark_partition_id())
-               .withColumn("__row", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.orderBy(partition, *order)
+                          .withColumn("__task", F.spark_partition_id())
+                          .withColumn("__row", F.monotonically_increasing_id()), "numbered")
     counts = (ordered.groupBy("__task", partition)
               .agg(F.count("*").alias("__n"), F.min("__row").alias("__first_row")))
     before = Window.partitionBy(partition).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,19 +10,24 @@ whose user is deleted at that time, gives nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from logtable.functions.binary import int_to_bytes_be
 from logtable.functions.time import utc_day
 from logtable.operators.changelog import as_of_join
-from logtable.plans.records import (DELIVERED, NOTIFICATION_TYPE, PACKAGE_EVENTS, Inputs,
+from logtable.operators.topics import assign_offsets, key_partition
+from logtable.plans.records import (DELIVERED, NOTIFICATION_TYPE, NOTIFICATIONS_TOPIC, PACKAGE_EVENTS, Inputs,
                                     notification_value, package_events)
 from logtable.plans.users import USER_FIELDS, current_users, stored_users, user_versions
-from logtable.session import materialize
-from logtable.sources.topics import distinct_records
+from logtable.session import fresh_dir, materialize, write_table
+from logtable.sources.topics import ENVELOPE_COLUMNS, distinct_records
 
 NOTIFICATION_COLUMNS = ["event_partition", "event_offset", "event_time", "notif_key", "user_id",
                         "email", "type"]
+# Partitions of the notifications topic table.
+NOTIFICATION_PARTITIONS = 12
 
 
 def decoded_events(inputs: Inputs) -> DataFrame:
@@ -39,23 +44,26 @@ def delivered_events(inputs: Inputs) -> DataFrame:
     return distinct_records(rows, ["event_partition", "event_offset"])
 
 
-def events_with_user_version(inputs: Inputs) -> DataFrame:
+def events_with_user_version(inputs: Inputs, events: DataFrame | None = None) -> DataFrame:
     """Every delivered event with the user version it sees (struct ``version``, or null).
 
     The decoded events and user versions are each read twice by the join, so
-    both are materialized once rather than decoded again.
+    both are materialized once rather than decoded again (``events``, when
+    given, must already be a stored table).
     """
     versions = materialize(user_versions(inputs), "user-versions").withColumnRenamed("user_key", "user_id_key")
-    events = materialize(delivered_events(inputs), "delivered-events").withColumn("user_id_key", F.col("user_id"))
+    if events is None:
+        events = materialize(delivered_events(inputs), "delivered-events")
+    events = events.withColumn("user_id_key", F.col("user_id"))
     return as_of_join(events, versions, key="user_id_key", event_time="event_time",
                       version_time="effective_time", version_order=["offset", "partition"],
                       version_cols=["is_delete", *USER_FIELDS, "effective_time"])
 
 
-def notifications(inputs: Inputs) -> DataFrame:
+def notifications(inputs: Inputs, events: DataFrame | None = None) -> DataFrame:
     """Notification rows: event position and time, the key (event user_id) and the
     stored user's id and email."""
-    matched = events_with_user_version(inputs)
+    matched = events_with_user_version(inputs, events)
     return (matched.where(F.col("version").isNotNull() & ~F.col("version.is_delete"))
             .select("event_partition", "event_offset", "event_time",
                     F.col("user_id").alias("notif_key"),
@@ -64,9 +72,66 @@ def notifications(inputs: Inputs) -> DataFrame:
                     F.lit(NOTIFICATION_TYPE).alias("type")))
 
 
-def delivery_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One notification per DELIVERED event, with the user as of the event's time."""
-    return notifications(Inputs(spark, data_dir))
+def delivery_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One notification per DELIVERED event, with the user as of the event's time.
+
+    Runs the whole job into ``out_dir`` (a fresh folder by default) and returns
+    the notification rows as written; see ``run_delivery_notifications``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return run_delivery_notifications(inputs, out_dir or fresh_dir(spark, "delivery-notifications"))
+
+
+def audit_line(key_int: Column) -> Column:
+    """'Event received: user-id=U, package-key=K, event-id=E, type=T' for a decoded event."""
+    return F.concat(F.lit("Event received: user-id="), F.col("user_id").cast("string"),
+                    F.lit(", package-key="), F.coalesce(key_int.cast("string"), F.lit("null")),
+                    F.lit(", event-id="), F.col("event_id").cast("string"),
+                    F.lit(", type="), F.col("event_type"))
+
+
+def run_delivery_notifications(inputs: Inputs, out_dir: str) -> DataFrame:
+    """The delivery-notification job, writing into ``out_dir``:
+
+    * ``rejects``: package-event records whose value is null or does not decode,
+      with the envelope and the reason;
+    * ``audit``: one line per decoded event (before the DELIVERED filter);
+    * ``rows``: the notification rows, partitioned by UTC day of the event;
+    * ``topic``: the notifications topic table: 4-byte key, framed Avro value.
+
+    The package-event topic is decoded once and stored; every output reads that copy.
+    """
+    spark = inputs.spark
+    decoded = materialize(distinct_records(
+        decoded_events(inputs).select(*ENVELOPE_COLUMNS, "package_key", "event_id", "event_type", "user_id",
+                                      "reason"), ["partition", "offset"]), "decoded-events")
+    write_table(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason"), "rejects",
+                path=os.path.join(out_dir, "rejects"))
+    write_table(decoded.where(F.col("reason").isNull())
+                .select("partition", "offset", audit_line(F.col("package_key")).alias("line")), "audit",
+                path=os.path.join(out_dir, "audit"))
+    events = (decoded.where(F.col("reason").isNull() & (F.col("event_type") == DELIVERED))
+              .select(F.col("partition").alias("event_partition"), F.col("offset").alias("event_offset"),
+                      F.col("timestamp").alias("event_time"), "user_id"))
+    rows_path = os.path.join(out_dir, "rows")
+    computed = notifications(inputs, events)
+    write_by_day(computed, rows_path)
+    rows = read_by_day(spark, computed, rows_path)
+    write_table(notification_topic_table(inputs, rows), "topic", path=os.path.join(out_dir, "topic"))
+    return rows
+
+
+def notification_topic_table(inputs: Inputs, rows: DataFrame, partitions: int = NOTIFICATION_PARTITIONS) -> DataFrame:
+    """Notification rows as an envelope topic table: one key's records share a
+    partition; offsets run 0, 1, 2, ... per partition in event-time order."""
+    records = (rows.select(int_to_bytes_be(F.col("notif_key")).alias("key"),
+                           notification_value(inputs.registry).alias("value"),
+                           "event_time", "event_partition", "event_offset")
+               .withColumn("partition", key_partition(F.col("key"), partitions)))
+    numbered = assign_offsets(records, "partition", ["event_time", "event_partition", "event_offset"])
+    return numbered.select("key", "value", F.lit(NOTIFICATIONS_TOPIC).alias("topic"), "partition", "offset",
+                           F.col("event_time").alias("timestamp"), F.lit(0).alias("timestampType"),
+                           F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
 
 
 def undelivered_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +197,26 @@ def top_notified_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "notif_key", "notifications")
 
 
-def backfill_notifications_day(spark: SparkSession, data_dir: str, day: str = "2026-03-15") -> DataFrame:
-    """One UTC day's notifications recomputed with the full user history before it."""
-    rows = notifications(Inputs(spark, data_dir))
+def backfill_notifications_day(spark: SparkSession, data_dir: str, day: str = "2026-03-15",
+                               out_dir: str | None = None) -> DataFrame:
+    """Recompute one UTC day's notifications with the full user history before it.
+
+    The day's rows replace only that day's partition of the day-partitioned
+    notification rows in ``out_dir`` (other days are left as they are). Without
+    ``out_dir`` the whole job first runs into a fresh folder, which is then
+    backfilled. Returns the day's rows as written.
+    """
+    inputs = Inputs(spark, data_dir)
+    if out_dir is None:
+        out_dir = fresh_dir(spark, "delivery-notifications")
+        run_delivery_notifications(inputs, out_dir)
     start = F.to_timestamp(F.lit(f"{day}T00:00:00Z"))
-    return rows.where((F.col("event_time") >= start)
-                      & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY")))
+    rows = notifications(inputs).where((F.col("event_time") >= start)
+                                       & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY")))
+    rows_path = os.path.join(out_dir, "rows")
+    write_by_day(rows, rows_path)
+    return (read_by_day(spark, rows, rows_path, with_day=True).where(F.col("day") == F.to_date(F.lit(day)))
+            .select(*NOTIFICATION_COLUMNS))
 
 
 def write_by_day(rows: DataFrame, path: str) -> None:
@@ -147,6 +226,13 @@ def write_by_day(rows: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
+def read_by_day(spark: SparkSession, rows: DataFrame, path: str, with_day: bool = False) -> DataFrame:
+    """Read day-partitioned notification rows written by ``write_by_day``."""
+    schema = rows.select(*NOTIFICATION_COLUMNS).schema.add("day", "date")
+    table = spark.read.schema(schema).parquet(path)
+    return table if with_day else table.select(*NOTIFICATION_COLUMNS)
+
+
 def join_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered events joined to the user store loaded beforehand, which never changes.
 
@@ -184,7 +270,12 @@ def notification_records(inputs: Inputs, rows: DataFrame) -> DataFrame:
                        notification_value(inputs.registry).alias("value"))
 
 
-def notification_topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every notification encoded as a record of the notifications topic."""
+def notification_topic_encode(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Every notification encoded as a record of the notifications topic, appended
+    to the topic table in ``topic_dir`` (a fresh one by default)."""
     inputs = Inputs(spark, data_dir)
-    return notification_records(inputs, notifications(inputs))
+    records = materialize(notification_records(inputs, notifications(inputs)), "notification-records")
+    topic_dir = topic_dir or fresh_dir(spark, "notifications-topic")
+    (records.select("key", "value", F.lit(NOTIFICATIONS_TOPIC).alias("topic"))
+     .write.mode("append").parquet(topic_dir))
+    return records

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from logtable.functions.time import utc_day
-from logtable.plans.notifications import decoded_events, notifications
+from logtable.plans.notifications import audit_line, decoded_events, notifications
 from logtable.plans.records import DELIVERED, Inputs
 from logtable.sources.topics import distinct_records
 
@@ -95,14 +95,6 @@ def event_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("event_type", "events", exact.alias("matches"), near.alias("near_delivered")))
 
 
-def audit_line(key_int: Column) -> Column:
-    """'Event received: user-id=U, package-key=K, event-id=E, type=T' for a decoded event."""
-    return F.concat(F.lit("Event received: user-id="), F.col("user_id").cast("string"),
-                    F.lit(", package-key="), F.coalesce(key_int.cast("string"), F.lit("null")),
-                    F.lit(", event-id="), F.col("event_id").cast("string"),
-                    F.lit(", type="), F.col("event_type"))
-
-
 def audit_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit line per decoded package event, with counts observed alongside.
 

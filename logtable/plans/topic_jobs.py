@@ -21,6 +21,7 @@ from logtable.operators.changelog import latest_per_key
 from logtable.plans.records import (AVRO_DESCRIPTION, DELIVERED, PACKAGE_EVENTS, RETRY_DATA, SAMPLE_DATA,
                                     USER_UPDATES, Inputs, important_data, package_events, sample_records,
                                     user_changelog)
+from logtable.session import fresh_dir, materialize, write_table
 from logtable.sources.registry import register_schemas, subject_of
 from logtable.sources.topics import ENVELOPE_COLUMNS, TOPIC_TABLES, distinct_records
 
@@ -41,13 +42,23 @@ def all_topics(inputs: Inputs, topics: list[str] = ALL_TOPICS) -> DataFrame:
 
 # --------------------------------------------------------------------------- decoding
 
-def package_events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The package-event topic as a typed table, one row per distinct record, with reasons."""
+def package_events_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The package-event topic as a typed table, one row per distinct record, with reasons.
+
+    Writes the typed table to ``out_dir/typed`` and the records that did not
+    decode, with their envelope and reason, to ``out_dir/rejects``; returns the
+    typed table as written.
+    """
     inputs = Inputs(spark, data_dir)
-    dec = package_events(inputs.topic(PACKAGE_EVENTS), inputs.registry)
-    return distinct_records(dec.select("partition", "offset", "package_key", "event_id", "event_type",
-                                       "package_id", "user_id", "event_time", "reason"),
-                            ["partition", "offset"])
+    out_dir = out_dir or fresh_dir(spark, "package-events-decode")
+    dec = materialize(distinct_records(package_events(inputs.topic(PACKAGE_EVENTS), inputs.registry)
+                                       .select(*ENVELOPE_COLUMNS, "package_key", "event_id", "event_type",
+                                               "package_id", "user_id", "event_time", "reason"),
+                                       ["partition", "offset"]), "decoded-events")
+    write_table(dec.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason"), "rejects",
+                path=os.path.join(out_dir, "rejects"))
+    return write_table(dec.select("partition", "offset", "package_key", "event_id", "event_type", "package_id",
+                                  "user_id", "event_time", "reason"), "typed", path=os.path.join(out_dir, "typed"))
 
 
 def sample_data_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +108,7 @@ def write_rejects(inputs: Inputs, topic: str, decoded: DataFrame, path: str) ->
     """Write the envelope of records that did not decode, with the reason, to ``path``."""
     rejects = distinct_records(decoded.where(F.col("reason").isNotNull())
                                .select(*ENVELOPE_COLUMNS, "reason"))
-    rejects.write.mode("overwrite").parquet(path)
-    return inputs.spark.read.parquet(path)
+    return write_table(rejects, "rejects", path=path)
 
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,12 +194,14 @@ def offsets_for_time(spark: SparkSession, data_dir: str, instant: str = "2026-03
             .select("partition", F.col("f.offset").alias("offset"), F.col("f.timestamp").alias("timestamp")))
 
 
-def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user topic as a compacted topic keeps it: the last record per (partition, key)."""
+def changelog_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The user topic as a compacted topic keeps it: the last record per (partition, key),
+    written as a new topic table (the source is only read)."""
     raw = Inputs(spark, data_dir).topic(USER_UPDATES)
     cols = [c for c in raw.columns if c not in ("partition", "key")]
-    return (latest_per_key(raw.where(F.col("key").isNotNull()), ["partition", "key"], ["offset"], cols)
-            .select(*raw.columns))
+    compacted = (latest_per_key(raw.where(F.col("key").isNotNull()), ["partition", "key"], ["offset"], cols)
+                 .select(*raw.columns))
+    return write_table(compacted, "user-updates-compacted", path=out_dir)
 
 
 # --------------------------------------------------------------------------- reading
@@ -237,21 +249,20 @@ def topic_resume(spark: SparkSession, data_dir: str, group_id: str = "json-liste
                  commits_dir: str | None = None) -> DataFrame:
     """Resume the JSON listener's group on the retry topic from its committed positions.
 
-    With ``commits_dir``, commits written by earlier runs there count too, and
-    this run's new positions are appended there, so a second run with no new
-    records returns nothing.
+    Commits written by earlier runs into ``commits_dir`` count too, and this
+    run's new positions (one past the greatest offset read) are appended there,
+    so a second run with no new records returns nothing.
     """
     inputs = Inputs(spark, data_dir)
+    commits_dir = commits_dir or fresh_dir(spark, "json-listener-commits")
     commits = inputs.table("offset_commits").select("group_id", "topic", "partition", "committed_offset",
                                                     "commit_time", "metadata")
-    if commits_dir and os.path.exists(os.path.join(commits_dir, "_SUCCESS")):
+    if os.path.exists(os.path.join(commits_dir, "_SUCCESS")):
         commits = commits.unionByName(spark.read.parquet(commits_dir))
     records = distinct_records(inputs.topic(RETRY_DATA).select("partition", "offset", "key", "value",
                                                                "timestamp"), ["partition", "offset"])
-    read = resume_group(records, commits, group_id, RETRY_DATA)
-    if commits_dir:
-        read = read.checkpoint(eager=True)
-        commits_after_read(read, group_id, RETRY_DATA).write.mode("append").parquet(commits_dir)
+    read = materialize(resume_group(records, commits, group_id, RETRY_DATA), "resumed")
+    commits_after_read(read, group_id, RETRY_DATA).write.mode("append").parquet(commits_dir)
     return read
 
 
@@ -271,8 +282,9 @@ def topic_publish(spark: SparkSession, data_dir: str, partitions: int = 4) -> Da
     target = F.when(F.col("key").isNotNull(), T.key_partition(F.col("key"), partitions)).otherwise(
         F.pmod(F.xxhash64("src_partition", "src_offset"), F.lit(partitions)).cast("int"))
     placed = src.withColumn("partition", target)
-    return T.assign_offsets(placed, "partition", ["src_partition", "src_offset"]).select(
+    published = T.assign_offsets(placed, "partition", ["src_partition", "src_offset"]).select(
         "src_partition", "src_offset", "key", "value", "partition", "offset")
+    return write_table(published, "published-topic")
 
 
 def delivered_by_user_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,10 +292,14 @@ def delivered_by_user_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     ev = package_events(inputs.topic(PACKAGE_EVENTS), inputs.registry)
     kept = ev.where(F.col("reason").isNull() & (F.col("event_type") == DELIVERED))
-    return distinct_records(kept.select(F.col("partition").alias("src_partition"),
-                                        F.col("offset").alias("src_offset"),
-                                        int_to_bytes_be(F.col("user_id")).alias("key"), "value", "timestamp"),
-                            ["src_partition", "src_offset"])
+    rekeyed = distinct_records(kept.select(F.col("partition").alias("src_partition"),
+                                           F.col("offset").alias("src_offset"),
+                                           int_to_bytes_be(F.col("user_id")).alias("key"), "value", "timestamp"),
+                               ["src_partition", "src_offset"])
+    path = fresh_dir(spark, "delivered-by-user")
+    write_user_keyed_topic(rekeyed, path)
+    schema = rekeyed.schema.add("partition", "int")
+    return spark.read.schema(schema).parquet(path).select("src_partition", "src_offset", "key", "value", "timestamp")
 
 
 def write_user_keyed_topic(rekeyed: DataFrame, path: str, partitions: int = 12) -> None:
@@ -300,11 +316,14 @@ def json_topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     text = J.json_object([("id", J.json_int(F.col("id"))),
                           ("name", J.json_string(F.col("name"))),
                           ("description", J.json_string(F.lit(AVRO_DESCRIPTION)))])
-    return distinct_records(dec.select(F.col("partition").alias("src_partition"),
-                                       F.col("offset").alias("src_offset"), "key",
-                                       utf8_bytes(text).alias("value"),
-                                       F.lit(IMPORTANT_DATA_TYPE).alias("type_header")),
-                            ["src_partition", "src_offset"])
+    records = distinct_records(dec.select(F.col("partition").alias("src_partition"),
+                                          F.col("offset").alias("src_offset"), "key",
+                                          utf8_bytes(text).alias("value"),
+                                          F.lit(IMPORTANT_DATA_TYPE).alias("type_header")),
+                               ["src_partition", "src_offset"])
+    # Each written record carries the type header, as a JSON producer sets it.
+    written = write_table(with_type_header(records), "important-data-json")
+    return written.select("src_partition", "src_offset", "key", "value", "type_header")
 
 
 def with_type_header(df: DataFrame) -> DataFrame:
@@ -321,9 +340,10 @@ def user_topic_rewrite_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = user_changelog(inputs.topic(USER_UPDATES), reg)
     rewrite = F.col("reason").isNull() & F.col("writer_version").isNotNull() & (F.col("writer_version") != v1.version)
     encoded = encode_framed(v1.schema_id, v1.record, {f.name: F.col(f.name) for f in v1.record.fields})
-    return distinct_records(ch.select("partition", "offset", "key",
-                                      F.when(rewrite, encoded).otherwise(F.col("value")).alias("value"),
-                                      "timestamp"), ["partition", "offset"])
+    rewritten = distinct_records(ch.select("partition", "offset", "key",
+                                           F.when(rewrite, encoded).otherwise(F.col("value")).alias("value"),
+                                           "timestamp"), ["partition", "offset"])
+    return write_table(rewritten, "user-updates-v1")
 
 
 def schema_register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.functions.binary import bytes_to_int_be, int_to_bytes_be
@@ -9,7 +11,7 @@ from logtable.operators.changelog import (effective_times, latest_per_key, next_
                                           upsert)
 from logtable.plans.records import Inputs, USER_UPDATES, user_changelog, usable_changelog
 from logtable.functions.avro import decode_framed, encode_framed
-from logtable.session import materialize
+from logtable.session import fresh_dir, materialize, write_table
 from logtable.sources.topics import distinct_records
 
 USER_FIELDS = ["user_id", "user_name", "email", "notifications_enabled"]
@@ -42,9 +44,21 @@ def current_users(inputs: Inputs) -> DataFrame:
                     F.col("timestamp").alias("updated_at")))
 
 
-def user_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current value per user key, deletes applied (one row per live key)."""
-    return current_users(Inputs(spark, data_dir))
+def user_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current value per user key, deletes applied (one row per live key).
+
+    Writes the snapshot to ``out_dir/snapshot`` and the changelog records that
+    were not used (null key or a key that is not 4 bytes; values that do not
+    decode), with a reason, to ``out_dir/rejects``; returns the snapshot as written.
+    """
+    inputs = Inputs(spark, data_dir)
+    out_dir = out_dir or fresh_dir(spark, "user-table")
+    ch = user_changelog(inputs.topic(USER_UPDATES), inputs.registry)
+    reason = F.when(F.col("user_key").isNull(), F.lit("bad_key")).otherwise(F.col("reason"))
+    write_table(distinct_records(ch.where(reason.isNotNull()).select("partition", "offset", "key", "value",
+                                                                     reason.alias("reason")),
+                                 ["partition", "offset"]), "rejects", path=os.path.join(out_dir, "rejects"))
+    return write_table(current_users(inputs), "snapshot", path=os.path.join(out_dir, "snapshot"))
 
 
 def deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +117,9 @@ def user_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["is_delete", *USER_FIELDS])
     snapshot = stored_users(inputs).withColumn("source", F.lit("store"))
     changes = winners.withColumn("source", F.lit("changelog"))
-    return upsert(snapshot, changes, ["user_key"], F.col("is_delete"))
+    # A new snapshot folder each run: the stored snapshot is only read, and the
+    # same inputs give the same rows.
+    return write_table(upsert(snapshot, changes, ["user_key"], F.col("is_delete")), "user-snapshot")
 
 
 def table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

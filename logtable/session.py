@@ -37,7 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               # Decode plans compile many small projections; keep them cached.
+               .config("spark.sql.codegen.cache.maxEntries", "1000"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -122,4 +124,17 @@ def materialize(df, name: str = "stage"):
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_table(df, name: str, partition_by: list[str] | None = None, path: str | None = None):
+    """Write ``df`` as a Parquet table (a fresh folder under the work root unless
+    ``path`` is given) and return the table read back from storage."""
+    spark = df.sparkSession
+    target = path or fresh_dir(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    # The schema is given, so an empty table reads back as well.
+    return spark.read.schema(df.schema).parquet(target)
