@@ -15,7 +15,7 @@ from logtable.functions.avro import decode_framed, encode_framed, parse_schema
 from logtable.functions.binary import bytes_to_int_be, int_to_bytes_be
 from logtable.plans import topic_jobs
 
-# Avro bodies of known records, written by the reference Avro library (hex).
+# Avro bodies of known records as the Apache Avro Java library writes them (hex).
 VECTORS = [
     (USER_V1, {"user_id": 123, "user_name": "john", "email": "john.doe@email.com", "notifications_enabled": False},
      "f601086a6f686e246a6f686e2e646f6540656d61696c2e636f6d00"),
