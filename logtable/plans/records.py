@@ -27,7 +27,7 @@ from logtable.functions.binary import bytes_to_int_be, utf8_text
 from logtable.session import tune_session
 from logtable.sources.registry import Registry
 from logtable.sources.topics import (PACKAGE_EVENTS, RETRY_DATA, SAMPLE_DATA, USER_UPDATES,
-                                     read_table, read_topic)
+                                     read_table, read_topic, spread_small_input)
 
 DELIVERED = "DELIVERED"
 NOTIFICATION_TYPE = "DELIVERY"
@@ -57,7 +57,7 @@ class Inputs:
 def decode_avro_topic(raw: DataFrame, registry: Registry, topic: str, out: str = "rec") -> DataFrame:
     """Add struct ``out`` (reader fields, schema_id, reason) decoded with the topic's schemas."""
     reader = registry.first_version(topic).record
-    return decode_framed(raw, "value", registry.writers(topic), reader, out)
+    return decode_framed(spread_small_input(raw), "value", registry.writers(topic), reader, out)
 
 
 def package_events(raw: DataFrame, registry: Registry) -> DataFrame:
@@ -128,7 +128,7 @@ def important_data(raw: DataFrame) -> DataFrame:
     The type header is ignored; the declared shape is always used. A missing or
     null id is 0, as for the primitive field it fills; unknown fields are ignored.
     """
-    parsed = J.parse_objects(raw, "value", "__j")
+    parsed = J.parse_objects(spread_small_input(raw), "value", "__j")
     obj = F.col("__j")
     parsed = parsed.withColumn("__j_id", F.when(F.col("__j_reason").isNull(), J.int_field(obj, "id")))
     reason = F.coalesce(F.col("__j_reason"), F.when(F.col("__j_id").isNull(), F.lit(J.BAD_ID)))

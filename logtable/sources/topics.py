@@ -54,18 +54,20 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """A topic table in the envelope schema (batch), spread over the cluster if it is small."""
-    return spread_small_input(spark.read.schema(ENVELOPE).parquet(table_path(data_dir, TOPIC_TABLES[topic])))
+    """A topic table in the envelope schema (batch)."""
+    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, TOPIC_TABLES[topic]))
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin a scan over the session's parallelism when it has fewer partitions.
 
-    Decoding is CPU work per record. A small table stored as one Parquet row
+    Used in front of the value decoders only: decoding is CPU work per record. A small table stored as one Parquet row
     group is read by one task; spreading it lets every core decode. A large
     table already has at least as many splits as cores and is left as it is,
     so at scale this adds no shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
