@@ -21,7 +21,7 @@ from logtable.operators.changelog import latest_per_key
 from logtable.plans.records import (AVRO_DESCRIPTION, DELIVERED, PACKAGE_EVENTS, RETRY_DATA, SAMPLE_DATA,
                                     USER_UPDATES, Inputs, important_data, package_events, sample_records,
                                     user_changelog)
-from logtable.session import fresh_dir, materialize, write_table
+from logtable.session import fresh_dir, materialize, path_exists, write_table
 from logtable.sources.registry import register_schemas, subject_of
 from logtable.sources.topics import ENVELOPE_COLUMNS, TOPIC_TABLES, distinct_records
 
@@ -257,7 +257,7 @@ def topic_resume(spark: SparkSession, data_dir: str, group_id: str = "json-liste
     commits_dir = commits_dir or fresh_dir(spark, "json-listener-commits")
     commits = inputs.table("offset_commits").select("group_id", "topic", "partition", "committed_offset",
                                                     "commit_time", "metadata")
-    if os.path.exists(os.path.join(commits_dir, "_SUCCESS")):
+    if path_exists(spark, os.path.join(commits_dir, "_SUCCESS")):
         commits = commits.unionByName(spark.read.parquet(commits_dir))
     records = distinct_records(inputs.topic(RETRY_DATA).select("partition", "offset", "key", "value",
                                                                "timestamp"), ["partition", "offset"])

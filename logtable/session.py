@@ -94,16 +94,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
     Workers unpickle functions that refer to the package by module name. On a
-    cluster the package is normally shipped with ``--py-files``; this adds a
-    zip of it built in the shared work folder when that has not been done.
+    cluster the package is shipped with ``--py-files`` when the job is
+    submitted; in local mode this adds a zip of it once per context.
     """
     sc = spark.sparkContext
-    key = "logtable.shipped"
-    if sc.getLocalProperty(key) == "1" or getattr(sc, "_logtable_shipped", False):
+    if not sc.master.startswith("local") or getattr(sc, "_logtable_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark), f"package-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="logtable-package-")
     archive = os.path.join(target, "logtable.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for root, _dirs, files in os.walk(package_dir):
@@ -138,3 +136,28 @@ def write_table(df, name: str, partition_by: list[str] | None = None, path: str
     writer.parquet(target)
     # The schema is given, so an empty table reads back as well.
     return spark.read.schema(df.schema).parquet(target)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the path names (local, HDFS, object store)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Full paths of the entries directly under ``path`` whose names start with ``prefix``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(prefix):
+            out.append(f"{path.rstrip('/')}/{name}")
+    return sorted(out)
