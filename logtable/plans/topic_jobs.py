@@ -11,6 +11,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import IntegerType
 
 from logtable.functions import json as J
 from logtable.functions.avro import encode_framed
@@ -298,7 +299,7 @@ def delivered_by_user_topic(spark: SparkSession, data_dir: str) -> DataFrame:
                                ["src_partition", "src_offset"])
     path = fresh_dir(spark, "delivered-by-user")
     write_user_keyed_topic(rekeyed, path)
-    schema = rekeyed.schema.add("partition", "int")
+    schema = rekeyed.schema.add("partition", IntegerType())
     return spark.read.schema(schema).parquet(path).select("src_partition", "src_offset", "key", "value", "timestamp")
 
 

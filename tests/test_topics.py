@@ -189,3 +189,23 @@ def test_schema_usage(spark, odd):
                 n, _ = exp.get((topic, sid), (0, None))
                 exp[(topic, sid)] = (n + 1, sid in regs.get(f"{topic}-value", {}))
     assert got == exp
+
+
+def test_delivered_by_user_topic(spark, odd):
+    rows = T.delivered_by_user_topic(spark, odd).collect()
+    exp = {(e["partition"], e["offset"]): e for e in brute.decoded_events(odd)
+           if e["reason"] is None and e["event_type"] == "DELIVERED"}
+    assert {(r.src_partition, r.src_offset) for r in rows} == set(exp)
+    for r in rows:
+        e = exp[(r.src_partition, r.src_offset)]
+        assert bytes(r.key) == e["user_id"].to_bytes(4, "big", signed=True)
+        assert bytes(r.value) == e["value"]
+
+
+def test_user_keyed_topic_places_a_user_in_one_partition(spark, odd, scratch):
+    rekeyed = T.delivered_by_user_topic(spark, odd)
+    path = os.path.join(scratch, "by-user")
+    T.write_user_keyed_topic(rekeyed, path, partitions=12)
+    placed = spark.read.parquet(path)
+    per_key = placed.groupBy("key").agg({"partition": "count_distinct"}).collect()
+    assert all(r[1] == 1 for r in per_key)
