@@ -207,5 +207,6 @@ def test_user_keyed_topic_places_a_user_in_one_partition(spark, odd, scratch):
     path = os.path.join(scratch, "by-user")
     T.write_user_keyed_topic(rekeyed, path, partitions=12)
     placed = spark.read.parquet(path)
-    per_key = placed.groupBy("key").agg({"partition": "count_distinct"}).collect()
-    assert all(r[1] == 1 for r in per_key)
+    from pyspark.sql import functions as F
+    per_key = placed.groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
+    assert per_key and all(r.n == 1 for r in per_key)
