@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.functions.binary import bytes_to_int_be, int_to_bytes_be
-from logtable.operators.changelog import (effective_times, latest_per_key, next_effective_time,
+from logtable.functions.time import utc_day
+from logtable.operators.changelog import (OFFSET_SPLIT, effective_times, latest_per_key, next_effective_time,
                                           upsert)
+from logtable.operators.keyed import next_value, split_by_range
 from logtable.plans.records import Inputs, USER_UPDATES, user_changelog, usable_changelog
 from logtable.functions.avro import decode_framed, encode_framed
 from logtable.session import fresh_dir, materialize, write_table
@@ -144,3 +146,28 @@ def user_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = inputs.registry.first_version(USER_UPDATES)
     value = encode_framed(schema.schema_id, schema.record, {c: F.col(c) for c in USER_FIELDS})
     return current_users(inputs).select(int_to_bytes_be(F.col("user_key")).alias("key"), value.alias("value"))
+
+
+def user_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of effective time: users created (a key's first record is a value),
+    deleted (delete records) and restored (a value record right after a delete).
+
+    The record following each delete comes from a split scan per key, so a key
+    with a long history is still read slice by slice.
+    """
+    versions = user_versions(Inputs(spark, data_dir)).select(
+        "user_key", "offset", "partition", "is_delete", "effective_time",
+        F.struct("is_delete", "effective_time").alias("kind_at"))
+    with_next = next_value(versions, ["user_key"], ["offset", "partition"], "kind_at", "next",
+                           split_by_range(F.col("offset"), OFFSET_SPLIT))
+    firsts = (versions.groupBy("user_key")
+              .agg(F.min_by(F.col("kind_at"), F.struct("offset", "partition")).alias("first"))
+              .where(~F.col("first.is_delete"))
+              .select(utc_day(F.col("first.effective_time")).alias("day"), F.lit("created").alias("kind")))
+    deletes = (with_next.where(F.col("is_delete"))
+               .select(utc_day(F.col("effective_time")).alias("day"), F.lit("deleted").alias("kind")))
+    restores = (with_next.where(F.col("is_delete") & F.col("next").isNotNull() & ~F.col("next.is_delete"))
+                .select(utc_day(F.col("next.effective_time")).alias("day"), F.lit("restored").alias("kind")))
+    counted = firsts.unionByName(deletes).unionByName(restores).groupBy("day").agg(
+        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("created", "deleted", "restored")])
+    return counted.select("day", "created", "deleted", "restored")

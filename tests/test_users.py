@@ -125,3 +125,22 @@ def test_key_value_mismatch(spark, odd):
     exp = sorted((r["partition"], r["offset"], r["user_key"], r["user_id"], r["timestamp"])
                  for r in brute.changelog(odd) if not r["is_delete"] and r["user_id"] != r["user_key"])
     assert got == exp
+
+
+def test_user_churn_daily(spark, odd):
+    got = {r.day: (r.created, r.deleted, r.restored) for r in U.user_churn_daily(spark, odd).collect()}
+    exp: dict = {}
+
+    def bump(day, i):
+        c = list(exp.get(day, (0, 0, 0)))
+        c[i] += 1
+        exp[day] = tuple(c)
+    for _k, recs in by_key(brute.changelog(odd)).items():
+        if not recs[0]["is_delete"]:
+            bump(recs[0]["effective_time"].date(), 0)
+        for i, r in enumerate(recs):
+            if r["is_delete"]:
+                bump(r["effective_time"].date(), 1)
+                if i + 1 < len(recs) and not recs[i + 1]["is_delete"]:
+                    bump(recs[i + 1]["effective_time"].date(), 2)
+    assert got == exp
