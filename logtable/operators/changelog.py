@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from logtable.operators.keyed import (IS_CARRY, SPLIT, carry_last, next_value, running_max,
-                                      split_by_range, split_by_time)
+from logtable.operators.keyed import (SPLIT, carry_last, next_value, running_max, split_by_range,
+                                      split_by_time)
 
 # Width of an offset split: no scan task holds more than this many offsets of one key.
 OFFSET_SPLIT = 100_000
@@ -112,5 +112,4 @@ def upsert(snapshot: DataFrame, changes: DataFrame, keys: list[str], deleted: Co
     return kept.unionByName(changes.where(~deleted).select(*snapshot.columns))
 
 
-__all__ = ["latest_per_key", "effective_times", "next_effective_time", "as_of_join", "upsert",
-           "IS_CARRY"]
+__all__ = ["latest_per_key", "effective_times", "next_effective_time", "as_of_join", "upsert"]
