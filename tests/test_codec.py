@@ -168,3 +168,24 @@ def test_avro_topics_decode_match_plain_reader(spark, odd):
     for r in brute.distinct_topic(odd, "sample_data"):
         fields, _sid, reason = plain_avro.decode(r["value"], schemas)
         assert got[(r["partition"], r["offset"])] == ((fields or {}).get("id"), (fields or {}).get("name"), reason)
+
+
+def test_schema_resolve_and_sample_dates(spark, odd):
+    regs = brute.registry(odd)
+    got = {(r.partition, r.offset): (r.user_key, r.writer_version, r.user_id, r.email, r.reason)
+           for r in topic_jobs.schema_resolve(spark, odd).collect()}
+    exp = {}
+    for r in brute.distinct_topic(odd, "user_updates"):
+        if r["value"] is None:
+            continue
+        fields, sid, reason = plain_avro.decode(r["value"], regs["user-updates-value"])
+        version = {1: 1, 2: 2}.get(sid) if reason is None else None
+        exp[(r["partition"], r["offset"])] = (brute.int_key(r["key"]), version, (fields or {}).get("user_id"),
+                                              (fields or {}).get("email"), reason)
+    assert got == exp
+    schemas = regs["example-data-value"]
+    dates = {(r.partition, r.offset): r.date for r in topic_jobs.sample_data_decode(spark, odd).collect()}
+    for r in brute.distinct_topic(odd, "sample_data"):
+        fields, _s, reason = plain_avro.decode(r["value"], schemas)
+        want = None if reason else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=fields["date"])
+        assert dates[(r["partition"], r["offset"])] == want

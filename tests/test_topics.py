@@ -92,8 +92,6 @@ def test_publish_laws(spark, odd):
 
 
 def test_typed_keys_round_trip(spark, odd):
-    for r in T.topic_typed_keys(spark, odd).collect():
-        pass
     rows = T.topic_typed_keys(spark, odd).collect()
     src = {}
     for table in ["package_events", "user_updates", "sample_data", "retry_data"]:
