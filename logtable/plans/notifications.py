@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from logtable.functions.binary import int_to_bytes_be
 from logtable.functions.time import utc_day
@@ -97,7 +97,9 @@ def run_delivery_notifications(inputs: Inputs, out_dir: str) -> DataFrame:
       with the envelope and the reason;
     * ``audit``: one line per decoded event (before the DELIVERED filter);
     * ``rows``: the notification rows, partitioned by UTC day of the event;
-    * ``topic``: the notifications topic table: 4-byte key, framed Avro value.
+    * ``topic``: the notifications topic table: 4-byte key, framed Avro value;
+    * ``counts``: decoded, delivered and notified record counts, observed while
+      the audit lines and rows were written.
 
     The package-event topic is decoded once and stored; every output reads that copy.
     """
@@ -107,17 +109,25 @@ def run_delivery_notifications(inputs: Inputs, out_dir: str) -> DataFrame:
                                       "reason"), ["partition", "offset"]), "decoded-events")
     write_table(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason"), "rejects",
                 path=os.path.join(out_dir, "rejects"))
-    write_table(decoded.where(F.col("reason").isNull())
-                .select("partition", "offset", audit_line(F.col("package_key")).alias("line")), "audit",
+    seen = Observation("package_events")
+    audit = (decoded.where(F.col("reason").isNull())
+             .observe(seen, F.count(F.lit(1)).alias("decoded"),
+                      F.count(F.when(F.col("event_type") == DELIVERED, 1)).alias("delivered")))
+    write_table(audit.select("partition", "offset", audit_line(F.col("package_key")).alias("line")), "audit",
                 path=os.path.join(out_dir, "audit"))
     events = (decoded.where(F.col("reason").isNull() & (F.col("event_type") == DELIVERED))
               .select(F.col("partition").alias("event_partition"), F.col("offset").alias("event_offset"),
                       F.col("timestamp").alias("event_time"), "user_id"))
     rows_path = os.path.join(out_dir, "rows")
+    sent = Observation("notifications")
     computed = notifications(inputs, events)
-    write_by_day(computed, rows_path)
+    write_by_day(computed.observe(sent, F.count(F.lit(1)).alias("notified")), rows_path)
     rows = read_by_day(spark, computed, rows_path)
     write_table(notification_topic_table(inputs, rows), "topic", path=os.path.join(out_dir, "topic"))
+    # Counts gathered while the audit lines and the rows were written, without another pass.
+    counts = {**seen.get, **sent.get}
+    write_table(spark.createDataFrame([counts], "decoded bigint, delivered bigint, notified bigint"), "counts",
+                path=os.path.join(out_dir, "counts"))
     return rows
 
 
