@@ -112,53 +112,59 @@ class _Chain:
         self.df = self.df.selectExpr("*", *[f"{sql} AS {name}" for name, sql in exprs.items()])
         return list(exprs)
 
-    def _group(self, pos: str, offset: int, n: int) -> tuple[str, str]:
-        """SQL for bytes pos+offset .. +n-1 as one little-endian number, and how many exist.
+    def _window(self, pos: str, offset: int, n: int) -> tuple[str, str]:
+        """SQL for bytes pos+offset .. +n-1 as one big-endian number, and how many exist.
 
-        Missing bytes past the end read as zero; callers check the count.
+        Missing bytes past the end read as zero bytes at the low end; callers
+        check the count.
         """
-        (hex_be,) = self.add({self._name("h"): f"hex(substr({self.value}, {pos} + {offset}, {n}))"})
-        little_endian = ", ".join(f"substring({hex_be}, {2 * i + 1}, 2)" for i in reversed(range(n)))
-        return f"CAST(conv(concat({little_endian}), 16, 10) AS BIGINT)", f"shiftright(length({hex_be}), 1)"
+        window = f"substr({self.value}, {pos} + {offset}, {n})"
+        number = f"CAST(conv(rpad(hex({window}), {2 * n}, '0'), 16, 10) AS BIGINT)"
+        return number, f"octet_length({window})"
 
     @staticmethod
     def _terminator(number: str, n: int) -> str:
-        """SQL: 1-based index of the first byte with a clear high bit, or 0 if none of n has one."""
+        """SQL: 1-based index of the first of n big-endian bytes with a clear high bit;
+        n + 1 if none has one.
+
+        The clear high bits are smeared towards the low end and counted: the
+        count is the number of bytes from the first clear one to the last.
+        """
         high_bits = sum(0x80 << (8 * i) for i in range(n))
         clear = f"(~{number} & {high_bits}L)"
-        return (f"CASE WHEN {clear} = 0 THEN 0 "
-                f"ELSE CAST((bit_count(({clear} & -{clear}) - 1) + 1) / 8 AS INT) END")
+        smeared = " | ".join(f"shiftright({clear}, {8 * i})" for i in range(n))
+        return f"({n + 1} - bit_count({smeared}))"
 
     @staticmethod
     def _payload(number: str, n: int) -> str:
-        """SQL: the 7-bit groups of n little-endian varint bytes packed together."""
-        return " | ".join(f"(shiftright({number}, {i}) & {0x7F << (7 * i)}L)" for i in range(n))
+        """SQL: the 7-bit groups of n big-endian-read varint bytes packed together."""
+        return " | ".join(f"shiftleft(shiftright({number}, {8 * (n - 1 - i)}) & 127L, {7 * i})" for i in range(n))
 
     def varint(self, pos: str, max_bytes: int, cast: str | None = None) -> tuple[str, str]:
         """Read a zig-zag varint at ``pos``; return (value, next position) column names,
-        null on error. ``cast`` optionally wraps the value (for example ``CAST(x AS INT)``).
+        null on error. ``cast`` optionally wraps the value (for example ``CAST({} AS INT)``).
 
-        Up to seven bytes are read at once as a little-endian number; the first
-        byte with a clear high bit ends the varint, and the 7-bit groups are
-        packed with shifts and masks. Longs read a second group of three bytes.
-        Four projection levels per varint: window, number, length, value.
+        Up to seven bytes are read at once as one number; the first byte with a
+        clear high bit ends the varint, and the 7-bit groups are packed with
+        shifts and masks. Longs read a second group of three bytes. Three
+        projection levels per varint: number, length, value.
         """
         low_n = min(max_bytes, 7)
-        low, low_avail = self._group(pos, 0, low_n)
+        low, low_avail = self._window(pos, 0, low_n)
         if max_bytes > 7:
             high_n = max_bytes - 7
-            high, high_avail = self._group(pos, 7, high_n)
+            high, high_avail = self._window(pos, 7, high_n)
             low_y, low_a, high_y, high_a = self.add({self._name("y"): low, self._name("a"): low_avail,
                                                      self._name("y"): high, self._name("a"): high_avail})
             low_t, high_t = self._terminator(low_y, low_n), self._terminator(high_y, high_n)
-            length = f"CASE WHEN {low_t} > 0 THEN {low_t} WHEN {high_t} > 0 THEN {high_t} + 7 END"
+            length = f"CASE WHEN {low_t} <= {low_n} THEN {low_t} WHEN {high_t} <= {high_n} THEN {high_t} + 7 END"
             avail = f"({low_a} + coalesce({high_a}, 0))"
             packed = (f"(({self._payload(low_y, low_n)}) | "
                       f"shiftleft(coalesce({self._payload(high_y, high_n)}, 0L), {7 * low_n}))")
         else:
             low_y, low_a = self.add({self._name("y"): low, self._name("a"): low_avail})
             low_t = self._terminator(low_y, low_n)
-            length = f"CASE WHEN {low_t} > 0 THEN {low_t} END"
+            length = f"CASE WHEN {low_t} <= {low_n} THEN {low_t} END"
             avail = low_a
             packed = f"({self._payload(low_y, low_n)})"
         n_bytes, packed_col = self.add({self._name("l"): f"CASE WHEN {length} <= {avail} THEN {length} END",
