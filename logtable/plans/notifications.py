@@ -289,3 +289,14 @@ def notification_topic_encode(spark: SparkSession, data_dir: str, topic_dir: str
     (records.select("key", "value", F.lit(NOTIFICATIONS_TOPIC).alias("topic"))
      .write.mode("append").parquet(topic_dir))
     return records
+
+
+def notification_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per notification, how old the user version it used was: the time between that
+    version's effective time and the event, in hours. Large ages point at addresses
+    that may be stale."""
+    matched = events_with_user_version(Inputs(spark, data_dir))
+    age = (F.unix_micros("event_time") - F.unix_micros("version.effective_time")) / F.lit(3_600_000_000.0)
+    return (matched.where(F.col("version").isNotNull() & ~F.col("version.is_delete"))
+            .select("event_partition", "event_offset", F.col("user_id").alias("notif_key"), "event_time",
+                    F.col("version.effective_time").alias("version_time"), age.alias("age_hours")))

@@ -459,3 +459,26 @@ starts AS (SELECT b."partition", CASE WHEN p.position IS NULL OR p.position > b.
 SELECT d."partition", d."offset", d.key, d.value, d."timestamp"
 FROM d JOIN starts s USING ("partition") WHERE d."offset" >= s.start
 """
+
+
+def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: distinct records, partitions, the largest partition and its share,
+    and the most frequent non-null key (hex) and its share, to size scan splits.
+
+    Counts per partition and per key are grouped aggregations that combine
+    before their shuffles; only one row per topic reaches the final join.
+    """
+    rows = distinct_records(all_topics(Inputs(spark, data_dir)).select("topic", "partition", "offset", "key"))
+    per_partition = rows.groupBy("topic", "partition").agg(F.count("*").alias("n"))
+    per_key = rows.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count("*").alias("n"))
+    partitions = (per_partition.groupBy("topic")
+                  .agg(F.sum("n").alias("records"), F.count("*").alias("partitions"),
+                       F.max_by("partition", F.struct("n", F.col("partition") * -1)).alias("top_partition"),
+                       F.max("n").alias("top_partition_records")))
+    keys = (per_key.groupBy("topic")
+            .agg(F.max_by(F.hex("key"), F.struct("n", F.hex("key"))).alias("top_key"),
+                 F.max("n").alias("top_key_records")))
+    joined = partitions.join(keys, "topic", "left")
+    return joined.select("topic", F.col("records").cast("bigint").alias("records"), "partitions", "top_partition",
+                         (F.col("top_partition_records") / F.col("records")).alias("top_partition_share"),
+                         "top_key", (F.col("top_key_records") / F.col("records")).alias("top_key_share"))

@@ -208,3 +208,21 @@ def test_user_keyed_topic_places_a_user_in_one_partition(spark, odd, scratch):
     from pyspark.sql import functions as F
     per_key = placed.groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
     assert per_key and all(r.n == 1 for r in per_key)
+
+
+def test_partition_skew_report(spark, odd):
+    got = {r.topic: (r.records, r.partitions, r.top_partition, r.top_key) for r in
+           T.partition_skew_report(spark, odd).collect()}
+    exp = {}
+    for table in ["package_events", "user_updates", "sample_data", "retry_data"]:
+        recs = brute.distinct_topic(odd, table)
+        parts: dict = {}
+        keys: dict = {}
+        for r in recs:
+            parts[r["partition"]] = parts.get(r["partition"], 0) + 1
+            if r["key"] is not None:
+                keys[r["key"].hex().upper()] = keys.get(r["key"].hex().upper(), 0) + 1
+        top_p = max(parts.items(), key=lambda kv: (kv[1], -kv[0]))[0]
+        top_k = max(keys.items(), key=lambda kv: (kv[1], kv[0]))[0] if keys else None
+        exp[recs[0]["topic"]] = (len(recs), len(parts), top_p, top_k)
+    assert got == exp
