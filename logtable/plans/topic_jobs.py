@@ -307,7 +307,7 @@ def write_user_keyed_topic(rekeyed: DataFrame, path: str, partitions: int = 12)
     """Write re-keyed records as a topic table in which one user's records share a
     partition; each task writes its own files, so a hot user is not one writer."""
     (rekeyed.withColumn("partition", T.key_partition(F.col("key"), partitions))
-     .write.mode("overwrite").partitionBy("partition").parquet(path))
+     .write.mode("errorifexists").partitionBy("partition").parquet(path))
 
 
 def json_topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:

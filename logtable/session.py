@@ -127,10 +127,13 @@ def materialize(df, name: str = "stage"):
 
 def write_table(df, name: str, partition_by: list[str] | None = None, path: str | None = None):
     """Write ``df`` as a Parquet table (a fresh folder under the work root unless
-    ``path`` is given) and return the table read back from storage."""
+    ``path`` is given) and return the table read back from storage.
+
+    An existing ``path`` is an error: nothing is ever overwritten.
+    """
     spark = df.sparkSession
     target = path or fresh_dir(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -161,3 +164,16 @@ def list_children(spark: SparkSession, path: str, prefix: str = "") -> list[str]
         if name.startswith(prefix):
             out.append(f"{path.rstrip('/')}/{name}")
     return sorted(out)
+
+
+def write_batch_once(df, path: str) -> None:
+    """Write one micro-batch's output to ``path`` unless a complete copy is there.
+
+    A batch replayed after a restart produces the same rows; its earlier,
+    complete output is kept. Output left incomplete by an earlier attempt of
+    the same batch of the same query is replaced.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)
