@@ -302,17 +302,30 @@ def _prefix_groups(writers: dict[int, AvroRecord]) -> list[list[int]]:
 # --------------------------------------------------------------------------- encoding
 
 def zigzag_varint(n: Column, bits: int = 32) -> Column:
-    """Avro's zig-zag varint of an int (bits=32) or long (bits=64), as bytes."""
+    """Avro's zig-zag varint of an int (bits=32) or long (bits=64), as bytes.
+
+    Byte i holds bits 7i..7i+6 of the zig-zag value and is written when the
+    value reaches 2^(7i); its high bit is set when the value reaches
+    2^(7(i+1)). Each condition is a comparison with a constant.
+    """
     x = n.cast("bigint")
     z = F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
-    groups = [F.shiftrightunsigned(z, 7 * i) for i in range(10 if bits == 64 else 5)]
-    length = F.lit(1)
-    for g in groups[1:]:
-        length = length + F.when(g != 0, 1).otherwise(0)
+
+    def at_least(power: int) -> Column:
+        if power >= 64:
+            return F.lit(False)
+        if power == 63:
+            return (z < 0) if bits == 64 else F.lit(False)
+        reached = z >= F.lit(1 << power)
+        # A 64-bit zig-zag value above 2^63 reads as negative.
+        return reached | (z < 0) if bits == 64 else reached
+
     parts = []
-    for i, g in enumerate(groups):
-        byte = g.bitwiseAND(F.lit(127)).bitwiseOR(F.when(length > i + 1, F.lit(128)).otherwise(F.lit(0)))
-        parts.append(F.when(length > i, F.lpad(F.hex(byte), 2, "0")))
+    for i in range(10 if bits == 64 else 5):
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(127))
+        byte = group.bitwiseOR(F.when(at_least(7 * (i + 1)), F.lit(128)).otherwise(F.lit(0)))
+        hexed = F.lpad(F.hex(byte), 2, "0")
+        parts.append(hexed if i == 0 else F.when(at_least(7 * i), hexed))
     return F.unhex(F.concat_ws("", *parts))
 
 

@@ -189,3 +189,23 @@ def test_schema_resolve_and_sample_dates(spark, odd):
         fields, _s, reason = plain_avro.decode(r["value"], schemas)
         want = None if reason else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=fields["date"])
         assert dates[(r["partition"], r["offset"])] == want
+
+
+def test_varint_encoding_matches_plain_writer(spark):
+    from hypothesis import given, settings, strategies as st, HealthCheck
+    schema_json = ('{"type":"record","name":"R","fields":[{"name":"i","type":"int"},{"name":"l","type":"long"},'
+                   '{"name":"s","type":"string"}]}')
+    schema = parse_schema(schema_json)
+    edge_ints = st.sampled_from([0, -1, 1, 63, 64, -64, -65, 2**31 - 1, -2**31])
+    edge_longs = st.sampled_from([0, -1, 2**63 - 1, -2**63, 2**35, -2**35])
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(ints=st.lists(st.one_of(edge_ints, st.integers(-2**31, 2**31 - 1)), min_size=1, max_size=20),
+           longs=st.lists(st.one_of(edge_longs, st.integers(-2**63, 2**63 - 1)), min_size=20, max_size=20))
+    def check(ints, longs):
+        rows = [(i, longs[k], "x" * (k * 7)) for k, i in enumerate(ints)]
+        df = spark.createDataFrame(rows, "i int, l long, s string")
+        cols = {"i": F.col("i"), "l": F.col("l"), "s": F.col("s")}
+        got = [bytes(r.v) for r in df.select(encode_framed(1, schema, cols).alias("v")).collect()]
+        assert got == [plain_avro.encode(1, schema_json, {"i": i, "l": l, "s": s}) for i, l, s in rows]
+    check()
