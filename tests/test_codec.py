@@ -209,3 +209,25 @@ def test_varint_encoding_matches_plain_writer(spark):
         got = [bytes(r.v) for r in df.select(encode_framed(1, schema, cols).alias("v")).collect()]
         assert got == [plain_avro.encode(1, schema_json, {"i": i, "l": l, "s": s}) for i, l, s in rows]
     check()
+
+
+def test_varint_decoding_matches_plain_writer(spark):
+    from hypothesis import given, settings, strategies as st, HealthCheck
+    schema_json = ('{"type":"record","name":"R","fields":[{"name":"i","type":"int"},{"name":"l","type":"long"},'
+                   '{"name":"s","type":"string"},{"name":"b","type":"boolean"},'
+                   '{"name":"u","type":["null","string"]}]}')
+    schema = parse_schema(schema_json)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(recs=st.lists(st.tuples(st.integers(-2**31, 2**31 - 1), st.integers(-2**63, 2**63 - 1),
+                                   st.text(max_size=300), st.booleans(), st.one_of(st.none(), st.text(max_size=20))),
+                         min_size=1, max_size=20))
+    def check(recs):
+        values = [(k, plain_avro.encode(1, schema_json, {"i": i, "l": l, "s": s, "b": b, "u": u}))
+                  for k, (i, l, s, b, u) in enumerate(recs)]
+        df = spark.createDataFrame(values, "k int, value binary")
+        out = {r.k: r.d for r in decode_framed(df, "value", {1: schema}, schema, "d").select("k", "d").collect()}
+        for k, (i, l, s, b, u) in enumerate(recs):
+            d = out[k]
+            assert (d.i, d.l, d.s, d.b, d.u, d.reason) == (i, l, s, b, u, None)
+    check()
