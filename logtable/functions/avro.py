@@ -169,8 +169,9 @@ class _Chain:
             packed = f"({self._payload(low_y, low_n)})"
         n_bytes, packed_col = self.add({self._name("l"): f"CASE WHEN {length} <= {avail} THEN {length} END",
                                         self._name("k"): packed})
+        # Keep the low 7 * n_bytes bits (all 64 for a 10-byte varint), without overflow.
         raw = (f"(CASE WHEN {n_bytes} >= 10 THEN {packed_col} "
-               f"ELSE {packed_col} & (shiftleft(1L, {n_bytes} * 7) - 1) END)")
+               f"ELSE {packed_col} & shiftrightunsigned(-1L, 64 - {n_bytes} * 7) END)")
         if max_bytes == 5:
             raw = f"({raw} & 4294967295L)"
         zigzag = f"CASE WHEN {n_bytes} IS NOT NULL THEN shiftrightunsigned({raw}, 1) ^ -({raw} & 1) END"
