@@ -218,11 +218,11 @@ def test_varint_decoding_matches_plain_writer(spark):
                    '{"name":"u","type":["null","string"]}]}')
     schema = parse_schema(schema_json)
 
-    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
     # Boundaries where a varint gains a byte, plus the extremes of each type.
     int_edges = st.sampled_from([0, -1, 63, -64, 64, -65, 8191, -8192, 2**31 - 1, -2**31])
     long_edges = st.sampled_from([2**55, 2**56, -2**56, 2**62, 2**63 - 1, -2**63, 36028797018963968])
 
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
     @given(recs=st.lists(st.tuples(st.one_of(int_edges, st.integers(-2**31, 2**31 - 1)),
                                    st.one_of(long_edges, st.integers(-2**63, 2**63 - 1)),
                                    st.text(max_size=300), st.booleans(), st.one_of(st.none(), st.text(max_size=20))),
