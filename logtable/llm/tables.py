@@ -7,10 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from logtable.llm.arrays import Texts, chunks, replace
+from logtable.llm.arrays import CHUNK_BYTES, Texts, chunks, replace
 from logtable.session import ship_package
 
 
@@ -25,7 +25,7 @@ def without_names(df: DataFrame, added: str) -> list[str]:
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.RecordBatch, Texts], dict[str, pa.Array]],
-                      added: str, text: str = "text") -> DataFrame:
+                      added: str, text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``docs`` with the columns that ``compute`` makes from runs of whole texts.
 
     ``added`` lists them in DDL form. They replace columns of the same name.
@@ -36,12 +36,27 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.RecordBatch, Texts]
     schema = StructType([f for f in docs.schema.fields if f.name.lower() not in names] + fields)
 
     def run(batches):
-        for part, texts in chunks(batches, text):
+        for part, texts in chunks(batches, text, chunk_bytes):
             yield replace(part, compute(part, texts))
 
     return docs.mapInArrow(run, schema)
 
 
+def held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all ids, kept from training so that models can be measured on it."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, or all where there are fewer, chosen by a hash of ``key``."""
+    counts = {r[label]: r["count"] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    chance = (F.xxhash64(F.lit("sample"), key) % 1_000_000 + 1_000_000) / 2_000_000
+    chosen = F.lit(False)
+    for value, count in counts.items():
+        chosen = chosen | ((F.col(label) == value) & (chance < per_label / count))
+    return rows.where(chosen)
+
+
 class RepeatedCells:
     """A count-min sketch kept as what a filter needs: which cells were counted twice or more.
 
