@@ -84,8 +84,8 @@ def suffix_array(ids: np.ndarray, depth: int) -> np.ndarray:
 def search(ids: np.ndarray, order: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where each item suffix occurs: ``order[low:high]`` for its needed words.
 
-    Then (depth, position) pairs of its longest matches: the search narrows the
-    range word by word, and the last range that isn't empty is the longest.
+    Then the length and position of its longest match at every place: the search
+    narrows the range word by word, and what falls out of it has matched so far.
     """
     count = len(items.starts)
     low, high = np.zeros(count, np.int64), np.zeros(count, np.int64)
@@ -113,11 +113,12 @@ def search(ids: np.ndarray, order: np.ndarray, items: Items) -> tuple[np.ndarray
         some = new_lo < new_hi
         reached = some & (items.needed[live] == depth)
         low[live[reached]], high[live[reached]] = new_lo[reached], new_hi[reached]
-        ended = ~some & (depth > items.needed[live])
         full = some & (items.sizes[live] == depth)
-        for which, a, b, size in ((ended, lo, hi, depth - 1), (full, new_lo, new_hi, depth)):
-            at = np.flatnonzero(which)
-            best_at.append(ranges(a[at], b[at]))
+        beyond = items.needed[live] < depth
+        # Positions that match up to the word before, and those that match the whole suffix.
+        for which, a, b, size in ((beyond, lo, new_lo, depth - 1), (beyond, new_hi, hi, depth - 1),
+                                  (full, new_lo, new_hi, depth)):
+            best_at.append(ranges(a[which], b[which]))
             best_size.append(np.full(len(best_at[-1]), size))
         go = some & ~full
         live, lo, hi = live[go], new_lo[go], new_hi[go]
