@@ -144,8 +144,7 @@ def words_of(texts: Texts, table: bytes = SPACED) -> Words:
 
 def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each byte span, taken eight bytes at a time over all spans at once."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(data) + 1, "<u8", padded.data, strides=(1,))
+    eight = eight_bytes(data)
     left = ends - starts
     shift = (8 * np.clip(8 - left, 0, 7)).astype(np.uint64)
     out = mix(np.where(left > 0, eight[starts] << shift, 0) + left.astype(np.uint64) * np.uint64(_BASE))
@@ -194,13 +193,27 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(step[:-1]) > 0
 
 
-def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
-    """The least of every ``size`` neighbours (``size`` a power of two)."""
+def sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``size`` neighbours; ``size`` is a power of two."""
+    if len(values) < size:
+        return values[:0]
     step = 1
-    while step < size and len(values) > step:
-        values = np.minimum(values[:-step], values[step:])
+    while step < size:
+        values = pick(values[:-step], values[step:])
         step *= 2
-    return values if step == size else values[:0]
+    return values
+
+
+def ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges, one range after another."""
+    sizes = end - first
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as a number, zeros after the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded.data, strides=(1,))
 
 
 def strings(pieces: np.ndarray, sizes: np.ndarray) -> pa.Array:

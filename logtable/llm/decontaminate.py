@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import (ALPHANUMERIC, Texts, Words, covered, lowered, texts_of, windows, word_hashes,
-                                 words_of)
+from logtable.llm.arrays import (ALPHANUMERIC, Texts, Words, covered, lowered, ranges, texts_of, windows,
+                                 word_hashes, words_of)
 from logtable.llm.tables import read_table, with_text_columns
 
 WINDOW = 10
@@ -125,12 +125,6 @@ def search(ids: np.ndarray, order: np.ndarray, items: Items) -> tuple[np.ndarray
     return low, high, np.concatenate(best_size), order[np.concatenate(best_at)]
 
 
-def ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All whole numbers of the ranges, one range after another."""
-    sizes = end - first
-    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-
-
 def match(texts: Texts, items: Items) -> dict[str, pa.Array]:
     """Hit words, items and matches of each text, as columns."""
     folded = lowered(texts)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import (Texts, Words, chunks, covered, first_in_text, mix, rolling_hash, sliding_min,
+from logtable.llm.arrays import (Texts, Words, chunks, covered, first_in_text, mix, rolling_hash, sliding,
                                  strings, windows, word_hashes, words_of)
 from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
@@ -32,7 +32,7 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     phrases = 1 << (window.bit_length() - 1)
     if phrases == window:
         phrases //= 2
-    return mix(sliding_min(rolling_hash(hashes, window - phrases + 1), phrases))
+    return mix(sliding(np.minimum, rolling_hash(hashes, window - phrases + 1), phrases))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, sketch_bits: int = 28,
