@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtable.llm.arrays import Texts, chunks, mix, ranges, rolling_hash, sliding, spans_hash, windows
 from logtable.llm.suffixes import earlier_elsewhere
 from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
-from logtable.session import materialize, ship_package
+from logtable.session import ship_package
 
 SIZE = 100
 # Bytes of stretches whose suffixes are sorted together; the stretches of one anchor are never parted.
@@ -32,16 +32,17 @@ SORTED_BYTES = 1 << 20
 ADDED = "kept binary, n_bytes bigint, n_removed bigint, removed array<struct<at:bigint,bytes:bigint>>"
 
 
-def anchors(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of the string at each byte, and one entry for every place that is an anchor."""
+def anchors(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor of the string at each byte, then all places of anchors and the anchors there."""
     inner = 1 << (size.bit_length() - 1)
     inner = inner // 2 if inner == size else inner
     hashes = rolling_hash(texts.data.astype(np.uint64) + np.uint64(1), size - inner + 1)
     least = sliding(np.minimum, hashes, inner)
     if not len(least):
-        return least, least
+        return least, least.astype(np.int64), least
     edge = np.zeros(inner - 1, np.uint64)
-    return mix(least), mix(hashes[sliding(np.maximum, np.concatenate([edge, least, edge]), inner) == hashes])
+    places = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, least, edge]), inner) == hashes)
+    return mix(least), places, mix(hashes[places])
 
 
 def stretches(texts: Texts, anchor: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,13 +95,13 @@ def cut_repeated_bytes(docs: DataFrame, size: int = SIZE, sketch_bits: int = 29,
 
     def places(batches):
         for _, texts in chunks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(anchors(texts, size)[1].view(np.int64))], ["anchor"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors(texts, size)[2].view(np.int64))], ["anchor"])
 
     sketch = RepeatedCells(known.mapInArrow(places, "anchor bigint"), "anchor", sketch_bits, 1)
 
     def candidates(batches):
         for part, texts in chunks(batches):
-            anchor, _ = anchors(texts, size)
+            anchor, places, there = anchors(texts, size)
             owner, first, strings = stretches(texts, anchor, size)
             maybe = sketch.repeated(anchor[first])
             owner, first, strings = owner[maybe], first[maybe], strings[maybe]
@@ -111,19 +112,24 @@ def cut_repeated_bytes(docs: DataFrame, size: int = SIZE, sketch_bits: int = 29,
             # Later copies within the chunk need no bytes: they go whole.
             oldest = oldest_copies(spans_hash(texts.data, first, end), ages(ids, at))
             sizes = np.where(oldest, end - first, 0)
+            # A stretch can hold a string twice only if it holds its anchor twice, one place after the other.
+            twice = np.concatenate([[0], np.cumsum(there[1:] == there[:-1]), [0]])
+            low, high = np.searchsorted(places, first), np.searchsorted(places, end, "right")
+            folded = twice[np.maximum(high - 1, low)] > twice[low]
             data = texts.data[ranges(first, first + sizes)]
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[first].view(np.int64)), ids, pa.array(at), pa.array(strings),
+                [pa.array(anchor[first].view(np.int64)), ids, pa.array(at), pa.array(strings), pa.array(folded),
                  pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
-                ["anchor", "doc_id", "at", "strings", "bytes"])
+                ["anchor", "doc_id", "at", "strings", "folded", "bytes"])
 
-    found = materialize(known.mapInArrow(
-        candidates, f"anchor bigint, doc_id {id_type}, at bigint, strings bigint, bytes binary"), "stretches")
-    later = found.where(F.octet_length("bytes") == 0).select("doc_id", "at", "strings")
-    open_ = found.where(F.octet_length("bytes") > 0).repartition("anchor").sortWithinPartitions("anchor")
-    compared = open_.mapInArrow(lambda batches: compare(batches, size), f"doc_id {id_type}, at bigint, strings bigint")
-    cut = later.union(compared).groupBy("doc_id").agg(F.collect_list(F.struct("at", "strings")).alias("_cut"))
+    found = known.mapInArrow(candidates, f"anchor bigint, doc_id {id_type}, at bigint, strings bigint, "
+                                         "folded boolean, bytes binary")
+    # Copies without bytes only pass through, so they are dealt out evenly.
+    task = F.when(F.octet_length("bytes") > 0, F.col("anchor")).otherwise(F.xxhash64("doc_id", "at"))
+    repeated = found.repartition(task).sortWithinPartitions("anchor").mapInArrow(
+        lambda batches: compare(batches, size), f"doc_id {id_type}, at bigint, strings bigint")
+    cut = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("at", "strings")).alias("_cut"))
 
     def keep(part: pa.RecordBatch, texts: Texts) -> dict[str, pa.Array]:
         return kept_bytes(texts, part.column("_cut"), size)
@@ -154,7 +160,11 @@ def compare(batches, size: int):
         oldest = np.flatnonzero(oldest_copies(spans_hash(data, offsets[:-1], offsets[1:]), age))
         gone = np.ones(int(strings.sum()), bool)
         first = np.cumsum(strings) - strings
-        # Only the oldest copy of each stretch may hold strings that are new.
+        # Only the oldest copy of each stretch may hold strings that are new; they all are
+        # if no other stretch has its anchor.
+        gone[ranges(first[oldest], first[oldest] + strings[oldest])] = False
+        _, group, members = np.unique(rows["anchor"].to_numpy()[oldest], return_inverse=True, return_counts=True)
+        oldest = oldest[(members[group] > 1) | rows["folded"].to_numpy()[oldest]]
         sizes = (offsets[1:] - offsets[:-1])[oldest]
         bytes_ = data[ranges(offsets[oldest], offsets[oldest] + sizes)]
         begin = np.cumsum(sizes) - sizes
@@ -171,6 +181,9 @@ def compare(batches, size: int):
              pa.array(counts.astype(np.int64))], ["doc_id", "at", "strings"])
 
     for batch in batches:
+        whole = pc.equal(pc.binary_length(batch.column("bytes")), 0)
+        yield batch.filter(whole).select(["doc_id", "at", "strings"])
+        batch = batch.filter(pc.invert(whole))
         if not batch.num_rows:
             continue
         anchor = batch.column("anchor").to_numpy()
