@@ -169,6 +169,18 @@ def word_hashes(texts: Texts, words: Words) -> np.ndarray:
     return spans_hash(texts.data, words.starts, words.ends)
 
 
+def lines_of(texts: Texts, words: Words) -> Words:
+    """Lines (ended by a line feed or the text) that have a word, without their line feed."""
+    feeds = np.flatnonzero(texts.data == 10)
+    starts = np.sort(np.append(texts.offsets[:-1], feeds + 1), kind="stable")
+    owner = np.sort(np.append(np.arange(len(texts)), np.searchsorted(texts.offsets, feeds, "right") - 1), kind="stable")
+    ends = np.append(starts[1:] - 1, 0)[:len(starts)]
+    last = np.append(owner[1:] != owner[:-1], True)[:len(owner)]
+    ends[last] = texts.offsets[1:][owner[last]]
+    worded = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
+    return Words(starts[worded], ends[worded], np.searchsorted(owner[worded], np.arange(len(texts) + 1)))
+
+
 def windows(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First positions of all windows of ``size`` elements that lie in one text, and their number per text."""
     counts = np.maximum(np.diff(bounds) - size + 1, 0)

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import Texts, byte_table, covered, rolling_hash, spans_hash, windows, word_hashes, words_of
+from logtable.llm.arrays import (Texts, byte_table, covered, lines_of, rolling_hash, spans_hash, windows, word_hashes,
+                                 words_of)
 from logtable.llm.tables import read_table, with_text_columns, without_names
 from logtable.session import materialize
 
@@ -38,18 +39,10 @@ def measures(_: pa.RecordBatch, texts: Texts) -> dict[str, pa.Array]:
     in_words = np.cumsum(in_words[:-1], dtype=np.int8).astype(bool)
     symbols = np.frombuffer(texts.data.tobytes().translate(NOT_SYMBOL), np.int8) == 0
 
-    # Lines: a text begins one, and so does every line feed.
-    feeds = np.flatnonzero(texts.data == 10)
-    starts = np.sort(np.append(texts.offsets[:-1], feeds + 1), kind="stable")
-    owner = np.sort(np.append(np.arange(n), np.searchsorted(texts.offsets, feeds, "right") - 1), kind="stable")
-    ends = np.append(starts[1:] - 1, 0)
-    last = np.append(owner[1:] != owner[:-1], True)[:len(owner)]
-    ends[last] = texts.offsets[1:][owner[last]]
-    worded = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
-    starts, ends, owner = starts[worded], ends[worded], owner[worded]
-    repeats = in_text_counts(owner, spans_hash(texts.data, starts, ends))
+    lines = lines_of(texts, words)
+    owner = lines.owner()
+    repeats = in_text_counts(owner, spans_hash(texts.data, lines.starts, lines.ends))
     distinct = np.bincount(owner, weights=1.0 / repeats, minlength=n)
-    lines = np.bincount(owner, minlength=n)
 
     at, counts = windows(words.bounds, 3)
     triples = rolling_hash(word_hashes(texts, words), 3)[at]
@@ -57,8 +50,8 @@ def measures(_: pa.RecordBatch, texts: Texts) -> dict[str, pa.Array]:
     repeated = covered(at[found > 1], 3, len(words.starts))
     total = np.concatenate([[0], np.cumsum(repeated)])[words.bounds]
     columns = {"n_words": words.counts(), "word_chars": per_text(in_words & ((texts.data & 0xC0) != 0x80)),
-               "n_symbols": per_text(symbols), "n_dup_lines": lines - np.rint(distinct).astype(np.int64),
-               "n_lines": lines, "n_repeat_words": np.diff(total)}
+               "n_symbols": per_text(symbols), "n_dup_lines": lines.counts() - np.rint(distinct).astype(np.int64),
+               "n_lines": lines.counts(), "n_repeat_words": np.diff(total)}
     return {name: pa.array(values.astype(np.int64)) for name, values in columns.items()}
 
 

@@ -66,14 +66,17 @@ class RepeatedCells:
     sketch lets more keys pass; it never holds back a repeated one.
     """
 
-    def __init__(self, keys: DataFrame, key: str, bits: int = 28, rows: int = 2):
-        """``keys`` has one row per counted occurrence; ``key`` is an evenly spread 64-bit hash."""
+    def __init__(self, keys: DataFrame, key: str, bits: int = 28, rows: int = 2, least: int = 2):
+        """``keys`` has one row per counted occurrence; ``key`` is an evenly spread 64-bit hash.
+
+        With ``least=1`` the cells only tell which keys are there at all.
+        """
         self.bits = bits
         self.shifts = [(64 - bits) * r // max(rows - 1, 1) for r in range(rows)]
         cells = keys.select(F.explode(F.array(*[
             F.shiftrightunsigned(key, shift).bitwiseAND((1 << bits) - 1) + F.lit(r << bits)
             for r, shift in enumerate(self.shifts)])).alias("cell"))
-        twice = cells.groupBy("cell").count().where("count > 1")
+        twice = cells.groupBy("cell").count().where(F.col("count") >= least)
         slices = twice.groupBy(F.shiftright("cell", 15).alias("slice")).agg(
             F.bitmap_construct_agg(F.col("cell").bitwiseAND(32767)).alias("marks"))
         marks = np.zeros((rows << bits) // 8, np.uint8)
