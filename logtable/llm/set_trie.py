@@ -4,103 +4,108 @@ from __future__ import annotations
 
 import numpy as np
 
-
-class Node:
-    """Sets that share a beginning: ``part`` are the members that this node adds to it.
-
-    ``least`` and ``most`` bound the sizes of the sets below, ``ends`` are the
-    sets that end here. ``one`` is any set below, and ``united`` tells that all
-    are known to be connected with it.
-    """
-
-    __slots__ = ("part", "children", "ends", "least", "most", "one", "united")
-
-    def __init__(self, part, children, ends, least, most, one, united=True):
-        self.part, self.children, self.ends = part, children, ends
-        self.least, self.most, self.one, self.united = least, most, one, united
+from logtable.llm.arrays import ranges
 
 
 class SetTrie:
-    """Finds, for sets that come one by one, a chain of links between all that are connected.
+    """Sorted sets of small whole numbers as a tree of their common beginnings.
 
-    Sets are sorted arrays of whole numbers. Two are linked if their
-    intersection has at least ``percent`` percent of the members of their union.
-    A search counts the overlap once for all sets with the same beginning, and
-    leaves a subtree when the members left can't make the overlap large enough,
-    or when all its sets are connected with the searched one already.
+    Nodes are stored level by level, the children of a node side by side. A node
+    adds ``parts[part[n]:part[n] + length[n]]`` to the beginning that its parent
+    stands for, which then has ``depth[n]`` members. ``least`` and ``most`` bound
+    the sizes of the sets below, and ``end[n]`` is the set that is complete
+    there, or -1.
     """
 
-    def __init__(self, percent: int):
-        self.percent, self.sets, self.parent = percent, [], []
-        self.links: list[tuple[int, int]] = []
-        self.root = Node(np.zeros(0, np.int64), {}, [], 1 << 60, 0, -1)
-
-    def find(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def add(self, members: np.ndarray) -> None:
-        new = len(self.sets)
-        self.sets.append(members)
-        self.parent.append(new)
-        self._search(members, new)
-        self._insert(members, new)
-
-    def _search(self, members: np.ndarray, new: int) -> None:
+    def __init__(self, sets: list[np.ndarray], names: np.ndarray, percent: int):
+        self.percent = percent
+        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
+        sets, names = [sets[i] for i in order], names[order]
+        sizes = np.array([len(s) for s in sets])
+        rows, parts, filled = [], [], 0
+        level = [(0, len(sets), 0)]
+        made = 1
+        while level:
+            below = []
+            for low, high, begun in level:
+                first, last = sets[low], sets[high - 1]
+                shared = min(len(first), len(last))
+                differ = np.flatnonzero(first[begun:shared] != last[begun:shared])
+                depth = begun + int(differ[0]) if len(differ) else shared
+                end = int(names[low]) if len(first) == depth else -1
+                start = low + (end >= 0)
+                heads = np.array([s[depth] for s in sets[start:high]])
+                cuts = [start, *(start + 1 + np.flatnonzero(heads[1:] != heads[:-1])), high] if start < high else [start]
+                parts.append(first[begun:depth])
+                rows.append((filled, depth - begun, depth, sizes[low:high].min(), sizes[low:high].max(), end,
+                             made, made + len(cuts) - 1))
+                filled += depth - begun
+                made += len(cuts) - 1
+                below += [(int(a), int(b), depth) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            level = below
+        self.parts = np.concatenate(parts)
+        (self.part, self.length, self.depth, self.least, self.most, self.end, self.first,
+         self.last) = np.array(rows, np.int64).T
+
+    def similar(self, members: np.ndarray, width: int) -> np.ndarray:
+        """Names of the sets whose intersection with ``members`` has enough of their union.
+
+        All nodes of a level are looked at together, each with the overlap that
+        its beginning has so far. Nodes whose sets can't overlap enough, however
+        well their remaining members fit, are left with all below them.
+        """
         size = len(members)
-        stack = [(self.root, 0, 0)]
-        while stack:
-            node, depth, shared = stack.pop()
-            if node.one < 0 and not node.children:
-                continue
-            if node.united and node.one >= 0 and self.find(node.one) == self.find(new):
-                continue
-            left = size
-            if len(node.part):
-                at = np.searchsorted(members, node.part)
-                shared += int((members[np.minimum(at, size - 1)] == node.part).sum())
-                depth += len(node.part)
-                left = size - int(np.searchsorted(members, node.part[-1], "right"))
-            # percent * (size + other - i) <= 100 * i, for the least other size that is left.
-            needed = -(-self.percent * (size + max(node.least, depth)) // (100 + self.percent))
-            if shared + min(left, node.most - depth) < needed:
-                continue
-            for other in node.ends:
-                union = size + len(self.sets[other]) - shared
-                if 100 * shared >= self.percent * union and self.find(other) != self.find(new):
-                    self.links.append((other, new))
-                    self.parent[self.find(new)] = self.find(other)
-            stack.extend((child, depth, shared) for child in node.children.values())
-
-    def _insert(self, members: np.ndarray, new: int) -> None:
-        node, depth, size = self.root, 0, len(members)
-        while True:
-            node.united = node.united and (node.one < 0 or self.find(node.one) == self.find(new))
-            node.one = new if node.one < 0 else node.one
-            node.least, node.most = min(node.least, size), max(node.most, size)
-            if depth == size:
-                node.ends.append(new)
-                return
-            child = node.children.get(int(members[depth]))
-            if child is None:
-                node.children[int(members[depth])] = Node(members[depth:], {}, [new], size, size, new)
-                return
-            common = min(len(child.part), size - depth)
-            differ = np.flatnonzero(child.part[:common] != members[depth:depth + common])
-            common = int(differ[0]) if len(differ) else common
-            if common < len(child.part):
-                below = Node(child.part[common:], child.children, child.ends, child.least, child.most, child.one,
-                             child.united)
-                child.part, child.children, child.ends = child.part[:common], {int(below.part[0]): below}, []
-            node, depth = child, depth + common
+        has = np.zeros(width, bool)
+        has[members] = True
+        upto = np.cumsum(has)
+        nodes, shared, found = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+        while len(nodes):
+            length, depth = self.length[nodes], self.depth[nodes]
+            total = np.concatenate([[0], np.cumsum(has[self.parts[ranges(self.part[nodes], self.part[nodes] + length)]])])
+            shared = shared + total[np.cumsum(length)] - total[np.cumsum(length) - length]
+            # Members of the searched set beyond the last one of the beginning.
+            last = self.parts[np.maximum(self.part[nodes] + length - 1, 0)] if len(self.parts) else length
+            left = np.where(length > 0, size - upto[last], size)
+            needed = -(-self.percent * (size + np.maximum(self.least[nodes], depth)) // (100 + self.percent))
+            open_ = shared + np.minimum(left, self.most[nodes] - depth) >= needed
+            nodes, shared, depth = nodes[open_], shared[open_], depth[open_]
+            ends = (self.end[nodes] >= 0) & (100 * shared >= self.percent * (size + depth - shared))
+            found.append(self.end[nodes][ends])
+            counts = self.last[nodes] - self.first[nodes]
+            shared = np.repeat(shared, counts)
+            nodes = ranges(self.first[nodes], self.last[nodes])
+        return np.concatenate(found)
 
 
 def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which any links connect; smaller sets come first."""
-    trie = SetTrie(percent)
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    for i in order:
-        trie.add(sets[i])
-    return [(order[a], order[b]) for a, b in trie.links]
+    """Links that connect all sets which any links connect.
+
+    From each set reached so far, only sets not reached yet are searched, so a
+    group of near copies takes a few searches, not one comparison a pair.
+    """
+    flat, dense = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(dense, np.cumsum([len(s) for s in sets])[:-1])
+    # Equal sets are linked at once; the tree holds each set only once.
+    same: dict[bytes, int] = {}
+    links = [(first, i) for i, s in enumerate(sets) if (first := same.setdefault(s.tobytes(), i)) != i]
+    waiting = np.ones(len(sets), bool)
+    waiting[[i for _, i in links]] = False
+    trie, held, left = None, 0, len(same)
+    for start in range(len(sets)):
+        if not waiting[start]:
+            continue
+        waiting[start], left, reached = False, left - 1, [start]
+        while reached and left:
+            if trie is None or 2 * left < held:
+                names, held = np.flatnonzero(waiting), left
+                trie = SetTrie([sets[i] for i in names], names, percent)
+            one = reached.pop()
+            near = trie.similar(sets[one], len(flat))
+            near = near[waiting[near]]
+            waiting[near] = False
+            left -= len(near)
+            links += [(one, int(other)) for other in near]
+            reached += near.tolist()
+        if not left:
+            break
+    return links

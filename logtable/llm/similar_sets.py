@@ -50,7 +50,8 @@ def connect(found: DataFrame, members: Callable[[RepeatedCells], DataFrame], per
     groups = components(near).withColumnsRenamed({"node": "id", "component": "group"})
     marked = RepeatedCells(groups, "id", 26, 1, least=1)
     sets = members(marked).groupBy("id").agg(F.first("members").alias("members"))
-    gathered = groups.join(sets, "id").repartition("group").sortWithinPartitions("group")
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gathered = groups.join(sets, "id").repartition(tasks, "group").sortWithinPartitions("group")
     return components(gathered.mapInArrow(lambda batches: compare(batches, percent), "a bigint, b bigint")) \
         .withColumnRenamed("node", "id")
 
