@@ -3,11 +3,11 @@
 A document stands for the set of its four-word sequences (shingles); two are
 linked if their sets share at least 85 % of their union.
 
-Keys: the range of hashes is cut into as many buckets as a fifth to two fifths
-of the set's size, and each bucket with members gives a key, the hash of its
-members. Linked sets differ in fewer members than they have filled buckets, so
-at least one filled bucket is equal. A set with too few filled buckets for that
-gets one more key, common to all such sets of a size. Sets with common keys then
+Keys: the range of hashes is cut into buckets of four to five members, and each
+filled bucket gives a key, the hash of its members. Linked sets differ in fewer
+members than they have filled buckets, so at least one filled bucket is equal. A
+set with too few filled buckets for that gets one more key, common to all such
+sets of its size class. Sets with common keys then
 go into a prefix tree in the order of the hashes, which decides exactly.
 """
 
@@ -52,35 +52,39 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = mix(members.astype(np.uint64) + np.uint64(7))
-    keys, owners = [], []
-    level = bucket_bits(sizes)
-    # A partner may be larger and have more buckets; then this set needs keys for those as well.
-    upper = bucket_bits(sizes * 100 // percent + 1)
-    for bits, use in ((level, sizes > 0), (upper, (sizes > 0) & (upper != level))):
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    own = size_class(sizes)
+    # A partner may be larger and of the next class; then this set needs the keys of that one as well.
+    upper = size_class(sizes * 100 // percent + 1)
+    for class_, use in ((own, sizes > 0), (upper, (sizes > 0) & (upper != own))):
+        largest = np.exp2(class_ / 4)
+        buckets = np.ceil(largest / 4).astype(np.int64)
         mine = use[owner]
-        bucket = members[mine] >> (MEMBER_BITS - bits[owner[mine]])
+        bucket = ((members[mine] >> (MEMBER_BITS - 32)) * buckets[owner[mine]]) >> 32
         cell = owner[mine] << 32 | bucket
         first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])[:len(cell)])
         if not len(first):
             continue
         content = np.add.reduceat(mixed[mine], first)
+        held = np.diff(np.append(first, len(cell)))
         of = owner[mine][first]
-        keys.append(mix(content + (bits[of] << 32 | bucket[first]).astype(np.uint64)))
+        # One shingle alone is often that of a common phrase: large sets have buckets enough without such.
+        good = (held > 1) | (largest[of] < 128)
+        of, bucket, content = of[good], bucket[first][good], content[good]
+        keys.append(mix(content + (class_[of] << 32 | bucket).astype(np.uint64)))
         owners.append(of)
         # Linked sets differ in at most this many members.
         few = use & (np.bincount(of, minlength=len(sizes)) <= sizes * (100 - percent) // percent)
-        keys.append(mix(bits[few].astype(np.uint64)))
+        keys.append(mix(class_[few].astype(np.uint64)))
         owners.append(np.flatnonzero(few))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
     return keys[order], owners[order]
 
 
-def bucket_bits(sizes: np.ndarray) -> np.ndarray:
-    """Two to this power is at least a fifth of the size, and at least 8."""
-    return np.maximum(np.ceil(np.log2(np.maximum(sizes, 1) / 5)), 3).astype(np.int64)
+def size_class(sizes: np.ndarray) -> np.ndarray:
+    """Sets of one class have sizes up to two to a quarter of this number."""
+    return np.ceil(4 * np.log2(np.maximum(sizes, 8))).astype(np.int64)
 
 
 def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, sketch_bits: int = 29,
