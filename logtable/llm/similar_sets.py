@@ -49,9 +49,8 @@ def connect(found: DataFrame, members: Callable[[RepeatedCells], DataFrame], per
     near = keyed.join(least, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = components(near).withColumnsRenamed({"node": "id", "component": "group"})
     marked = RepeatedCells(groups, "id", 26, 1, least=1)
-    sets = members(marked).groupBy("id").agg(F.first("members").alias("members"))
     tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = groups.join(sets, "id").repartition(tasks, "group").sortWithinPartitions("group")
+    gathered = groups.join(members(marked), "id").repartition(tasks, "group").sortWithinPartitions("group", "id")
     return components(gathered.mapInArrow(lambda batches: compare(batches, percent), "a bigint, b bigint")) \
         .withColumnRenamed("node", "id")
 
@@ -74,6 +73,9 @@ def compare(batches, percent: int):
                 if len(sets) > 1:
                     yield finish()
                 open_group, ids, sets = groups[i], [], []
+            elif ids[-1] == names[i]:
+                # Several chunks of the corpus may hold the same set.
+                continue
             ids.append(names[i])
             sets.append(flat[offsets[i]:offsets[i + 1]].copy())
     if len(sets) > 1:
