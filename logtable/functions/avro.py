@@ -203,7 +203,7 @@ class _Chain:
                                    self._name("p"): f"CASE WHEN {ok} THEN {pos} + 1 END"}))
         if kind == "string":
             size, start = self.varint(pos, 10)
-            fits = f"({size} >= 0 AND {start} + {size} - 1 <= {end})"
+            fits = f"({size} BETWEEN 0 AND {end} - {start} + 1)"
             return tuple(self.add({
                 self._name("f"): f"CASE WHEN {fits} THEN CAST(substr({self.value}, {start}, CAST({size} AS INT)) AS STRING) END",
                 self._name("p"): f"CASE WHEN {fits} THEN CAST({start} + {size} AS INT) END"}))

@@ -224,7 +224,8 @@ def backfill_notifications_day(spark: SparkSession, data_dir: str, day: str = "2
     rows = notifications(inputs).where((F.col("event_time") >= start)
                                        & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY")))
     rows_path = os.path.join(out_dir, "rows")
-    write_by_day(rows, rows_path)
+    # The day's own folder is written, so a day without notifications replaces its old rows too.
+    rows.write.mode("overwrite").parquet(os.path.join(rows_path, f"day={day}"))
     return (read_by_day(spark, rows, rows_path, with_day=True).where(F.col("day") == F.to_date(F.lit(day)))
             .select(*NOTIFICATION_COLUMNS))
 

@@ -236,3 +236,18 @@ def test_varint_decoding_matches_plain_writer(spark):
             d = out[k]
             assert (d.i, d.l, d.s, d.b, d.u, d.reason) == (i, l, s, b, u, None)
     check()
+
+
+def test_only_one_whole_json_value_counts(spark):
+    from pyspark.sql import functions as F
+
+    from logtable.functions.json import int_field, parse_objects
+
+    # Made-up values, some malformed on purpose.
+    values = {'{"id":1}': (1, None), '{"id":1} trailing': (None, "not_json"), '{"id":1}{"id":2}': (None, "not_json"),
+              '{"id":1},{"id":2}': (None, "not_json"), '{"id":"7\\n"}': (None, None), ' {"id":"7"} \n': (7, None),
+              "": (None, "not_json"), "null": (None, "not_object"), "[1]": (None, "not_object")}
+    df = spark.createDataFrame([(v,) for v in values], "text string").withColumn("value", F.col("text").cast("binary"))
+    rows = parse_objects(df, "value", "o").select(
+        "text", F.when(F.col("o_reason").isNull(), int_field(F.col("o"), "id")).alias("id"), "o_reason").collect()
+    assert {r.text: (r.id, r.o_reason) for r in rows} == values
