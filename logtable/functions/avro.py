@@ -175,8 +175,13 @@ class _Chain:
         if max_bytes == 5:
             raw = f"({raw} & 4294967295L)"
         zigzag = f"CASE WHEN {n_bytes} IS NOT NULL THEN shiftrightunsigned({raw}, 1) ^ -({raw} & 1) END"
+        after = f"{pos} + {n_bytes}"
+        if cast and cast.startswith("timestamp_millis"):
+            # Milliseconds outside the years 1 to 9999 are no timestamp: the field is unreadable.
+            known = f"({zigzag}) BETWEEN -62135596800000L AND 253402300799999L"
+            zigzag, after = f"CASE WHEN {known} THEN {zigzag} END", f"CASE WHEN {known} THEN {after} END"
         value = cast.format(zigzag) if cast else zigzag
-        return tuple(self.add({self._name("v"): value, self._name("p"): f"{pos} + {n_bytes}"}))
+        return tuple(self.add({self._name("v"): value, self._name("p"): after}))
 
     def field(self, field: AvroField, pos: str, end: str) -> tuple[str, str]:
         """Decode one field at ``pos``; return (value column, next position column)."""

@@ -251,3 +251,14 @@ def test_only_one_whole_json_value_counts(spark):
     rows = parse_objects(df, "value", "o").select(
         "text", F.when(F.col("o_reason").isNull(), int_field(F.col("o"), "id")).alias("id"), "o_reason").collect()
     assert {r.text: (r.id, r.o_reason) for r in rows} == values
+
+
+def test_impossible_lengths_and_dates_are_bad_bodies(spark):
+    # Made-up damage: a name of 2^63 - 1 bytes, and dates that no timestamp can hold.
+    schema, head = parse_schema(SAMPLE), bytes.fromhex("0000000005") + b"\x02"
+    endless = head + b"\xfe" + b"\xff" * 8 + b"\x01" + b"abc"
+    values = [endless, *(plain_avro.encode(5, SAMPLE, {"id": 1, "name": "a", "date": d})
+                         for d in (2 ** 63 - 1, -2 ** 63, 253402300800000, 0))]
+    df = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "n int, value binary")
+    rows = decode_framed(df, "value", {5: schema}, schema, "r").orderBy("n").select("r.reason").collect()
+    assert [r.reason for r in rows] == ["bad_body"] * 4 + [None]
