@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.llm.arrays import Texts, chunks, lowered, mix, ranges, rolling_hash, word_hashes, words_of
-from logtable.llm.similar_sets import MEMBER_BITS, connect, distinct_members, int_lists
+from logtable.llm.similar_sets import MEMBER_BITS, connect, distinct_members, int_lists, links_by_key, one_per_key
 from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
@@ -87,8 +87,8 @@ def size_class(sizes: np.ndarray) -> np.ndarray:
     return np.ceil(4 * np.log2(np.maximum(sizes, 8))).astype(np.int64)
 
 
-def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, sketch_bits: int = 29,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest id that links lead to, the document's own
@@ -103,21 +103,20 @@ def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     def keys(batches):
         for _, texts in chunks(batches):
             members, bounds = shingle_sets(texts, shingle)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket_keys(members, bounds, percent)[0].view(np.int64))], ["key"])
+            key, owner = bucket_keys(members, bounds, percent)
+            key, name = one_per_key(key, set_hashes(members, bounds)[owner])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(name.view(np.int64))], ["key", "id"])
 
-    sketch = RepeatedCells(texts_only.mapInArrow(keys, "key bigint"), "key", sketch_bits, 1)
+    near = links_by_key(texts_only.mapInArrow(keys, "key bigint, id bigint"))
 
     def describe(_: pa.RecordBatch, texts: Texts) -> dict[str, pa.Array]:
         members, bounds = shingle_sets(texts, shingle)
-        key, owner = bucket_keys(members, bounds, percent)
-        maybe = sketch.repeated(key)
-        return {"n_shingles": pa.array(np.diff(bounds)), "_set": pa.array(set_hashes(members, bounds).view(np.int64)),
-                "_keys": int_lists(np.bincount(owner[maybe], minlength=len(texts)), key[maybe].view(np.int64))}
+        return {"n_shingles": pa.array(np.diff(bounds)), "_set": pa.array(set_hashes(members, bounds).view(np.int64))}
 
     added = "n_shingles bigint, component_id bigint"
     kept = [c for c in without_names(docs, added) if c != text]
     found = materialize(with_text_columns(docs.select(*kept, F.col(doc_id).alias("_id"), text), describe,
-                                          "n_shingles bigint, _set bigint, _keys array<bigint>", text).drop(text), "sets")
+                                          "n_shingles bigint, _set bigint", text).drop(text), "sets")
 
     def members_of(marked: RepeatedCells) -> DataFrame:
         def sets(batches):
@@ -132,7 +131,7 @@ def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
         return texts_only.mapInArrow(sets, "id bigint, members array<bigint>")
 
-    linked = connect(found.select(F.col("_set").alias("id"), F.col("_keys").alias("keys")), members_of, percent)
+    linked = connect(near, members_of, percent)
     grouped = found.join(linked.withColumnRenamed("id", "_set"), "_set", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "_set")))
     grouped = materialize(grouped.select(*kept, "_id", "n_shingles", "_group"), "groups")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.llm.arrays import (Texts, Words, chunks, eight_bytes, lines_of, mix, ranges, spans_hash, strings,
                                  words_of)
-from logtable.llm.similar_sets import connect, distinct_members, int_lists
+from logtable.llm.similar_sets import connect, distinct_members, int_lists, links_of_lists
 from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
@@ -128,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "d
 
         return known.mapInArrow(sets, "id bigint, members array<bigint>")
 
-    linked = connect(found.select("id", "keys"), members_of, PERCENT)
+    linked = connect(links_of_lists(found), members_of, PERCENT)
     grouped = materialize(found.select("id", "doc_id", "line").join(linked, "id", "left").select(
         F.coalesce("component", "id").alias("group"), "doc_id", "line"), "lines")
     place = F.struct("doc_id", "line")

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from logtable.llm.arrays import mix
 from logtable.llm.components import components
 from logtable.llm.set_trie import links_between
 from logtable.llm.tables import RepeatedCells
@@ -37,19 +38,61 @@ def int_lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
                                     pa.array(values.astype(np.int64)))
 
 
-def connect(found: DataFrame, members: Callable[[RepeatedCells], DataFrame], percent: int) -> DataFrame:
-    """``id`` and ``component`` of all sets linked with another one.
+def one_per_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and ids that connect the same ids, with one id for each of the given keys.
+
+    The other ids of a key get a key of their own with that one, so however many
+    sets have a key, a chunk of the corpus adds one row to it.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, ids = keys[order], ids[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    first = ids[new][np.cumsum(new) - 1]
+    more = ids != first
+    pair, at = np.unique(mix(first[more] + mix(ids[more])), return_index=True)
+    return np.concatenate([keys[new], pair, pair]), np.concatenate([ids[new], first[more][at], ids[more][at]])
+
 
-    ``found`` has ``id`` (an evenly spread hash of the set) and ``keys``.
-    ``members`` gives ``id`` and the sorted ``members`` of at least the sets
-    whose id is marked.
+def links_by_key(keyed: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all ids with a common key; ``keyed`` has ``key`` and ``id``.
+
+    The rows are moved once, whatever share of the keys is common.
     """
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def link(batches):
+        last_key, last_first = None, None
+        for batch in batches:
+            keys, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+            if not len(keys):
+                continue
+            new = np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]])
+            # Place 0 stands for the key that the last batch ended in.
+            first = np.concatenate([[ids[0] if last_first is None else last_first], ids[new]])[np.cumsum(new)]
+            last_key, last_first = keys[-1], first[-1]
+            found = ids != first
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(first[found])], ["a", "b"])
+
+    return keyed.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(link, "a bigint, b bigint")
+
+
+def links_of_lists(found: DataFrame) -> DataFrame:
+    """The same for ``found`` with ``id`` and a list of ``keys``, few of which belong to one id only."""
     keyed = materialize(found.select("id", F.explode("keys").alias("key")).distinct(), "keys")
     least = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    near = keyed.join(least, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    return keyed.join(least, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+
+
+def connect(near: DataFrame, members: Callable[[RepeatedCells], DataFrame], percent: int) -> DataFrame:
+    """``id`` and ``component`` of all sets linked with another one.
+
+    ``near`` has links ``a``, ``b`` between ids (evenly spread hashes of sets)
+    that connect at least all similar sets. ``members`` gives ``id`` and the
+    sorted ``members`` of at least the sets whose id is marked.
+    """
     groups = components(near).withColumnsRenamed({"node": "id", "component": "group"})
     marked = RepeatedCells(groups, "id", 26, 1, least=1)
-    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(near.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     gathered = groups.join(members(marked), "id").repartition(tasks, "group").sortWithinPartitions("group", "id")
     return components(gathered.mapInArrow(lambda batches: compare(batches, percent), "a bigint, b bigint")) \
         .withColumnRenamed("node", "id")

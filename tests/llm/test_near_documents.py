@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from logtable.llm.components import components
 from logtable.llm.near_documents import group_documents
+from logtable.llm.similar_sets import links_by_key, one_per_key
 
 
 def shingles(text):
@@ -36,6 +39,20 @@ def test_components(spark):
     assert got == {n: c for n, c in expected.items() if n not in alone}
 
 
+def test_common_keys_connect_their_ids(spark):
+    rng = random.Random(3)
+    rows = [(7, i) for i in range(1, 60)] + [(rng.randrange(100, 160), rng.randrange(1000, 1090)) for _ in range(100)]
+    expected = smallest_reached({i for _, i in rows}, [(a, b) for k, a in rows for l, b in rows if k == l])
+    rng.shuffle(rows)
+    sent = []
+    for part in (rows[:80], rows[80:]):
+        keys, ids = one_per_key(np.array([k for k, _ in part], np.uint64), np.array([i for _, i in part], np.uint64))
+        assert (keys == 7).sum() == 1
+        sent += [(k, i) for k, i in zip(keys.view(np.int64).tolist(), ids.view(np.int64).tolist(), strict=True)]
+    links = links_by_key(spark.createDataFrame(sent, "key long, id long")).collect()
+    assert smallest_reached(expected, [(r.a, r.b) for r in links]) == expected
+
+
 def test_matches_all_pairs(spark):
     rng = random.Random(1)
     rows = [(0, None), (1, ""), (2, "one"), (3, "ONE"), (4, "one two three"), (5, "one two  three\n"), (6, "two one three"),
@@ -56,13 +73,13 @@ def test_matches_all_pairs(spark):
     expected = smallest_reached(sets, links)
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_documents(docs.repartition(4), sketch_bits=18).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_documents(docs.repartition(4)).collect()}
     assert len(links) > 100
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (4, None)], "doc_id long, text string")
-    got = sorted((r.doc_id or 0, r.component_id) for r in group_documents(docs, sketch_bits=18).collect())
+    got = sorted((r.doc_id or 0, r.component_id) for r in group_documents(docs).collect())
     assert got == [(0, 3), (3, 3), (3, 3), (4, 4)]
-    assert group_documents(docs.limit(0), sketch_bits=18).count() == 0
+    assert group_documents(docs.limit(0)).count() == 0
