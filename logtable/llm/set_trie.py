@@ -52,17 +52,31 @@ class SetTrie:
 
         All nodes of a level are looked at together, each with the overlap that
         its beginning has so far. Nodes whose sets can't overlap enough, however
-        well their remaining members fit, are left with all below them.
+        well their remaining members fit, are left with all below them. Sizes and
+        the first members of a node mostly tell that, without a look at the rest.
         """
         size = len(members)
         has = np.zeros(width, bool)
         has[members] = True
         upto = np.cumsum(has)
         nodes, shared, found = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+
+        def hits(nodes: np.ndarray, length: np.ndarray) -> np.ndarray:
+            """How many of the first ``length`` members that each node adds are searched for."""
+            total = np.concatenate([[0], np.cumsum(has[self.parts[ranges(self.part[nodes], self.part[nodes] + length)]])])
+            return total[np.cumsum(length)] - total[np.cumsum(length) - length]
+
         while len(nodes):
+            fits = (100 * self.most[nodes] >= self.percent * size) & (100 * size >= self.percent * self.least[nodes])
+            nodes, shared = nodes[fits], shared[fits]
+            # A similar set has at most this many members that are not searched for.
+            most = self.most[nodes]
+            spare = most - -(-self.percent * (size + most) // (100 + self.percent))
+            some = np.minimum(self.length[nodes], 2 * spare + 2)
+            missed = self.depth[nodes] - self.length[nodes] - shared + some - hits(nodes, some)
+            nodes, shared = nodes[missed <= spare], shared[missed <= spare]
             length, depth = self.length[nodes], self.depth[nodes]
-            total = np.concatenate([[0], np.cumsum(has[self.parts[ranges(self.part[nodes], self.part[nodes] + length)]])])
-            shared = shared + total[np.cumsum(length)] - total[np.cumsum(length) - length]
+            shared = shared + hits(nodes, length)
             # Members of the searched set beyond the last one of the beginning.
             last = self.parts[np.maximum(self.part[nodes] + length - 1, 0)] if len(self.parts) else length
             left = np.where(length > 0, size - upto[last], size)
