@@ -32,11 +32,6 @@ def log_ends(records: DataFrame) -> DataFrame:
             .agg((F.max("offset") + 1).alias("log_end_offset")))
 
 
-def log_starts(records: DataFrame) -> DataFrame:
-    """The smallest offset per (topic, partition)."""
-    return records.groupBy("topic", "partition").agg(F.min("offset").alias("log_start_offset"))
-
-
 def late_records(records: DataFrame, split_width: int = OFFSET_SPLIT) -> DataFrame:
     """Records whose timestamp is older than a record at a smaller offset of the
     same (topic, partition), with the lateness in whole milliseconds."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from logtable.functions.time import utc_day
-from logtable.plans.notifications import audit_line, decoded_events, notifications
+from logtable.plans.notifications import audit_line, decoded_events
 from logtable.plans.records import DELIVERED, Inputs
 from logtable.sources.topics import distinct_records
 
@@ -108,11 +108,6 @@ def audit_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("partition", "offset", audit_line(F.col("package_key")).alias("line"))
 
 
-def observed_notifications(inputs: Inputs) -> DataFrame:
-    """The notification rows with their count observed as 'notified'."""
-    return notifications(inputs).observe("notifications_audit", F.count(F.lit(1)).alias("notified"))
-
-
 def processing_time(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
     """Each decoded package event stamped with the time the run processed it.
 

@@ -36,7 +36,7 @@ NOTIFICATIONS_TOPIC = "delivery-notifications"
 
 
 class Inputs:
-    """The tables of one data folder, with the registry read once."""
+    """The tables of one data folder, with the schemas of the application's topics read once."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -51,7 +51,8 @@ class Inputs:
 
     @cached_property
     def registry(self) -> Registry:
-        return Registry.from_table(self.table("schema_registry"))
+        return Registry.from_table(self.table("schema_registry"),
+                                   [PACKAGE_EVENTS, USER_UPDATES, SAMPLE_DATA, NOTIFICATIONS_TOPIC])
 
 
 def decode_avro_topic(raw: DataFrame, registry: Registry, topic: str, out: str = "rec") -> DataFrame:

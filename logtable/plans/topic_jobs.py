@@ -105,13 +105,6 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("topic", "reason").agg(F.count("*").alias("records")))
 
 
-def write_rejects(inputs: Inputs, topic: str, decoded: DataFrame, path: str) -> DataFrame:
-    """Write the envelope of records that did not decode, with the reason, to ``path``."""
-    rejects = distinct_records(decoded.where(F.col("reason").isNotNull())
-                               .select(*ENVELOPE_COLUMNS, "reason"))
-    return write_table(rejects, "rejects", path=path)
-
-
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writer schema ids carried by each Avro topic, whether registered, and when seen."""
     inputs = Inputs(spark, data_dir)
@@ -354,14 +347,13 @@ def schema_register(spark: SparkSession, data_dir: str) -> DataFrame:
     with an added ``channel`` string field; equal schemas keep their id.
     """
     inputs = Inputs(spark, data_dir)
-    reg = inputs.registry
-    current = reg.first_version("delivery-notifications")
+    current = inputs.registry.first_version("delivery-notifications")
     extended = json.loads(current.schema_json)
     extended["fields"] = extended["fields"] + [{"name": "channel", "type": "string"}]
     candidates = spark.createDataFrame(
         [(0, current.subject, current.schema_json), (1, current.subject, json.dumps(extended))],
         "ord int, subject string, schema_json string")
-    return register_schemas(inputs.table("schema_registry"), reg, candidates)
+    return register_schemas(inputs.table("schema_registry"), candidates)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -1,9 +1,8 @@
 """The schema registry table: (schema_id, subject, version, schema_json).
 
-The registry is a small catalog (one row per schema version, not per record),
-so it is the one table this library brings to the Spark driver: its schemas
-are needed to build the decode and encode expressions. Its size is checked
-before it is collected.
+The schemas of the topics that a job uses come to the Spark driver, which
+builds the decode and encode expressions from them. The rest of the registry
+stays a table.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from logtable.functions.avro import AvroRecord, parse_schema
 
-# A catalog holds schema versions, not records; refuse anything larger.
-MAX_REGISTRY_ROWS = 100_000
-
 REGISTRY_DDL = "schema_id bigint, subject string, version int, schema_json string"
 
 
@@ -38,17 +34,15 @@ class Schema:
 
 
 class Registry:
-    """Driver-side view of the registry table."""
+    """Driver-side view of some topics' schemas."""
 
     def __init__(self, schemas: list[Schema]):
         self.schemas = sorted(schemas, key=lambda s: s.schema_id)
 
     @classmethod
-    def from_table(cls, df: DataFrame) -> "Registry":
-        n = df.count()
-        if n > MAX_REGISTRY_ROWS:
-            raise ValueError(f"schema registry has {n} rows; expected a small catalog")
-        rows = df.select("schema_id", "subject", "version", "schema_json").collect()
+    def from_table(cls, df: DataFrame, topics: list[str]) -> "Registry":
+        rows = (df.where(F.col("subject").isin([subject_of(t) for t in topics]))
+                .select("schema_id", "subject", "version", "schema_json").collect())
         return cls([Schema(int(r.schema_id), r.subject, int(r.version), r.schema_json) for r in rows])
 
     def for_subject(self, subject: str) -> list[Schema]:
@@ -64,12 +58,6 @@ class Registry:
                 continue
         return out
 
-    def by_id(self, schema_id: int) -> Schema:
-        for s in self.schemas:
-            if s.schema_id == schema_id:
-                return s
-        raise KeyError(schema_id)
-
     def first_version(self, topic: str) -> Schema:
         """The subject's version-1 schema: what the application's reader expects."""
         versions = sorted(self.for_subject(subject_of(topic)), key=lambda s: s.version)
@@ -84,7 +72,7 @@ def canonical_schema(text: Column) -> Column:
     return F.to_json(F.parse_json(text))
 
 
-def register_schemas(registry_df: DataFrame, registry: Registry, candidates: DataFrame) -> DataFrame:
+def register_schemas(registry_df: DataFrame, candidates: DataFrame) -> DataFrame:
     """Register candidate schemas ``(ord, subject, schema_json)`` against the registry.
 
     A candidate whose parsed JSON equals a registered schema of its subject keeps
@@ -96,17 +84,14 @@ def register_schemas(registry_df: DataFrame, registry: Registry, candidates: Dat
     fresh = (candidates.withColumn("canon", canonical_schema(F.col("schema_json")))
              .join(known, ["subject", "canon"], "left_anti")
              .dropDuplicates(["subject", "canon"]))
-    max_id = max((s.schema_id for s in registry.schemas), default=0)
-    max_version = F.lit(0)
-    for subject in sorted({s.subject for s in registry.schemas}):
-        top = max(s.version for s in registry.for_subject(subject))
-        max_version = F.when(F.col("subject") == subject, F.lit(top)).otherwise(max_version)
+    max_id = registry_df.agg(F.max("schema_id")).first()[0] or 0
+    versions = registry_df.groupBy("subject").agg(F.max("version").alias("max_version"))
     # Candidates are the handful of schemas one job writes; numbering them in one
     # ordered window is the registry's own serial step.
     by_order = Window.orderBy("ord")
     by_subject = Window.partitionBy("subject").orderBy("ord")
-    added = fresh.select((F.lit(max_id) + F.row_number().over(by_order)).cast("bigint").alias("schema_id"),
+    added = fresh.join(versions, "subject", "left").select((F.lit(max_id) + F.row_number().over(by_order)).cast("bigint").alias("schema_id"),
                          "subject",
-                         (max_version + F.row_number().over(by_subject)).cast("int").alias("version"),
+                         (F.coalesce("max_version", F.lit(0)) + F.row_number().over(by_subject)).cast("int").alias("version"),
                          "schema_json")
     return registry_df.select("schema_id", "subject", "version", "schema_json").unionByName(added)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -74,24 +74,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_topic_stream(spark: SparkSession, data_dir: str, topic: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic table as a stream over its folder (every file matching the table's name)."""
-    reader = (spark.readStream.schema(ENVELOPE)
-              .option("pathGlobFilter", f"{TOPIC_TABLES[topic]}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
-
-
-def read_stream_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of envelope Parquet files as a stream."""
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """One row per record id; exact copies count once.
 
@@ -100,7 +82,3 @@ def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFra
     """
     cols = id_cols or [c for c in RECORD_ID if c in df.columns]
     return df.dropDuplicates(cols)
-
-
-def with_topic_names(df: DataFrame, topic: str) -> DataFrame:
-    return df.withColumn("topic", F.lit(topic))
