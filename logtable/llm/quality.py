@@ -14,6 +14,7 @@ from logtable.llm.arrays import Texts, windows, word_hashes, words_of
 from logtable.llm.boosted_trees import BoostedTrees, fit_trees
 from logtable.llm.host_rules import in_text_counts, measures
 from logtable.llm.tables import held_out, labelled_sample, read_table, with_text_columns
+from logtable.session import materialize
 
 # Labelled documents used per label.
 ROWS_PER_LABEL = 10_000
@@ -58,14 +59,15 @@ def statistics(part: pa.RecordBatch, texts: Texts) -> np.ndarray:
         share(UPPER), share(DIGIT), share(END), share(MARK)], 1)
 
 
-def learn_quality(labelled: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text",
-                  per_label: int = ROWS_PER_LABEL) -> BoostedTrees | None:
+def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id",
+                  text: str = "text", per_label: int = ROWS_PER_LABEL) -> BoostedTrees | None:
     """Trees fitted to about ``per_label`` documents of each label 0 and 1; None without any.
 
-    Statistics are worked out on the executors; only they come to the driver.
+    The labels are sampled before their documents are looked up, so that texts
+    without a sampled label are not moved. Statistics are worked out on the
+    executors; only they come to the driver.
     """
-    known = labelled.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"),
-                            F.col(text).alias("text")).where("label IN (0, 1)")
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not counts:
         return None
@@ -73,7 +75,10 @@ def learn_quality(labelled: DataFrame, label: str = "quality", doc_id: str = "do
     def measure(part: pa.RecordBatch, texts: Texts) -> dict[str, pa.Array]:
         return {"features": pa.array(list(statistics(part, texts)), pa.list_(pa.float64()))}
 
-    rows = with_text_columns(labelled_sample(known, "label", "id", per_label), measure, "features array<double>") \
+    # Read back from files, the sample has a known size, by which Spark picks the join.
+    chosen = materialize(labelled_sample(known, "label", "id", per_label), "labels")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    rows = with_text_columns(texts, measure, "features array<double>") \
         .select("label", "id", "features").orderBy("id").collect()
     if not rows:
         return None
@@ -106,5 +111,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document; the held-out fifth is never learned from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    trees = learn_quality(docs.where("NOT held_out").join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    trees = learn_quality(docs.where("NOT held_out"), labels.where(~held_out(F.col("doc_id"))))
     return score_quality(docs, trees).drop("text")
