@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import Texts, chunks, lowered, mix, ranges, rolling_hash, word_hashes, words_of
-from logtable.llm.similar_sets import MEMBER_BITS, connect, distinct_members, int_lists, links_by_key, one_per_key
+from logtable.llm.arrays import Texts, chunks, lowered, mix, rolling_hash, word_hashes, words_of
+from logtable.llm.similar_sets import MEMBER_BITS, connect, distinct_members, links_by_key, one_per_key
 from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
@@ -118,20 +118,18 @@ def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     found = materialize(with_text_columns(docs.select(*kept, F.col(doc_id).alias("_id"), text), describe,
                                           "n_shingles bigint, _set bigint", text).drop(text), "sets")
 
-    def members_of(marked: RepeatedCells) -> DataFrame:
-        def sets(batches):
-            for _, texts in chunks(batches):
+    def contents(marked: RepeatedCells) -> DataFrame:
+        def wanted(batches):
+            for part, texts in chunks(batches):
                 members, bounds = shingle_sets(texts, shingle)
-                names = set_hashes(members, bounds)
-                wanted = np.flatnonzero(marked.repeated(names) & (np.diff(bounds) > 0))
+                names, one = np.unique(set_hashes(members, bounds), return_index=True)
+                use = marked.repeated(names) & (np.diff(bounds)[one] > 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[wanted].view(np.int64)),
-                     int_lists(np.diff(bounds)[wanted], members[ranges(bounds[wanted], bounds[wanted + 1])])],
-                    ["id", "members"])
+                    [pa.array(names[use].view(np.int64)), part.column("text").take(pa.array(one[use]))], ["id", "content"])
 
-        return texts_only.mapInArrow(sets, "id bigint, members array<bigint>")
+        return texts_only.mapInArrow(wanted, "id bigint, content string")
 
-    linked = connect(near, members_of, percent)
+    linked = connect(near, contents, lambda texts: shingle_sets(texts, shingle), percent)
     grouped = found.join(linked.withColumnRenamed("id", "_set"), "_set", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "_set")))
     grouped = materialize(grouped.select(*kept, "_id", "n_shingles", "_group"), "groups")

@@ -40,6 +40,12 @@ def shingles(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return mix(hashes), counts
 
 
+def shingle_sets(lines: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of texts that are one line each."""
+    hashes, counts = shingles(lines, lines.offsets[:-1], lines.offsets[1:])
+    return distinct_members(np.repeat(np.arange(len(lines)), counts), hashes, len(lines))
+
+
 def bin_bits(counts: np.ndarray) -> np.ndarray:
     """Two to this power is the number of bins: a quarter of the shingles, from 8 to 64."""
     return np.clip(np.floor(np.log2(np.maximum(counts, 1) / 4)), 3, 6).astype(np.int64)
@@ -116,19 +122,19 @@ def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "d
 
     found = materialize(known.mapInArrow(candidates, f"id bigint, doc_id {id_type}, line int, keys array<bigint>"), "lines")
 
-    def members_of(marked: RepeatedCells) -> DataFrame:
-        def sets(batches):
+    def contents(marked: RepeatedCells) -> DataFrame:
+        def wanted(batches):
             for _, texts in chunks(batches):
                 lines, names, one, _ = distinct_lines(texts)
                 one = one[marked.repeated(names[one])]
-                hashes, counts = shingles(texts, lines.starts[one], lines.ends[one])
-                members, bounds = distinct_members(np.repeat(np.arange(len(one)), counts), hashes, len(one))
-                yield pa.RecordBatch.from_arrays([pa.array(names[one].view(np.int64)), int_lists(np.diff(bounds), members)],
-                                                 ["id", "members"])
+                starts, ends = lines.starts[one], lines.ends[one]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[one].view(np.int64)), strings(texts.data[ranges(starts, ends)], ends - starts)],
+                    ["id", "content"])
 
-        return known.mapInArrow(sets, "id bigint, members array<bigint>")
+        return known.mapInArrow(wanted, "id bigint, content string")
 
-    linked = connect(links_of_lists(found), members_of, PERCENT)
+    linked = connect(links_of_lists(found), contents, shingle_sets, PERCENT)
     grouped = materialize(found.select("id", "doc_id", "line").join(linked, "id", "left").select(
         F.coalesce("component", "id").alias("group"), "doc_id", "line"), "lines")
     place = F.struct("doc_id", "line")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from logtable.llm.arrays import mix
+from logtable.llm.arrays import Texts, chunks, mix
 from logtable.llm.components import components
 from logtable.llm.set_trie import links_between
 from logtable.llm.tables import RepeatedCells
@@ -21,6 +21,8 @@ from logtable.session import materialize
 
 # Members are hashes of this many bits, which leaves room to sort by set and member at once.
 MEMBER_BITS = 44
+# Makes the sorted sets of texts: set ``i`` is ``members[bounds[i]:bounds[i + 1]]``.
+SetsOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
 
 def distinct_members(owner: np.ndarray, hashes: np.ndarray, sets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,22 +85,23 @@ def links_of_lists(found: DataFrame) -> DataFrame:
     return keyed.join(least, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
 
-def connect(near: DataFrame, members: Callable[[RepeatedCells], DataFrame], percent: int) -> DataFrame:
+def connect(near: DataFrame, contents: Callable[[RepeatedCells], DataFrame], sets_of: SetsOf, percent: int) -> DataFrame:
     """``id`` and ``component`` of all sets linked with another one.
 
     ``near`` has links ``a``, ``b`` between ids (evenly spread hashes of sets)
-    that connect at least all similar sets. ``members`` gives ``id`` and the
-    sorted ``members`` of at least the sets whose id is marked.
+    that connect at least all similar sets. ``contents`` gives ``id`` and
+    ``content``, the text of at least the sets whose id is marked. Texts are moved
+    instead of sets, which are several times larger; ``sets_of`` makes the sets.
     """
     groups = components(near).withColumnsRenamed({"node": "id", "component": "group"})
     marked = RepeatedCells(groups, "id", 26, 1, least=1)
     tasks = int(near.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = groups.join(members(marked), "id").repartition(tasks, "group").sortWithinPartitions("group", "id")
-    return components(gathered.mapInArrow(lambda batches: compare(batches, percent), "a bigint, b bigint")) \
+    gathered = groups.join(contents(marked), "id").repartition(tasks, "group").sortWithinPartitions("group", "id")
+    return components(gathered.mapInArrow(lambda batches: compare(batches, sets_of, percent), "a bigint, b bigint")) \
         .withColumnRenamed("node", "id")
 
 
-def compare(batches, percent: int):
+def compare(batches, sets_of: SetsOf, percent: int):
     """Links within each run of rows of one group."""
     open_group, ids, sets = None, [], []
 
@@ -107,11 +110,10 @@ def compare(batches, percent: int):
         at = np.array(ids, np.int64)
         return pa.RecordBatch.from_arrays([pa.array(at[pairs[:, 0]]), pa.array(at[pairs[:, 1]])], ["a", "b"])
 
-    for batch in batches:
-        column = batch.column("members")
-        offsets, flat = column.offsets.to_numpy(), column.values.to_numpy()
-        groups, names = batch.column("group").to_numpy(), batch.column("id").to_numpy()
-        for i in range(batch.num_rows):
+    for part, texts in chunks(batches, "content"):
+        members, bounds = sets_of(texts)
+        groups, names = part.column("group").to_numpy(), part.column("id").to_numpy()
+        for i in range(part.num_rows):
             if groups[i] != open_group:
                 if len(sets) > 1:
                     yield finish()
@@ -120,6 +122,6 @@ def compare(batches, percent: int):
                 # Several chunks of the corpus may hold the same set.
                 continue
             ids.append(names[i])
-            sets.append(flat[offsets[i]:offsets[i + 1]].copy())
+            sets.append(members[bounds[i]:bounds[i + 1]].copy())
     if len(sets) > 1:
         yield finish()
