@@ -1,10 +1,16 @@
 """Removal of lines that an earlier document or line already has, exactly or almost.
 
-A line stands for the set of its eight-byte character sequences (shingles).
+A line stands for the set of its character sequences (shingles). One changed
+letter alters as many shingles on each side as a shingle has characters, so
+lines of ordinary length have shingles of three characters. Longer lines of one
+language share most of those, as do rows of digits or of few other characters;
+they have shingles of eight. In between, lines have both sets, so that two lines
+of almost equal length always have a kind in common.
+
 MinHash signatures put lines into buckets, one per band of the signature; lines
-with a common bucket are compared exactly, and lines are linked if their sets
-share at least 80 % of their union. Of each group of linked lines, the first in
-the order of documents stays.
+with a common bucket are compared exactly, and lines are linked if their sets of
+one kind share at least 80 % of their union. Of each group of linked lines, the
+first in the order of documents stays.
 
 A signature takes one pass over the shingles: they are dealt into bins, and the
 least hash of each bin is a value. Short lines have fewer bins, and get as many
@@ -18,32 +24,51 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import (Texts, Words, chunks, eight_bytes, lines_of, mix, ranges, spans_hash, strings,
-                                 words_of)
+from logtable.llm.arrays import (Texts, Words, chunks, eight_bytes, lines_of, mix, ranges, rolling_hash, spans_hash,
+                                 strings, words_of)
 from logtable.llm.similar_sets import connect, distinct_members, int_lists, links_of_lists
 from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
-SHINGLE = 8
+SHORT, LONG = 3, 8
+# Lines of this many characters have short shingles, and those inside the second range only these.
+MIDDLE, ONLY_SHORT = (24, 125), (30, 100)
+# The same for the share of distinct ones among the short shingles.
+VARIED, ONLY_VARIED = 0.4, 0.6
+# Sets are made for this many lines at once.
+LINES = 1 << 18
 PERCENT = 80
 # 12 bands of 5 values: of lines that share 80 %, 99 in 100 have a common bucket; above, more.
 VALUES, BANDS, ROWS = 64, 12, 5
 ADDED = "n_lines bigint, n_removed_lines bigint"
 
 
-def shingles(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the shingles of each line, and their numbers; a shorter line is one shingle."""
-    counts = np.maximum(ends - starts - SHINGLE + 1, 1)
-    hashes = eight_bytes(texts.data)[ranges(starts, starts + counts)]
-    short = np.flatnonzero(ends - starts < SHINGLE)
-    hashes[(np.cumsum(counts) - counts)[short]] = spans_hash(texts.data, starts[short], ends[short])
-    return mix(hashes), counts
-
+def shingle_sets(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct short and the distinct long shingles of each line; a line without one kind has an empty set there.
 
-def shingle_sets(lines: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of texts that are one line each."""
-    hashes, counts = shingles(lines, lines.offsets[:-1], lines.offsets[1:])
-    return distinct_members(np.repeat(np.arange(len(lines)), counts), hashes, len(lines))
+    A line shorter than a shingle is one shingle.
+    """
+    at = np.flatnonzero((texts.data & 0xC0) != 0x80)
+    unused = (64 - 8 * np.minimum(np.diff(np.append(at, len(texts.data))), 8)).astype(np.uint64)
+    characters = eight_bytes(texts.data)[at] << unused >> unused
+    first = np.searchsorted(at, starts)
+    sizes = np.searchsorted(at, ends) - first
+
+    def sets(lines: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.maximum(sizes[lines] - shingle + 1, 1)
+        rolled = np.concatenate([rolling_hash(characters, shingle), np.zeros(shingle, np.uint64)])
+        hashes = rolled[ranges(first[lines], first[lines] + counts)]
+        short = sizes[lines] < shingle
+        hashes[(np.cumsum(counts) - counts)[short]] = spans_hash(texts.data, starts[lines[short]], ends[lines[short]])
+        return distinct_members(np.repeat(lines, counts), mix(hashes), len(starts))
+
+    members, bounds = sets(np.flatnonzero((sizes >= MIDDLE[0]) & (sizes <= MIDDLE[1])), SHORT)
+    counts = np.diff(bounds)
+    varied = counts / np.maximum(sizes - SHORT + 1, 1)
+    only_short = (sizes >= ONLY_SHORT[0]) & (sizes <= ONLY_SHORT[1]) & (varied >= ONLY_VARIED)
+    use = varied >= VARIED
+    short_sets = members[np.repeat(use, counts)], np.concatenate([[0], np.cumsum(counts * use)])
+    return [short_sets, sets(np.flatnonzero(~only_short), LONG)]
 
 
 def bin_bits(counts: np.ndarray) -> np.ndarray:
@@ -51,17 +76,20 @@ def bin_bits(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(np.log2(np.maximum(counts, 1) / 4)), 3, 6).astype(np.int64)
 
 
-def bucket_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Two rows of ``BANDS`` keys for each line: for its own number of bins, and for that of a longer partner."""
-    own, longer = bin_bits(counts), bin_bits(counts * 100 // PERCENT + 1)
-    first = np.cumsum(counts) - counts
+def bucket_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two rows of ``BANDS`` keys for each set: for its own number of bins, and for that of a larger partner.
+
+    Keys that a set doesn't have are zero.
+    """
+    hashes, counts = mix(members.astype(np.uint64)), np.diff(bounds)
+    own, larger = bin_bits(counts), bin_bits(counts * 100 // PERCENT)
     out = np.zeros((len(counts), 2, BANDS), np.uint64)
     for bits in range(3, 7):
-        for side, use in ((0, own == bits), (1, (longer == bits) & (longer != own))):
-            lines = np.flatnonzero(use)
+        for side, use in ((0, own == bits), (1, (larger == bits) & (larger != own))):
+            lines = np.flatnonzero(use & (counts > 0))
             if not len(lines):
                 continue
-            mine = hashes[ranges(first[lines], first[lines] + counts[lines])]
+            mine = hashes[ranges(bounds[lines], bounds[lines + 1])]
             owner = np.repeat(np.arange(len(lines)), counts[lines]) << bits
             values = np.full((len(lines), VALUES), (1 << 64) - 1, np.uint64)
             for number in range(VALUES >> bits):
@@ -75,6 +103,13 @@ def bucket_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out.reshape(len(counts), 2 * BANDS)
 
 
+def line_keys(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The keys of both sets of each line, one row a line."""
+    blocks = [np.hstack([bucket_keys(*sets) for sets in shingle_sets(texts, starts[i:i + LINES], ends[i:i + LINES])])
+              for i in range(0, len(starts), LINES)]
+    return np.concatenate([np.zeros((0, 4 * BANDS), np.uint64), *blocks])
+
+
 def distinct_lines(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """All lines and their hashes; then the index of one line of each hash, and each line's place among these."""
     lines = lines_of(texts, words_of(texts))
@@ -99,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "d
     def keys(batches):
         for _, texts in chunks(batches):
             lines, _, one, back = distinct_lines(texts)
-            key = bucket_keys(*shingles(texts, lines.starts[one], lines.ends[one]))
+            key = line_keys(texts, lines.starts[one], lines.ends[one])
             # A line that the chunk has twice is repeated whatever other chunks hold.
             key = np.concatenate([key, key[np.bincount(back, minlength=len(one)) > 1]])
             yield pa.RecordBatch.from_arrays([pa.array(key[key > 0].view(np.int64))], ["key"])
@@ -109,7 +144,7 @@ def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "d
     def candidates(batches):
         for part, texts in chunks(batches):
             lines, names, one, back = distinct_lines(texts)
-            key = bucket_keys(*shingles(texts, lines.starts[one], lines.ends[one]))
+            key = line_keys(texts, lines.starts[one], lines.ends[one])
             maybe = sketch.repeated(key.ravel()).reshape(key.shape) & (key > 0)
             found = np.flatnonzero(maybe.any(1)[back])
             owner = lines.owner()[found]
@@ -134,7 +169,7 @@ def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "d
 
         return known.mapInArrow(wanted, "id bigint, content string")
 
-    linked = connect(links_of_lists(found), contents, shingle_sets, PERCENT)
+    linked = connect(links_of_lists(found), contents, lambda texts: shingle_sets(texts, texts.offsets[:-1], texts.offsets[1:]), PERCENT)
     grouped = materialize(found.select("id", "doc_id", "line").join(linked, "id", "left").select(
         F.coalesce("component", "id").alias("group"), "doc_id", "line"), "lines")
     place = F.struct("doc_id", "line")

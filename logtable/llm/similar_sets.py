@@ -21,8 +21,9 @@ from logtable.session import materialize
 
 # Members are hashes of this many bits, which leaves room to sort by set and member at once.
 MEMBER_BITS = 44
-# Makes the sorted sets of texts: set ``i`` is ``members[bounds[i]:bounds[i + 1]]``.
-SetsOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+# Makes the sorted sets of texts, one or more kinds of them: set ``i`` of a kind is ``members[bounds[i]:bounds[i + 1]]``.
+# Only sets of one kind are compared; a text may have an empty set, which is like no other.
+SetsOf = Callable[[Texts], list[tuple[np.ndarray, np.ndarray]]]
 
 
 def distinct_members(owner: np.ndarray, hashes: np.ndarray, sets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,12 +107,17 @@ def compare(batches, sets_of: SetsOf, percent: int):
     open_group, ids, sets = None, [], []
 
     def finish() -> pa.RecordBatch:
-        pairs = np.array(links_between(sets, percent), np.int64).reshape(-1, 2)
-        at = np.array(ids, np.int64)
+        at, pairs = np.array(ids, np.int64), [np.zeros((0, 2), np.int64)]
+        for kind in zip(*sets, strict=True):
+            filled = np.array([i for i, one in enumerate(kind) if len(one)], np.int64)
+            if len(filled) > 1:
+                links = links_between([kind[i] for i in filled], percent)
+                pairs.append(filled[np.array(links, np.int64).reshape(-1, 2)])
+        pairs = np.concatenate(pairs)
         return pa.RecordBatch.from_arrays([pa.array(at[pairs[:, 0]]), pa.array(at[pairs[:, 1]])], ["a", "b"])
 
     for part, texts in chunks(batches, "content"):
-        members, bounds = sets_of(texts)
+        kinds = sets_of(texts)
         groups, names = part.column("group").to_numpy(), part.column("id").to_numpy()
         for i in range(part.num_rows):
             if groups[i] != open_group:
@@ -122,6 +128,6 @@ def compare(batches, sets_of: SetsOf, percent: int):
                 # Several chunks of the corpus may hold the same set.
                 continue
             ids.append(names[i])
-            sets.append(members[bounds[i]:bounds[i + 1]].copy())
+            sets.append([members[bounds[i]:bounds[i + 1]].copy() for members, bounds in kinds])
     if len(sets) > 1:
         yield finish()

@@ -29,6 +29,23 @@ def test_exact_and_near_repeats(spark):
     assert sum(got[300 + i].text == "" for i in range(len(near))) >= 0.98 * len(near)
 
 
+def test_one_changed_letter_in_lines_of_ordinary_length(spark):
+    rng = random.Random(6)
+    rows = [(0, "Copyright 2019 The Example Project Authors, Inc"), (1000, "Copyright 2020 The Example Project Authors, Inc")]
+    for i in range(1, 200):
+        letters = "абвгдежзиклмнопрстуфхцчшщ" if i % 2 else "abcdefghijklmnopqrstuvwxyz"
+        line = "".join(rng.choice(letters) for _ in range(rng.randrange(32, 81)))
+        place = rng.randrange(len(line))
+        rows += [(i, line), (1000 + i, line[:place] + "#" + line[place + 1:])]
+    # Rows of the same few digits in another order are different lines.
+    rows += [(2000 + i, " ".join(rng.choice("0123") for _ in range(40))) for i in range(50)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                         sketch_bits=18).collect()}
+    assert all(got[i] == text for i, text in rows if i < 1000 or i >= 2000)
+    assert got[1000] == ""
+    assert sum(got[1000 + i] == "" for i in range(200)) >= 195
+
+
 def test_odd_rows(spark):
     rows = [(None, "same line"), (1, None), (2, ""), (3, "\n \n"), (4, "same line"), (4, "same line"), (5, "same line\nsame line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
