@@ -12,9 +12,11 @@ with a common bucket are compared exactly, and lines are linked if their sets of
 one kind share at least 80 % of their union. Of each group of linked lines, the
 first in the order of documents stays.
 
-A signature takes one pass over the shingles: they are dealt into bins, and the
-least hash of each bin is a value. Short lines have fewer bins, and get as many
-values from several passes.
+A signature takes one pass over many shingles: they are dealt into bins, and the
+least hash of each bin is a value. Smaller sets have fewer bins, and get as many
+values from several passes. Sets that would leave bins empty have none: each
+value is the least hash of all shingles in a pass of its own. Empty bins are
+equal in all sets, so they would put unlike lines into one bucket.
 """
 
 from __future__ import annotations
@@ -72,8 +74,9 @@ def shingle_sets(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[tup
 
 
 def bin_bits(counts: np.ndarray) -> np.ndarray:
-    """Two to this power is the number of bins: a quarter of the shingles, from 8 to 64."""
-    return np.clip(np.floor(np.log2(np.maximum(counts, 1) / 4)), 3, 6).astype(np.int64)
+    """Two to this power is the number of bins: a quarter of the shingles, from 8 to 64, or one below that."""
+    bits = np.minimum(np.floor(np.log2(np.maximum(counts, 1) / 4)), 6).astype(np.int64)
+    return np.where(bits < 3, 0, bits)
 
 
 def bucket_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -84,7 +87,7 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     hashes, counts = mix(members.astype(np.uint64)), np.diff(bounds)
     own, larger = bin_bits(counts), bin_bits(counts * 100 // PERCENT)
     out = np.zeros((len(counts), 2, BANDS), np.uint64)
-    for bits in range(3, 7):
+    for bits in (0, 3, 4, 5, 6):
         for side, use in ((0, own == bits), (1, (larger == bits) & (larger != own))):
             lines = np.flatnonzero(use & (counts > 0))
             if not len(lines):
@@ -94,6 +97,9 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             values = np.full((len(lines), VALUES), (1 << 64) - 1, np.uint64)
             for number in range(VALUES >> bits):
                 mixed = mine if not number else mix(mine + np.uint64(number))
+                if not bits:
+                    values[:, number] = np.minimum.reduceat(mixed, np.cumsum(counts[lines]) - counts[lines])
+                    continue
                 least = np.full(len(lines) << bits, (1 << 64) - 1, np.uint64)
                 np.minimum.at(least, owner + (mixed & np.uint64((1 << bits) - 1)).astype(np.int64), mixed)
                 values[:, number << bits:(number + 1) << bits] = least.reshape(len(lines), -1)

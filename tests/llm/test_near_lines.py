@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from logtable.llm.near_lines import drop_repeated_lines
+import numpy as np
+import pyarrow as pa
+
+from logtable.llm.arrays import texts_of
+from logtable.llm.near_lines import drop_repeated_lines, line_keys
 
 
 def test_exact_and_near_repeats(spark):
@@ -46,6 +50,21 @@ def test_one_changed_letter_in_lines_of_ordinary_length(spark):
     assert sum(got[1000 + i] == "" for i in range(200)) >= 195
 
 
+def test_different_short_lines_have_no_common_key():
+    rng = random.Random(7)
+    lines = sorted({"".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(1, 14))) for _ in range(5000)})
+    texts = texts_of(pa.array(lines))
+    keys = line_keys(texts, texts.offsets[:-1], texts.offsets[1:])
+    assert (keys > 0).any(1).all()
+    assert np.unique(keys[keys > 0], return_counts=True)[1].max() < 20
+
+
+def test_rulers_of_any_length_are_equal(spark):
+    docs = spark.createDataFrame([(1, "-" * 60), (2, "-" * 300), (3, "=" * 60)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs, sketch_bits=18).collect()}
+    assert got == {1: "-" * 60, 2: "", 3: "=" * 60}
+
+
 def test_odd_rows(spark):
     rows = [(None, "same line"), (1, None), (2, ""), (3, "\n \n"), (4, "same line"), (4, "same line"), (5, "same line\nsame line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
