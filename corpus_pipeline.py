@@ -30,8 +30,9 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    copies = group_documents(docs.select("doc_id", "text")).where("doc_id > component_id").select("doc_id").distinct()
+    """The first document of every group of near copies, which share 80 % of their five-word sequences."""
+    groups = group_documents(docs.select("doc_id", "text"), shingle=5, percent=80)
+    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,12 +3,14 @@
 A document stands for the set of its four-word sequences (shingles); two are
 linked if their sets share at least 85 % of their union.
 
-Keys: the range of hashes is cut into buckets of four to five members, and each
-filled bucket gives a key, the hash of its members. Linked sets differ in fewer
-members than they have filled buckets, so at least one filled bucket is equal. A
-set with too few filled buckets for that gets one more key, common to all such
-sets of its size class. Sets with common keys then
-go into a prefix tree in the order of the hashes, which decides exactly.
+Keys: the range of hashes is cut into buckets of a few members, fewer the less
+linked sets have to share, and each filled bucket gives a key, the hash of its
+members. Linked sets differ in fewer members than they have filled buckets, so at
+least one filled bucket is equal. A set with too few filled buckets for that gets
+one more key, common to all such sets of its size class. Sizes of linked sets are
+at most one class apart, and the smaller set has the keys of both classes. Sets
+with common keys then go into a prefix tree in the order of the hashes, which
+decides exactly.
 """
 
 from __future__ import annotations
@@ -53,12 +55,14 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = mix(members.astype(np.uint64) + np.uint64(7))
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    own = size_class(sizes)
+    own, step = size_class(sizes, percent), class_step(percent)
+    # With 85 %, four members a bucket; with less to share, more buckets have to be filled.
+    held_each = min(max(percent / max(100 - percent, 1) - 5 / 3, 0.5), 4)
     # A partner may be larger and of the next class; then this set needs the keys of that one as well.
-    upper = size_class(sizes * 100 // percent + 1)
+    upper = size_class(sizes * 100 // percent, percent)
     for class_, use in ((own, sizes > 0), (upper, (sizes > 0) & (upper != own))):
-        largest = np.exp2(class_ / 4)
-        buckets = np.ceil(largest / 4).astype(np.int64)
+        largest = np.exp2(class_ * step)
+        buckets = np.ceil(largest / held_each).astype(np.int64)
         mine = use[owner]
         bucket = ((members[mine] >> (MEMBER_BITS - 32)) * buckets[owner[mine]]) >> 32
         cell = owner[mine] << 32 | bucket
@@ -68,13 +72,15 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         content = np.add.reduceat(mixed[mine], first)
         held = np.diff(np.append(first, len(cell)))
         of = owner[mine][first]
-        # One shingle alone is often that of a common phrase: large sets have buckets enough without such.
-        good = (held > 1) | (largest[of] < 128)
+        # Linked sets differ in at most this many members.
+        differ = sizes * (100 - percent) // percent
+        # One shingle alone is often that of a common phrase: large sets mostly have buckets enough without such.
+        enough = np.bincount(of[held > 1], minlength=len(sizes)) > differ
+        good = (held > 1) | (largest[of] < 128) | ~enough[of]
         of, bucket, content = of[good], bucket[first][good], content[good]
         keys.append(mix(content + (class_[of] << 32 | bucket).astype(np.uint64)))
         owners.append(of)
-        # Linked sets differ in at most this many members.
-        few = use & (np.bincount(of, minlength=len(sizes)) <= sizes * (100 - percent) // percent)
+        few = use & (np.bincount(of, minlength=len(sizes)) <= differ)
         keys.append(mix(class_[few].astype(np.uint64)))
         owners.append(np.flatnonzero(few))
     keys, owners = np.concatenate(keys), np.concatenate(owners)
@@ -82,9 +88,14 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return keys[order], owners[order]
 
 
-def size_class(sizes: np.ndarray) -> np.ndarray:
-    """Sets of one class have sizes up to two to a quarter of this number."""
-    return np.ceil(4 * np.log2(np.maximum(sizes, 8))).astype(np.int64)
+def class_step(percent: int) -> float:
+    """Two to this power is the ratio of sizes between classes: at least that of linked sets, and a bit for rounding."""
+    return max(0.25, 1.01 * np.log2(100 / percent))
+
+
+def size_class(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Sets of one class have sizes up to two to ``class_step`` times this number."""
+    return np.ceil(np.log2(np.maximum(sizes, 8)) / class_step(percent)).astype(np.int64)
 
 
 def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, doc_id: str = "doc_id",

@@ -6,15 +6,16 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from logtable.llm.components import components
-from logtable.llm.near_documents import group_documents
+from logtable.llm.near_documents import bucket_keys, group_documents
 from logtable.llm.similar_sets import links_by_key, one_per_key
 
 
-def shingles(text):
+def shingles(text, size=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
 
 
 def smallest_reached(nodes, links):
@@ -53,7 +54,18 @@ def test_common_keys_connect_their_ids(spark):
     assert smallest_reached(expected, [(r.a, r.b) for r in links]) == expected
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_of_any_sizes_have_a_common_key(percent):
+    rng = np.random.default_rng(5)
+    for size in range(1, 400):
+        larger = np.sort(rng.choice(1 << 44, size * 100 // percent, replace=False))
+        smaller = np.sort(rng.choice(larger, size, replace=False))
+        keys, owners = bucket_keys(np.concatenate([larger, smaller]), np.array([0, len(larger), len(larger) + size]), percent)
+        assert set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist()), size
+
+
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_matches_all_pairs(spark, size, percent):
     rng = random.Random(1)
     rows = [(0, None), (1, ""), (2, "one"), (3, "ONE"), (4, "one two three"), (5, "one two  three\n"), (6, "two one three"),
             (7, " "), (8, "a " * 50), (9, "a " * 30)]
@@ -67,13 +79,13 @@ def test_matches_all_pairs(spark):
                 copy[place:place + rng.randrange(0, 2)] = ["x%d" % rng.randrange(10 ** 6)] * rng.randrange(0, 2)
             text = " ".join(copy) + (" " + passage if rng.random() < 0.2 else "")
             rows.append((len(rows) + 5, text.upper() if rng.random() < 0.1 else text))
-    sets = {i: shingles(t) for i, t in rows}
+    sets = {i: shingles(t, size) for i, t in rows}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = smallest_reached(sets, links)
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_documents(docs.repartition(4)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_documents(docs.repartition(4), size, percent).collect()}
     assert len(links) > 100
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
 
