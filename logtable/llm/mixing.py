@@ -1,40 +1,52 @@
 """Interleaving sources so that every stretch of the mix has the target weights.
 
-Each source is cut into blocks of documents. Block ``k`` of a source with weight
-``w`` may start at slot ``k / w`` and has to end by slot ``(k + 1) / w``; in each
-slot the released block with the earliest deadline runs. With weights that sum
-to 1 every deadline is met, so at any slot a source is less than one block away
-from its share. Weights are whole parts of a period, after which the schedule
-repeats: it is worked out for one period, and documents find their slot in it.
+Each source is cut into blocks of documents, and each slot of the mix takes one
+block. Slots are planned a period at a time. By the end of a period, a source has
+its whole target since the start, rounded down or up, so rounding errors do not
+add up, and a small source may skip periods. Within the period, block ``k`` of
+``n`` may start after ``k / n`` of it and has to end by ``(k + 1) / n``; in each
+slot the released block with the earliest deadline runs. So at any slot a source
+is less than two blocks away from its target weight.
+
+The plan has one row a block and is made until the first source runs out.
 Everything that touches documents is built-in DataFrame operations.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logtable.llm.tables import read_table, without_names
+from logtable.session import materialize
 
-# Slots after which the schedule repeats; also the most sources a mix can have.
+# Slots that are planned at once.
 PERIOD = 10_000
+# Periods of the plan that are held in memory; a longer plan is stored piece by piece.
+PIECE = 100
 # The documents of a source are numbered in this many parts at once.
 PARTS = 4096
 ADDED = "mix_slot bigint, mix_position bigint, in_balance boolean"
 
 
-def whole_shares(weights: dict, period: int = PERIOD) -> dict:
-    """Weights as whole parts of ``period``, at least one each; largest remainders are rounded up."""
-    if len(weights) > period or any(not w > 0 for w in weights.values()):
-        raise ValueError(f"a mix takes at most {period} sources, each with a weight above zero")
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+def blocks_by_period(weights: np.ndarray, period: int = PERIOD) -> Iterator[np.ndarray]:
+    """How many blocks each source has had by the end of the first period, the second, and so on.
+
+    The blocks due by then come first, then those with the earliest deadlines among the released ones.
+    """
+    weights, done, slots = weights / weights.sum(), np.zeros(len(weights), np.int64), 0
+    while True:
+        slots += period
+        target = np.round(weights * slots, 6)
+        done = np.maximum(done, np.floor(target).astype(np.int64))
+        released = np.flatnonzero(done < np.ceil(target))
+        by_deadline = released[np.argsort((done[released] + 1) / weights[released], kind="stable")]
+        done[by_deadline[:slots - done.sum()]] += 1
+        yield done.copy()
 
 
 def schedule(shares: dict, period: int = PERIOD) -> list[tuple]:
@@ -52,6 +64,37 @@ def schedule(shares: dict, period: int = PERIOD) -> list[tuple]:
     return out
 
 
+def plan_blocks(spark: SparkSession, weights: np.ndarray, full: np.ndarray,
+                period: int = PERIOD) -> tuple[DataFrame, np.ndarray, int, int]:
+    """The slot of each block, up to the end of the period in which the first source runs out of its ``full`` blocks.
+
+    Then the blocks of each source in the plan, the slots of the plan, and the slot where that source runs out.
+    """
+    columns, stored = [], []
+
+    def frame() -> DataFrame:
+        number, block, slot = (np.concatenate(c) for c in zip(*columns, strict=True))
+        return spark.createDataFrame(pa.table({"_n": number, "_b": block, "_slot": slot}))
+
+    before, begins = np.zeros(len(weights), np.int64), 0
+    for done in blocks_by_period(weights, period):
+        shares = done - before
+        rows = np.array(schedule({int(i): int(shares[i]) for i in np.flatnonzero(shares)}, period), np.int64)
+        number, block, slot = rows[:, 0], rows[:, 1] + before[rows[:, 0]], rows[:, 2] + begins
+        columns.append((number, block, slot))
+        before, begins = done, begins + period
+        missing = block >= full[number]
+        if missing.any():
+            break
+        if len(columns) == PIECE:
+            stored.append(materialize(frame(), "mix"))
+            columns.clear()
+    plan = frame() if stored else F.broadcast(frame())
+    for piece in stored:
+        plan = plan.union(piece)
+    return plan, before, begins, int(slot[missing].min())
+
+
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int = 100, temperature: float = 0.5,
                 source: str = "source", doc_id: str = "doc_id", period: int = PERIOD) -> DataFrame:
     """``docs`` with the place of each document in the mix.
@@ -71,8 +114,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
     keyed = docs.select(*kept, F.col(source).alias("_source"), F.xxhash64(doc_id).alias("_order")).withColumn(
         "_part", F.shiftrightunsigned("_order", 52).cast("int"))
     parts = keyed.groupBy("_source", "_part").count()
-    sizes = {r["_source"]: r["n"] for r in parts.groupBy("_source").agg(F.sum("count").alias("n"))
-             .limit(period + 1).collect()}
+    sizes = {r["_source"]: r["n"] for r in parts.groupBy("_source").agg(F.sum("count").alias("n")).collect()}
     if not sizes:
         return docs.select(*kept, F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_position"),
                            F.lit(True).alias("in_balance"))
@@ -80,12 +122,11 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
         weights = {s: n ** temperature for s, n in sizes.items()}
     elif missing := [s for s in sizes if s not in weights]:
         raise ValueError(f"no weight for the sources {missing[:10]}")
-    shares = whole_shares({s: w for s, w in weights.items() if s in sizes}, period)
-    table = schedule(shares, period)
-    slots = {(s, k): slot for s, k, slot in table}
-    # The first slot whose block is missing or not full, over all sources.
-    full = {s: n // block_rows for s, n in sizes.items()}
-    runs_out = min(full[s] // shares[s] * period + slots[s, full[s] % shares[s]] for s in sizes)
+    names = sorted(sizes, key=str)
+    target = np.array([weights[s] for s in names], float)
+    if not (target > 0).all():
+        raise ValueError("every source needs a weight above zero")
+    plan, planned, slots, runs_out = plan_blocks(spark, target, np.array([sizes[s] // block_rows for s in names]), period)
 
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     begins = parts.select(F.col("_source").alias("_s"), F.col("_part").alias("_p"),
@@ -97,12 +138,14 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
     ranked = ranked.withColumn("_row", rank % block_rows).withColumn("_block", F.floor(rank / block_rows))
 
     type_name = docs.schema[source].dataType.simpleString()
-    plan = F.broadcast(spark.createDataFrame([(s, shares[s], k, slot) for s, k, slot in table],
-                                             f"_t {type_name}, _share long, _k long, _slot long"))
-    share = spark.createDataFrame(list(shares.items()), f"_u {type_name}, _of long")
-    ranked = ranked.join(F.broadcast(share), ranked["_source"].eqNullSafe(share["_u"]))
-    placed = ranked.join(plan, ranked["_source"].eqNullSafe(plan["_t"]) & (F.col("_block") % F.col("_of") == plan["_k"]))
-    slot = F.floor(F.col("_block") / F.col("_of")) * period + F.col("_slot")
+    sources = spark.createDataFrame(
+        [(s, i, int(planned[i]), float(target.max() / target[i])) for i, s in enumerate(names)],
+        f"_t {type_name}, _number long, _planned long, _distance double")
+    ranked = ranked.join(F.broadcast(sources), ranked["_source"].eqNullSafe(sources["_t"]))
+    placed = ranked.join(plan, (F.col("_number") == F.col("_n")) & (F.col("_block") == F.col("_b")), "left")
+    # Blocks beyond the plan follow at distances by weight, each source in slots of its own.
+    later = F.floor((F.col("_block") - F.col("_planned")) * F.col("_distance")) * len(names) + F.col("_number")
+    slot = F.coalesce("_slot", later + slots)
     return placed.select(*kept, slot.alias("mix_slot"), (slot * block_rows + F.col("_row")).alias("mix_position"),
                          (slot < runs_out).alias("in_balance"))
 

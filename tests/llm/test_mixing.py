@@ -1,16 +1,19 @@
-"""The mix keeps every document and stays within one block of the target weights."""
+"""The mix keeps every document and stays within two blocks of the target weights."""
 
 from __future__ import annotations
 
+from itertools import islice
+
+import numpy as np
 import pytest
 
-from logtable.llm.mixing import mix_sources, schedule, whole_shares
+from logtable.llm.mixing import blocks_by_period, mix_sources, schedule
 
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.2, "c": 0.07, "d": 0.03},
                                      {str(i): i + 1 for i in range(40)}])
 def test_schedule_stays_within_one_block(weights):
-    shares = whole_shares(weights, 1000)
+    shares = dict(zip(weights, next(blocks_by_period(np.array(list(weights.values())), 1000)).tolist(), strict=True))
     assert sum(shares.values()) == 1000
     done = dict.fromkeys(shares, 0)
     for slot, (source, k, at) in enumerate(schedule(shares, 1000)):
@@ -19,6 +22,30 @@ def test_schedule_stays_within_one_block(weights):
         assert all(abs(done[s] - shares[s] * (slot + 1) / 1000) < 1 for s in shares)
 
 
+@pytest.mark.parametrize("weights", [[0.9, 0.05, 0.05], [500] + [1] * 1000, [1 / 3] + [2 / 3 / 999] * 999,
+                                     [1 / n for n in range(1, 300)], [0.33, 0.33, 0.33] + [1e-5] * 1000])
+def test_deviation_from_the_target_weights_does_not_grow(weights):
+    period, target = 100, np.array(weights) / sum(weights)
+    done = np.zeros(len(weights), int)
+    for number, ends in enumerate(islice(blocks_by_period(target, period), 150)):
+        shares = {i: int(n) for i, n in enumerate(ends - done) if n}
+        assert sum(shares.values()) == period and min(shares.values()) > 0
+        assert (abs(ends - target * period * (number + 1)) < 1 + 1e-5).all()
+        for source, _, slot in schedule(shares, period):
+            done[source] += 1
+            assert (abs(done - target * (number * period + slot + 1)) < 2).all()
+        assert (done == ends).all()
+
+
+def test_more_sources_than_slots_in_a_period(spark):
+    docs = spark.createDataFrame([(i, i % 40) for i in range(4000)], "doc_id long, source int")
+    got = mix_sources(docs, block_rows=10, period=15).orderBy("mix_position").collect()
+    assert len({r.mix_position for r in got}) == 4000
+    assert sum(r.in_balance for r in got) >= 3600
+    seen = np.cumsum([[r.source == s for s in range(40)] for r in got if r.in_balance], 0)
+    assert (abs(seen - np.arange(1, len(seen) + 1)[:, None] / 40) < 30).all()
+
+
 def test_places_of_documents(spark):
     rows = [(i, "big" if i % 3 else None, 0) for i in range(3000)] + [(7, "small", 0)] * 200
     docs = spark.createDataFrame(rows, "doc_id long, source string, MIX_SLOT int").repartition(7)
