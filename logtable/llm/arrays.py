@@ -68,6 +68,14 @@ def rolling_hash(values: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:-size]) * down[:len(total) - size])
 
 
+def rest_hash(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``values[i:ends[i]]`` for every ``i``."""
+    up, down = _Powers.upto(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=total[1:])
+    return mix((total[ends] - total[:-1]) * down[:-1] + (ends - np.arange(len(values))).astype(np.uint64))
+
+
 @dataclass
 class Texts:
     """Bytes of several texts, one after another: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""

@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import (ALPHANUMERIC, Texts, Words, covered, lowered, ranges, texts_of, windows,
-                                 word_hashes, words_of)
+from logtable.llm.arrays import (ALPHANUMERIC, Texts, Words, covered, lowered, ranges, rest_hash, texts_of,
+                                 windows, word_hashes, words_of)
 from logtable.llm.tables import read_table, with_text_columns
+from logtable.session import materialize
 
 WINDOW = 10
-# Items are sent to every task: at most this many bytes of text in one call.
-ITEM_BYTES = 256 << 20
+# Items are sent to every task, about this many bytes of text at a time; their index is some six times larger.
+ITEM_BYTES = 16 << 20
 ADDED = "n_words bigint, n_hit bigint, longest_match int, matches array<struct<at:int,words:int>>, items array<string>"
 
 
@@ -48,7 +49,8 @@ class Items:
 def index_items(names: list[str], texts: list[str | None], window: int = WINDOW) -> Items:
     folded = lowered(texts_of(pa.array(texts, pa.large_string())))
     words = words_of(folded, ALPHANUMERIC)
-    vocabulary, ids = np.unique(word_hashes(folded, words), return_inverse=True)
+    hashes = word_hashes(folded, words)
+    vocabulary, ids = np.unique(hashes, return_inverse=True)
     owner, counts = words.owner(), words.counts()
     starts = np.arange(len(ids))
     sizes = words.bounds[1:][owner] - starts
@@ -57,14 +59,11 @@ def index_items(names: list[str], texts: list[str | None], window: int = WINDOW)
     needed = np.where(short, np.where(first, sizes, 0), np.where(sizes >= window, window, 0))
     keep = np.flatnonzero(needed)
     # Equal suffixes are searched once; each item that has one is remembered.
-    same: dict[tuple, list[int]] = {}
-    for i in keep:
-        same.setdefault((needed[i], ids[i:i + sizes[i]].tobytes()), []).append(i)
-    groups = [np.unique(owner[g]) for g in same.values()]
-    one = np.array([g[0] for g in same.values()], np.int64)
+    _, one, group = np.unique(rest_hash(hashes, words.bounds[1:][owner])[keep], return_index=True, return_inverse=True)
+    one = keep[one]
+    pairs = np.unique(group * max(len(names), 1) + owner[keep])
     return Items(names, vocabulary, (ids + 1).astype(np.int64), one, sizes[one], needed[one],
-                 np.concatenate(groups) if groups else np.zeros(0, np.int64),
-                 np.concatenate([[0], np.cumsum([len(g) for g in groups])]).astype(np.int64))
+                 pairs % max(len(names), 1), np.searchsorted(pairs, np.arange(len(one) + 1) * max(len(names), 1)))
 
 
 def suffix_array(ids: np.ndarray, depth: int) -> np.ndarray:
@@ -86,6 +85,8 @@ def search(ids: np.ndarray, order: np.ndarray, items: Items) -> tuple[np.ndarray
 
     Then the length and position of its longest match at every place: the search
     narrows the range word by word, and what falls out of it has matched so far.
+    A suffix that only occurs after the item's word before it is part of longer
+    matches everywhere, so it is not followed further.
     """
     count = len(items.starts)
     low, high = np.zeros(count, np.int64), np.zeros(count, np.int64)
@@ -93,6 +94,10 @@ def search(ids: np.ndarray, order: np.ndarray, items: Items) -> tuple[np.ndarray
     live = np.arange(count)
     lo, hi = np.zeros(count, np.int64), np.full(count, len(order))
     padded = np.append(ids, 0)
+    place = np.full(len(items.ids) + 1, -1)
+    place[items.starts] = live
+    longer = place[items.starts - 1]
+    longer[items.sizes[longer] != items.sizes + 1] = -1
     depth = 0
     while len(live):
         word = items.ids[items.starts[live] + depth]
@@ -121,12 +126,15 @@ def search(ids: np.ndarray, order: np.ndarray, items: Items) -> tuple[np.ndarray
             best_at.append(ranges(a[which], b[which]))
             best_size.append(np.full(len(best_at[-1]), size))
         go = some & ~full
+        occurs = np.zeros(count + 1, np.int64)
+        occurs[live] = new_hi - new_lo
+        go &= (items.needed[live] + 1 != depth) | (occurs[longer[live]] != high[live] - low[live])
         live, lo, hi = live[go], new_lo[go], new_hi[go]
     return low, high, np.concatenate(best_size), order[np.concatenate(best_at)]
 
 
-def match(texts: Texts, items: Items) -> dict[str, pa.Array]:
-    """Hit words, items and matches of each text, as columns."""
+def match(texts: Texts, items: Items, before: pa.RecordBatch | None = None) -> dict[str, pa.Array]:
+    """Hit words, items and matches of each text, as columns; those of other items that ``before`` has are added."""
     folded = lowered(texts)
     words = words_of(folded, ALPHANUMERIC)
     n = len(texts)
@@ -147,6 +155,18 @@ def match(texts: Texts, items: Items) -> dict[str, pa.Array]:
             text, suffix = found // len(low), found % len(low)
             named = items.owners[ranges(items.bounds[suffix], items.bounds[suffix + 1])]
             pairs = np.unique(np.repeat(text, np.diff(items.bounds)[suffix]) * len(items.names) + named)
+    count = max(len(items.names), 1)
+    named_text, names = pairs // count, np.array([*items.names, ""], object)[pairs % count]
+    if before is not None:
+        spans, known = before.column("matches"), before.column("items")
+        at, size = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in spans.flatten().flatten())
+        at = at + np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy(zero_copy_only=False))
+        hit[ranges(at, at + size)] = True
+        longest = np.maximum(longest, before.column("longest_match").to_numpy())
+        named_text = np.append(named_text, np.repeat(np.arange(n), known.value_lengths().to_numpy(zero_copy_only=False)))
+        order = np.argsort(named_text, kind="stable")
+        named_text = named_text[order]
+        names = np.append(names, known.flatten().to_numpy(zero_copy_only=False))[order]
     owner = words.owner()
     edge = hit & np.concatenate([[True], ~hit[:-1] | (owner[1:] != owner[:-1])])[:len(hit)]
     run = np.cumsum(edge)[hit] - 1
@@ -154,11 +174,10 @@ def match(texts: Texts, items: Items) -> dict[str, pa.Array]:
     spans = pa.StructArray.from_arrays([pa.array((first - words.bounds[owner[first]]).astype(np.int32)),
                                         pa.array(np.bincount(run, minlength=len(first)).astype(np.int32))],
                                        ["at", "words"])
-    names = np.array([*items.names, ""], object)[pairs % max(len(items.names), 1)] if len(pairs) else []
     return {
         "n_words": pa.array(words.counts()), "n_hit": pa.array(np.bincount(owner[hit], minlength=n)),
         "longest_match": pa.array(longest), "matches": lists(np.bincount(owner[first], minlength=n), spans),
-        "items": lists(np.bincount(pairs // max(len(items.names), 1), minlength=n), pa.array(names, pa.string())),
+        "items": lists(np.bincount(named_text, minlength=n), pa.array(names, pa.string())),
     }
 
 
@@ -193,18 +212,27 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: st
     Rows of ``items`` with one id are one item. The columns replace input
     columns of the same name.
 
-    The items go to every task, so their text may have at most ``item_bytes``
-    bytes; take a larger set in several calls.
+    The items go to every task. Those with more than ``item_bytes`` bytes of text
+    are taken in several passes over the documents, each with a part of the items.
     """
     wanted = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"),
                           F.col(item_text).alias("item")).where("item IS NOT NULL")
-    size = wanted.agg(F.sum(F.octet_length("item"))).first()[0] or 0
-    if size > item_bytes:
-        raise ValueError(f"{size} bytes of item text are more than {item_bytes}: split the items over several calls")
-    rows = wanted.collect()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        index_items([r["name"] for r in rows], [r["item"] for r in rows], window))
-    found = with_text_columns(docs, lambda _, texts: match(texts, shared.value), ADDED, text, 4 << 20)
+    size = wanted.agg(F.sum(F.octet_length("item") + F.octet_length("name"))).first()[0] or 0
+    passes = max(-(-size // item_bytes), 1)
+    found = docs
+    for number in range(passes):
+        rows = wanted.where(F.pmod(F.xxhash64("name", "item"), F.lit(passes)) == number).collect()
+        shared = docs.sparkSession.sparkContext.broadcast(
+            index_items([r["name"] for r in rows], [r["item"] for r in rows], window))
+
+        def mark(part: pa.RecordBatch, texts: Texts, shared=shared, first=number == 0) -> dict[str, pa.Array]:
+            return match(texts, shared.value, None if first else part)
+
+        found = with_text_columns(found, mark, ADDED, text, 4 << 20)
+        if number < passes - 1:
+            # Stored, so that tasks hold one part of the items at a time.
+            found = materialize(found, "matches")
+            shared.unpersist()
     return found.withColumn("items", F.array_sort(F.array_distinct("items")))
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
-from logtable.llm.decontaminate import clean_documents, find_items
+import pytest
+
+from logtable.llm.decontaminate import ITEM_BYTES, clean_documents, find_items, index_items
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -36,7 +39,19 @@ def plain(text, items):
     return len(ws), len(hit), sorted(names), longest
 
 
-def test_matches_plain_search(spark):
+def test_index_of_a_long_item_is_small():
+    text = " ".join(f"w{i % 9973}" for i in range(20_000))
+    tracemalloc.start()
+    items = index_items(["a", "b"], [text, text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(items.starts) == 20_000 - 9 and len(items.owners) == 2 * len(items.starts)
+    # Copies of all suffixes would take 3 GB.
+    assert peak < 100 << 20
+
+
+@pytest.mark.parametrize("item_bytes", [ITEM_BYTES, 400])
+def test_matches_plain_search(spark, item_bytes):
     rng = random.Random(5)
     vocabulary = ["the", "Of", "été", "x1", "end.", "a-b", "ÀB", "zz"]
     items = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.choice([11, 14, 25])))) for i in range(12)]
@@ -52,7 +67,7 @@ def test_matches_plain_search(spark):
     rows = [(i, t, "x") for i, t in enumerate(docs)]
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.longest_match, r.matches) for r in find_items(
         spark.createDataFrame(rows, "doc_id long, text string, n_hit string").repartition(3),
-        spark.createDataFrame(items, "item_id long, text string")).collect()}
+        spark.createDataFrame(items, "item_id long, text string"), item_bytes=item_bytes).collect()}
     for i, text, _ in rows:
         expected = plain(text, items)
         assert got[i][:4] == expected, (i, text)
