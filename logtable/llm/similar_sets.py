@@ -31,7 +31,9 @@ def distinct_members(owner: np.ndarray, hashes: np.ndarray, sets: int) -> tuple[
     if sets >= 1 << (63 - MEMBER_BITS):
         raise ValueError("too many sets at once")
     joined = (owner.astype(np.uint64) << np.uint64(MEMBER_BITS)) | (hashes >> np.uint64(64 - MEMBER_BITS))
-    joined = np.unique(joined)
+    # Sorting is several times faster here than np.unique, which hashes first.
+    joined.sort()
+    joined = joined[np.concatenate([[True], joined[1:] != joined[:-1]])[:len(joined)]]
     bounds = np.searchsorted(joined, np.arange(sets + 1, dtype=np.uint64) << np.uint64(MEMBER_BITS))
     return (joined & np.uint64((1 << MEMBER_BITS) - 1)).astype(np.int64), bounds
 
