@@ -249,3 +249,16 @@ def replace(part: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     kept = [i for i, name in enumerate(part.schema.names) if name.lower() not in taken]
     return pa.RecordBatch.from_arrays([part.column(i) for i in kept] + list(new.values()),
                                       [part.schema.names[i] for i in kept] + list(new))
+
+
+def joined_words(texts: Texts, words: Words, kept: np.ndarray) -> pa.Array:
+    """The text of each document's ``kept`` words (one yes or no per word), joined by single spaces."""
+    chosen = np.flatnonzero(kept)
+    owner, lengths = words.owner()[chosen], (words.ends - words.starts)[chosen]
+    first = np.ones(len(chosen), bool)
+    first[1:] = owner[1:] != owner[:-1]
+    # Every word comes with the byte before it, which becomes a space; a text's first word comes alone.
+    sizes = lengths + ~first
+    pieces = texts.data[ranges(words.starts[chosen] - ~first, words.ends[chosen])]
+    pieces[(np.cumsum(sizes) - sizes)[~first]] = 0x20
+    return strings(pieces, np.bincount(owner, weights=sizes, minlength=len(texts)).astype(np.int64))
