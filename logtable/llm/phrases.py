@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logtable.llm.arrays import (Texts, Words, byte_table, chunks, lowered, mix, rolling_hash, spans_hash, texts_of,
@@ -33,6 +35,9 @@ WORDS = byte_table(b" \t" + ENDS)
 ENDED = bytes(b in ENDS for b in range(256))
 # A table bursts at the first number of phrases; the trie is emptied to a half at the second.
 BURST, HELD = 1 << 14, 1 << 20
+COLUMNS, RUN = ["lang", "phrase", "a"], 1 << 16
+# Bytes of text that are counted together before they go into the trie.
+CHUNK = 1 << 22
 # Bits of the filter for each frequent phrase, and two to its greatest size in bits (256 MB).
 BITS_EACH, MOST_BITS = 16, 31
 # Word numbers have this many bits, so that the words after the first fit one 64-bit number.
@@ -88,36 +93,34 @@ class PhraseTrie:
             table[key] = count + (before or 0)
 
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
-        """Write out the largest subtrees, each as a run in the order of its phrases, until ``keep`` phrases are left."""
+        """Write out the largest subtrees, as runs in the order of their phrases, until ``keep`` phrases are left."""
         sizes = {first: sum(map(len, below.values())) if type(below) is Node else len(below)
                  for first, below in self.root.items()}
-        run: list[tuple[str, str, int]] = []
+        # The words that lead to each table, how many they are, and the table.
+        tables: list[tuple[int, int, int, Table]] = []
         for first in sorted(sizes, key=sizes.__getitem__, reverse=True):
             if self.held <= keep:
                 break
             self.held -= sizes[first]
             below = self.root.pop(first)
-            lang, word = self.words[first]
-            tables = below.items() if type(below) is Node else [(None, below)]
-            run += sorted((lang, self.phrase(word, second, rest), count)
-                          for second, table in tables for rest, count in table.items())
-            if len(run) >= BURST:
-                yield counted(run)
-                run = []
-        yield counted(run)
-
-    def phrase(self, first: str, second: int | None, rest: int) -> str:
-        words = [first] if second is None else [first, self.words[second][1]]
-        while len(words) < self.size:
-            words.append(self.words[rest & (1 << BITS) - 1][1])
-            rest >>= BITS
-        return " ".join(words)
-
-
-def counted(rows: list[tuple[str, str, int]]) -> pa.RecordBatch:
-    langs, phrases, counts = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()),
-                                       pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
+            tables += [(first, second, 2, table) for second, table in below.items()] if type(below) is Node \
+                else [(first, 0, 1, below)]
+        if not tables:
+            return
+        firsts, seconds, leading, counts = zip(*tables, strict=True)
+        lengths = np.array([len(t) for t in counts])
+        rest = np.fromiter(chain.from_iterable(counts), np.int64, lengths.sum())
+        number = np.fromiter(chain.from_iterable(t.values() for t in counts), np.int64, lengths.sum())
+        rest = rest << np.repeat(BITS * (np.array(leading) - 1), lengths) | np.repeat(seconds, lengths)
+        phrases = [np.repeat(firsts, lengths)] + [rest >> BITS * i & (1 << BITS) - 1 for i in range(self.size - 1)]
+        langs, words = (pa.array(c, pa.string()) for c in zip(*self.words, strict=True))
+        place = np.empty(len(words), np.int64)
+        place[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
+        order = np.lexsort([place[p] for p in reversed(phrases)])
+        for i in range(0, len(order), RUN):
+            run = order[i:i + RUN]
+            phrase = pc.binary_join_element_wise(*[words.take(pa.array(p[run])) for p in phrases], " ")
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(phrases[0][run])), phrase, pa.array(number[run])], COLUMNS)
 
 
 def phrase_hashes(hashes: np.ndarray, langs: np.ndarray, size: int) -> np.ndarray:
@@ -139,7 +142,7 @@ def count_phrases(texts_only: DataFrame, size: int, shorter: RepeatedCells | Non
     """
     def count(batches):
         trie, totals = PhraseTrie(size), Counter()
-        for part, texts in chunks(batches):
+        for part, texts in chunks(batches, limit=CHUNK):
             texts, langs = lowered(texts), part.column("lang").to_pylist()
             words = words_of(texts, WORDS)
             owner, hashes = words.owner(), word_hashes(texts, words)
@@ -166,11 +169,12 @@ def count_phrases(texts_only: DataFrame, size: int, shorter: RepeatedCells | Non
                 yield from trie.spill(HELD // 2)
         yield from trie.spill(0)
         if size == 1:
-            yield counted([(lang, "", number) for lang, number in totals.items()])
+            yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()),
+                                              pa.array(totals.values(), pa.int64())], COLUMNS)
 
     runs = texts_only.mapInArrow(count, "lang string, phrase string, a bigint")
-    # Phrases with the same words but the last are merged side by side.
-    dealt = runs.withColumn("start", F.hash("lang", F.substring_index("phrase", " ", max(size - 1, 1)))).repartition("start")
+    # Phrases that begin alike are merged side by side. One word is no such beginning: too many phrases have "the".
+    dealt = runs.withColumn("start", F.hash("lang", F.substring_index("phrase", " ", max(size - 1, 2)))).repartition("start")
     return dealt.groupBy("start", "lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least).drop("start")
 
 

@@ -77,8 +77,7 @@ def test_tables_burst_and_runs_are_written(monkeypatch):
             rows = phrases.np.array([[min(int(rng.expovariate(0.5)), 7) for _ in range(size)] for _ in range(50)])
             trie.add(rows, phrases.np.ones(50, int))
             counts.update(" ".join("abcdefgh"[i] for i in row) for row in rows)
-            written = trie.spill(30)
-            for batch in written:
+            for batch in trie.spill(30):
                 runs.update(dict(zip(batch["phrase"].to_pylist(), batch["a"].to_pylist(), strict=True)))
             assert trie.held <= 30
         for batch in trie.spill(0):
