@@ -1,22 +1,18 @@
 """Removal of lines that an earlier document or line already has, exactly or almost.
 
-A line stands for the set of its character sequences (shingles). One changed
-letter alters as many shingles on each side as a shingle has characters, so
-lines of ordinary length have shingles of three characters. Longer lines of one
-language share most of those, as do rows of digits or of few other characters;
-they have shingles of eight. In between, lines have both sets, so that two lines
-of almost equal length always have a kind in common.
-
-MinHash signatures put lines into buckets, one per band of the signature; lines
-with a common bucket are compared exactly, and lines are linked if their sets of
-one kind share at least 80 % of their union. Of each group of linked lines, the
-first in the order of documents stays.
-
-A signature takes one pass over many shingles: they are dealt into bins, and the
-least hash of each bin is a value. Smaller sets have fewer bins, and get as many
-values from several passes. Sets that would leave bins empty have none: each
-value is the least hash of all shingles in a pass of its own. Empty bins are
-equal in all sets, so they would put unlike lines into one bucket.
+A line stands for the set of its six-character sequences (shingles). Lines are
+linked if their sets share at least 60 % of their union, which allows for about
+one changed letter in 25. Different lines of one language, even very long ones,
+mostly share less than 10 %.
+
+1. MinHash: the shingles are dealt into 48 bins, and the least hash of each bin is
+   a value of the signature. An empty bin takes the value of another one, which is
+   the same one in every line, so few shingles are no resemblance.
+2. Every three values give the key of a bucket. Of pairs that share 60 %, about 98 in
+   100 meet in one of the 16 buckets; at 80 %, all but one in many thousands.
+3. The lines of a bucket are compared exactly, each bucket by itself.
+4. Only links found that way are followed to groups. Of each group, the first line
+   in the order of documents stays.
 """
 
 from __future__ import annotations
@@ -26,94 +22,67 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import (Texts, Words, chunks, eight_bytes, lines_of, mix, ranges, rolling_hash, spans_hash,
-                                 strings, words_of)
-from logtable.llm.similar_sets import connect, distinct_members, int_lists, links_of_lists
-from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
+from logtable.llm.arrays import (Texts, Words, chunks, lines_of, mix, ranges, rolling_hash, spans_hash, strings, words_of)
+from logtable.llm.components import components
+from logtable.llm.similar_sets import distinct_members, int_lists, link_buckets, shared_keys
+from logtable.llm.tables import marked_keys, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
-SHORT, LONG = 3, 8
-# Lines of this many characters have short shingles, and those inside the second range only these.
-MIDDLE, ONLY_SHORT = (24, 125), (30, 100)
-# The same for the share of distinct ones among the short shingles.
-VARIED, ONLY_VARIED = 0.4, 0.6
-# Sets are made for this many lines at once.
-LINES = 1 << 18
-PERCENT = 80
-# 12 bands of 5 values: of lines that share 80 %, 99 in 100 have a common bucket; above, more.
-VALUES, BANDS, ROWS = 64, 12, 5
+SHINGLE, PERCENT = 6, 60
+BINS, ROWS = 48, 3
+# Signatures are made for this many lines at once.
+LINES = 1 << 14
+EMPTY = np.uint64((1 << 64) - 1)
+# For each bin, the order in which the others lend it a value.
+LENDERS = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=0)
 ADDED = "n_lines bigint, n_removed_lines bigint"
 
 
-def shingle_sets(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The distinct short and the distinct long shingles of each line; a line without one kind has an empty set there.
+def shingles(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles, line by line, and how many each line has; a line shorter than a shingle is one."""
+    codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    first, size = starts, ends - starts
+    if len(codes) < len(texts.data):
+        at = np.flatnonzero((texts.data & 0xC0) != 0x80)
+        first = np.searchsorted(at, starts)
+        size = np.searchsorted(at, ends) - first
+    counts = np.maximum(size - SHINGLE + 1, 1)
+    rolled = np.concatenate([rolling_hash(codes, SHINGLE), np.zeros(SHINGLE, np.uint64)])
+    hashes = rolled[ranges(first, first + counts)]
+    short = size < SHINGLE
+    hashes[(np.cumsum(counts) - counts)[short]] = spans_hash(texts.data, starts[short], ends[short])
+    return hashes, counts
 
-    A line shorter than a shingle is one shingle.
-    """
-    at = np.flatnonzero((texts.data & 0xC0) != 0x80)
-    unused = (64 - 8 * np.minimum(np.diff(np.append(at, len(texts.data))), 8)).astype(np.uint64)
-    characters = eight_bytes(texts.data)[at] << unused >> unused
-    first = np.searchsorted(at, starts)
-    sizes = np.searchsorted(at, ends) - first
-
-    def sets(lines: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.maximum(sizes[lines] - shingle + 1, 1)
-        rolled = np.concatenate([rolling_hash(characters, shingle), np.zeros(shingle, np.uint64)])
-        hashes = rolled[ranges(first[lines], first[lines] + counts)]
-        short = sizes[lines] < shingle
-        hashes[(np.cumsum(counts) - counts)[short]] = spans_hash(texts.data, starts[lines[short]], ends[lines[short]])
-        return distinct_members(np.repeat(lines, counts), mix(hashes), len(starts))
-
-    members, bounds = sets(np.flatnonzero((sizes >= MIDDLE[0]) & (sizes <= MIDDLE[1])), SHORT)
-    counts = np.diff(bounds)
-    varied = counts / np.maximum(sizes - SHORT + 1, 1)
-    only_short = (sizes >= ONLY_SHORT[0]) & (sizes <= ONLY_SHORT[1]) & (varied >= ONLY_VARIED)
-    use = varied >= VARIED
-    short_sets = members[np.repeat(use, counts)], np.concatenate([[0], np.cumsum(counts * use)])
-    return [short_sets, sets(np.flatnonzero(~only_short), LONG)]
-
-
-def bin_bits(counts: np.ndarray) -> np.ndarray:
-    """Two to this power is the number of bins: a quarter of the shingles, from 8 to 64, or one below that."""
-    bits = np.minimum(np.floor(np.log2(np.maximum(counts, 1) / 4)), 6).astype(np.int64)
-    return np.where(bits < 3, 0, bits)
-
-
-def bucket_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Two rows of ``BANDS`` keys for each set: for its own number of bins, and for that of a larger partner.
-
-    Keys that a set doesn't have are zero.
-    """
-    hashes, counts = mix(members.astype(np.uint64)), np.diff(bounds)
-    own, larger = bin_bits(counts), bin_bits(counts * 100 // PERCENT)
-    out = np.zeros((len(counts), 2, BANDS), np.uint64)
-    for bits in (0, 3, 4, 5, 6):
-        for side, use in ((0, own == bits), (1, (larger == bits) & (larger != own))):
-            lines = np.flatnonzero(use & (counts > 0))
-            if not len(lines):
-                continue
-            mine = hashes[ranges(bounds[lines], bounds[lines + 1])]
-            owner = np.repeat(np.arange(len(lines)), counts[lines]) << bits
-            values = np.full((len(lines), VALUES), (1 << 64) - 1, np.uint64)
-            for number in range(VALUES >> bits):
-                mixed = mine if not number else mix(mine + np.uint64(number))
-                if not bits:
-                    values[:, number] = np.minimum.reduceat(mixed, np.cumsum(counts[lines]) - counts[lines])
-                    continue
-                least = np.full(len(lines) << bits, (1 << 64) - 1, np.uint64)
-                np.minimum.at(least, owner + (mixed & np.uint64((1 << bits) - 1)).astype(np.int64), mixed)
-                values[:, number << bits:(number + 1) << bits] = least.reshape(len(lines), -1)
-            place = np.arange(VALUES, dtype=np.uint64) + np.uint64(bits << 8)
-            bands = mix(values + place)[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
-            out[lines, side] = mix(bands.sum(2, dtype=np.uint64))
-    return out.reshape(len(counts), 2 * BANDS)
+
+def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The set of each text that is one line."""
+    hashes, counts = shingles(texts, texts.offsets[:-1], texts.offsets[1:])
+    return distinct_members(np.repeat(np.arange(len(texts)), counts), hashes, len(texts))
 
 
 def line_keys(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The keys of both sets of each line, one row a line."""
-    blocks = [np.hstack([bucket_keys(*sets) for sets in shingle_sets(texts, starts[i:i + LINES], ends[i:i + LINES])])
-              for i in range(0, len(starts), LINES)]
-    return np.concatenate([np.zeros((0, 4 * BANDS), np.uint64), *blocks])
+    """The bucket keys of each line, one row a line."""
+    hashes, counts = shingles(texts, starts, ends)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    out = np.empty((len(starts), BINS // ROWS), np.uint64)
+    for i in range(0, len(starts), LINES):
+        j = min(i + LINES, len(starts))
+        mine = hashes[bounds[i]:bounds[j]]
+        bins = ((mine >> np.uint64(40)) * np.uint64(BINS) >> np.uint64(24)).astype(np.int64)
+        least = np.full((j - i) * BINS, EMPTY)
+        np.minimum.at(least, np.repeat(np.arange(j - i) * BINS, counts[i:j]) + bins, mine)
+        least = least.reshape(-1, BINS)
+        values = least.copy()
+        for lender in LENDERS:
+            lines = np.flatnonzero((values == EMPTY).any(1))
+            if not len(lines):
+                break
+            values[lines] = np.where(values[lines] == EMPTY, least[lines][:, lender], values[lines])
+        keys = np.broadcast_to(np.arange(BINS // ROWS, dtype=np.uint64), (j - i, BINS // ROWS))
+        for row in range(ROWS):
+            keys = mix(keys + values[:, row::ROWS])
+        out[i:j] = keys
+    return out
 
 
 def distinct_lines(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +93,7 @@ def distinct_lines(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndar
     return lines, names, one, back
 
 
-def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with lines taken out of ``text``, and the counts ``n_lines`` and ``n_removed_lines``.
 
     Only lines with a word count and are compared; others stay. A removed line
@@ -137,47 +106,35 @@ def drop_repeated_lines(docs: DataFrame, sketch_bits: int = 29, doc_id: str = "d
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = known.schema["doc_id"].dataType.simpleString()
 
-    def keys(batches):
-        for _, texts in chunks(batches):
-            lines, _, one, back = distinct_lines(texts)
-            key = line_keys(texts, lines.starts[one], lines.ends[one])
-            # A line that the chunk has twice is repeated whatever other chunks hold.
-            key = np.concatenate([key, key[np.bincount(back, minlength=len(one)) > 1]])
-            yield pa.RecordBatch.from_arrays([pa.array(key[key > 0].view(np.int64))], ["key"])
-
-    sketch = RepeatedCells(known.mapInArrow(keys, "key bigint"), "key", sketch_bits, 1)
-
-    def candidates(batches):
+    def keyed(batches):
         for part, texts in chunks(batches):
             lines, names, one, back = distinct_lines(texts)
             key = line_keys(texts, lines.starts[one], lines.ends[one])
-            maybe = sketch.repeated(key.ravel()).reshape(key.shape) & (key > 0)
-            found = np.flatnonzero(maybe.any(1)[back])
-            owner = lines.owner()[found]
+            owner, every = lines.owner(), np.arange(len(names))
             # The keys go with one line of each hash.
-            maybe = maybe[back[found]] & (one[back[found]] == found)[:, None]
+            chosen = one[back] == every
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names[found].view(np.int64)), part.column("doc_id").take(pa.array(owner)),
-                 pa.array((found - lines.bounds[owner]).astype(np.int32)),
-                 int_lists(maybe.sum(1), key[back[found]][maybe].view(np.int64))], ["id", "doc_id", "line", "keys"])
+                [pa.array(names.view(np.int64)), part.column("doc_id").take(pa.array(owner)),
+                 pa.array((every - lines.bounds[owner]).astype(np.int32)),
+                 int_lists(chosen * key.shape[1], key[back[chosen]].view(np.int64).ravel())], ["id", "doc_id", "line", "keys"])
 
-    found = materialize(known.mapInArrow(candidates, f"id bigint, doc_id {id_type}, line int, keys array<bigint>"), "lines")
+    found = materialize(known.mapInArrow(keyed, f"id bigint, doc_id {id_type}, line int, keys array<bigint>"), "lines")
+    buckets = materialize(shared_keys(found.select("id", F.explode("keys").alias("key"))), "buckets")
+    marked = marked_keys(buckets.select("id").distinct(), "id")
 
-    def contents(marked: RepeatedCells) -> DataFrame:
-        def wanted(batches):
-            for _, texts in chunks(batches):
-                lines, names, one, _ = distinct_lines(texts)
-                one = one[marked.repeated(names[one])]
-                starts, ends = lines.starts[one], lines.ends[one]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[one].view(np.int64)), strings(texts.data[ranges(starts, ends)], ends - starts)],
-                    ["id", "content"])
-
-        return known.mapInArrow(wanted, "id bigint, content string")
+    def contents(batches):
+        for _, texts in chunks(batches):
+            lines, names, one, _ = distinct_lines(texts)
+            one = one[marked.repeated(names[one])]
+            starts, ends = lines.starts[one], lines.ends[one]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names[one].view(np.int64)), strings(texts.data[ranges(starts, ends)], ends - starts)],
+                ["id", "content"])
 
-    linked = connect(links_of_lists(found), contents, lambda texts: shingle_sets(texts, texts.offsets[:-1], texts.offsets[1:]), PERCENT)
+    links = link_buckets(buckets, known.mapInArrow(contents, "id bigint, content string"), shingle_sets, PERCENT)
+    linked = components(links).withColumnsRenamed({"node": "id", "component": "group"})
     grouped = materialize(found.select("id", "doc_id", "line").join(linked, "id", "left").select(
-        F.coalesce("component", "id").alias("group"), "doc_id", "line"), "lines")
+        F.coalesce("group", "id").alias("group"), "doc_id", "line"), "lines")
     place = F.struct("doc_id", "line")
     first = materialize(grouped.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                         .where("first < last").select("group", "first"), "lines")

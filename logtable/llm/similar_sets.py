@@ -2,18 +2,19 @@
 
 Every set gets keys such that similar sets have a key in common. Sets with a
 common key are gathered in one group, and the exact comparison within groups
-decides.
+decides. Keys that chance gives to few sets can be compared one by one instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from logtable.llm.arrays import Texts, chunks, mix
+from logtable.llm.arrays import Texts, chunks, mix, ranges
 from logtable.llm.components import components
 from logtable.llm.set_trie import links_between
 from logtable.llm.tables import RepeatedCells
@@ -25,6 +26,9 @@ MEMBER_BITS = 44
 # Only sets of one kind are compared; a text may have an empty set, which is like no other.
 SetsOf = Callable[[Texts], list[tuple[np.ndarray, np.ndarray]]]
 
+# Buckets are compared once this many sets are gathered; those with more sets than the second number use a prefix tree.
+TOGETHER, CROWD = 4096, 64
+
 
 def distinct_members(owner: np.ndarray, hashes: np.ndarray, sets: int) -> tuple[np.ndarray, np.ndarray]:
     """The members of each set without repeats, in order: set ``i`` is ``members[bounds[i]:bounds[i + 1]]``."""
@@ -133,3 +137,117 @@ def compare(batches, sets_of: SetsOf, percent: int):
             sets.append([members[bounds[i]:bounds[i + 1]].copy() for members, bounds in kinds])
     if len(sets) > 1:
         yield finish()
+
+
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """``key`` and ``id`` of keys that belong to two ids or more, each pair once; one key for equal groups of ids."""
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def shared(batches):
+        # The last row waits for the next batch, together with whether its key was shared already.
+        keys, ids, before = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                keys = np.concatenate([keys, batch.column("key").to_numpy()])
+                ids = np.concatenate([ids, batch.column("id").to_numpy()])
+            if not len(keys):
+                continue
+            same = keys[1:] == keys[:-1]
+            new = np.concatenate([[True], ~same | (ids[1:] != ids[:-1])])
+            keys, ids = keys[new], ids[new]
+            same = np.concatenate([[before], keys[1:] == keys[:-1], [False]])
+            use = same[1:] | same[:-1]
+            last = len(keys) if batch is None else len(keys) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:last][use[:last]]), pa.array(ids[:last][use[:last]])], ["key", "id"])
+            keys, ids, before = keys[last:], ids[last:], bool(same[last])
+
+    found = materialize(keyed.repartition(tasks, "key").sortWithinPartitions("key", "id").mapInArrow(
+        shared, "key bigint, id bigint"), "shared-keys")
+    groups = found.groupBy("key").agg(F.count("id").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    return found.join(groups.groupBy("n", "ids").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
+def link_buckets(buckets: DataFrame, contents: DataFrame, set_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
+                 percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets with a common key, compared within each key.
+
+    ``buckets`` has ``key`` and ``id``, ``contents`` at least the ``content`` of
+    every ``id`` there, and may have it several times.
+    """
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gathered = buckets.join(contents.groupBy("id").agg(F.any_value("content").alias("content")), "id") \
+        .repartition(tasks, "key").sortWithinPartitions("key", "id")
+
+    def compare_buckets(batches):
+        keys, ids, sets = [], [], []
+        for part, texts in chunks(batches, "content"):
+            members, bounds = set_of(texts)
+            for key, one, low, high in zip(part.column("key").to_pylist(), part.column("id").to_pylist(),
+                                           bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                if keys and key != keys[-1] and len(keys) >= TOGETHER:
+                    yield linked(keys, ids, sets, percent)
+                    keys, ids, sets = [], [], []
+                keys.append(key)
+                ids.append(one)
+                sets.append(members[low:high])
+        yield linked(keys, ids, sets, percent)
+
+    return gathered.mapInArrow(compare_buckets, "a bigint, b bigint").distinct()
+
+
+def linked(keys: list[int], ids: list[int], sets: list[np.ndarray], percent: int) -> pa.RecordBatch:
+    """Links within each bucket; the sets of a bucket stand side by side.
+
+    In each round, every bucket compares one set with all that no link has
+    reached yet. Those found are next, so similar sets take few rounds. Large
+    buckets of different sets go into a prefix tree instead.
+    """
+    at, pairs = np.array(ids, np.int64), [np.zeros((0, 2), np.int64)]
+    names = np.array(keys, np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])[:len(names)])
+    ends = np.append(starts[1:], len(names))[:len(starts)]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    for low, high in zip(starts, ends, strict=True):
+        if high - low > CROWD:
+            links = np.array(links_between(sets[low:high], percent), np.int64).reshape(-1, 2)
+            pairs.append(links + low)
+    small = ends - starts <= CROWD
+    starts, ends = starts[small], ends[small]
+    bucket = np.full(len(sets), -1)
+    bucket[ranges(starts, ends)] = np.repeat(np.arange(len(starts)), ends - starts)
+    # The next set to compare in each bucket, and those that wait for their turn after it.
+    queues: list[list[int]] = [[int(low)] for low in starts]
+    bucket[starts] = -1
+    fresh = starts.copy()
+    flat = np.concatenate([np.zeros(0, np.int64), *sets])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    open_ = np.arange(len(starts))
+    while len(open_):
+        chosen = np.array([queues[b].pop() for b in open_])
+        rest = np.flatnonzero(np.isin(bucket, open_))
+        place = np.empty(len(starts), np.int64)
+        place[open_] = np.arange(len(open_))
+        mine = place[bucket[rest]]
+        # A member with the number of its bucket: is it in the chosen set of that bucket?
+        wanted = np.sort(np.repeat(np.arange(len(open_)), sizes[chosen]) << MEMBER_BITS | flat[ranges(bounds[chosen], bounds[chosen + 1])])
+        asked = np.repeat(mine, sizes[rest]) << MEMBER_BITS | flat[ranges(bounds[rest], bounds[rest + 1])]
+        hit = wanted[np.minimum(np.searchsorted(wanted, asked), max(len(wanted) - 1, 0))] == asked if len(wanted) else asked < 0
+        common = np.bincount(np.repeat(np.arange(len(rest)), sizes[rest]), weights=hit, minlength=len(rest)).astype(np.int64)
+        near = 100 * common >= percent * (sizes[rest] + sizes[chosen[mine]] - common)
+        pairs.append(np.stack([chosen[mine[near]], rest[near]], axis=1))
+        for i in rest[near].tolist():
+            queues[bucket[i]].append(i)
+            bucket[i] = -1
+        still = []
+        for b in open_.tolist():
+            # A bucket goes on while it has sets that no link has reached.
+            while fresh[b] < ends[b] and bucket[fresh[b]] < 0:
+                fresh[b] += 1
+            if fresh[b] < ends[b]:
+                if not queues[b]:
+                    queues[b].append(int(fresh[b]))
+                    bucket[fresh[b]] = -1
+                still.append(b)
+        open_ = np.array(still, np.int64)
+    pairs = np.concatenate(pairs)
+    return pa.RecordBatch.from_arrays([pa.array(at[pairs[:, 0]]), pa.array(at[pairs[:, 1]])], ["a", "b"])

@@ -91,3 +91,12 @@ class RepeatedCells:
             cell = ((keys >> np.uint64(shift)) & np.uint64((1 << self.bits) - 1)) + np.uint64(r << self.bits)
             out &= (marks[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return out
+
+
+def marked_keys(keys: DataFrame, key: str, most_bits: int = 31) -> RepeatedCells:
+    """A filter that lets the given distinct keys pass, and at most about one in 250 others.
+
+    It takes 16 bits a key, up to 2**``most_bits`` bits in all; beyond that more others pass.
+    """
+    bits = min(max((16 * keys.count()).bit_length(), 16), most_bits)
+    return RepeatedCells(keys, key, bits - 1, 2, least=1)

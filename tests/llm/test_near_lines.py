@@ -24,7 +24,7 @@ def test_exact_and_near_repeats(spark):
     rows += [(100 + i, "\n".join([fresh[i], first[i], "", fresh[i + 100], first[i]]) + "\n") for i in range(100)]
     rows += [(300 + i, x) for i, x in enumerate(near)]
     docs = spark.createDataFrame([(*r, 5) for r in rng.sample(rows, len(rows))], "doc_id long, text string, N_LINES int")
-    got = {r.doc_id: r for r in drop_repeated_lines(docs.repartition(3), sketch_bits=18).collect()}
+    got = {r.doc_id: r for r in drop_repeated_lines(docs.repartition(3)).collect()}
     assert len(got) == len(rows)
     assert all(got[i].text == rows[i][1] for i in range(10))
     for i in range(100):
@@ -43,8 +43,7 @@ def test_one_changed_letter_in_lines_of_ordinary_length(spark):
         rows += [(i, line), (1000 + i, line[:place] + "#" + line[place + 1:])]
     # Rows of the same few digits in another order are different lines.
     rows += [(2000 + i, " ".join(rng.choice("0123") for _ in range(40))) for i in range(50)]
-    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"),
-                                                         sketch_bits=18).collect()}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(got[i] == text for i, text in rows if i < 1000 or i >= 2000)
     assert got[1000] == ""
     assert sum(got[1000 + i] == "" for i in range(200)) >= 195
@@ -61,13 +60,13 @@ def test_different_short_lines_have_no_common_key():
 
 def test_rulers_of_any_length_are_equal(spark):
     docs = spark.createDataFrame([(1, "-" * 60), (2, "-" * 300), (3, "=" * 60)], "doc_id long, text string")
-    got = {r.doc_id: r.text for r in drop_repeated_lines(docs, sketch_bits=18).collect()}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == {1: "-" * 60, 2: "", 3: "=" * 60}
 
 
 def test_odd_rows(spark):
     rows = [(None, "same line"), (1, None), (2, ""), (3, "\n \n"), (4, "same line"), (4, "same line"), (5, "same line\nsame line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = sorted((r.doc_id or 0, r.text) for r in drop_repeated_lines(docs, sketch_bits=18).collect() if r.doc_id != 1)
+    got = sorted((r.doc_id or 0, r.text) for r in drop_repeated_lines(docs).collect() if r.doc_id != 1)
     assert got == [(0, "same line"), (2, ""), (3, "\n \n"), (4, "same line"), (4, "same line"), (5, "")]
-    assert drop_repeated_lines(docs.limit(0), sketch_bits=18).count() == 0
+    assert drop_repeated_lines(docs.limit(0)).count() == 0
