@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.llm.arrays import Texts, chunks, mix, ranges, rolling_hash, sliding, spans_hash, windows
 from logtable.llm.suffixes import earlier_elsewhere
-from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
+from logtable.llm.tables import RepeatedCells, any_columns, read_table, with_text_columns, without_names
 from logtable.session import ship_package
 
 SIZE = 100
@@ -78,6 +78,7 @@ def one_per_place(age: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(age, return_index=True)[1])
 
 
+@any_columns("doc_id", "text")
 def cut_repeated_bytes(docs: DataFrame, size: int = SIZE, sketch_bits: int = 29,
                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``kept``, the UTF-8 bytes in no ``size``-byte string that starts earlier.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logtable.llm.arrays import (Texts, byte_table, covered, lines_of, rolling_hash, spans_hash, windows, word_hashes,
                                  words_of)
-from logtable.llm.tables import read_table, with_text_columns, without_names
+from logtable.llm.tables import any_columns, read_table, with_text_columns, without_names
 from logtable.session import materialize
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_lines bigint, "
@@ -78,6 +78,7 @@ def rule_failed() -> Column:
             | (100 * F.col("n_dup_lines") > 30 * F.col("n_lines")) | ~mean.between(3, 12))
 
 
+@any_columns("host", "text")
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", worst_rate: float = 0.5) -> DataFrame:
     """``docs`` without ``text``, with its measures and the verdict ``kept``.
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from logtable.llm.tables import read_table, without_names
+from logtable.llm.tables import any_columns, read_table, without_names
 from logtable.session import materialize
 
 # Slots that are planned at once.
@@ -95,6 +95,7 @@ def plan_blocks(spark: SparkSession, weights: np.ndarray, full: np.ndarray,
     return plan, before, begins, int(slot[missing].min())
 
 
+@any_columns("source", "doc_id")
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int = 100, temperature: float = 0.5,
                 source: str = "source", doc_id: str = "doc_id", period: int = PERIOD) -> DataFrame:
     """``docs`` with the place of each document in the mix.

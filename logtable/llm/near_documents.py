@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.llm.arrays import Texts, chunks, lowered, mix, rolling_hash, word_hashes, words_of
 from logtable.llm.similar_sets import MEMBER_BITS, connect, distinct_members, links_by_key, one_per_key
-from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
+from logtable.llm.tables import RepeatedCells, any_columns, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
 SHINGLE = 4
@@ -98,6 +98,7 @@ def size_class(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(sizes, 8)) / class_step(percent)).astype(np.int64)
 
 
+@any_columns("doc_id", "text")
 def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with ``n_shingles`` and ``component_id``.

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtable.llm.arrays import (Texts, Words, chunks, lines_of, mix, ranges, rolling_hash, spans_hash, strings, words_of)
 from logtable.llm.components import components
 from logtable.llm.similar_sets import distinct_members, int_lists, link_buckets, shared_keys
-from logtable.llm.tables import marked_keys, read_table, with_text_columns, without_names
+from logtable.llm.tables import any_columns, marked_keys, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
 SHINGLE, PERCENT = 6, 60
@@ -93,6 +93,7 @@ def distinct_lines(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndar
     return lines, names, one, back
 
 
+@any_columns("doc_id", "text")
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with lines taken out of ``text``, and the counts ``n_lines`` and ``n_removed_lines``.
 

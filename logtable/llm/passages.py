@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.llm.arrays import (Texts, Words, chunks, covered, first_in_text, mix, rolling_hash, sliding,
                                  strings, windows, word_hashes, words_of)
-from logtable.llm.tables import RepeatedCells, read_table, with_text_columns, without_names
+from logtable.llm.tables import RepeatedCells, any_columns, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
 
 WINDOW = 50
@@ -35,6 +35,7 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return mix(sliding(np.minimum, rolling_hash(hashes, window - phrases + 1), phrases))
 
 
+@any_columns("doc_id", "text")
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, sketch_bits: int = 28,
                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``kept_text``, the words that no earlier document has in a window of ``window``.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from logtable.llm.arrays import Texts, joined_words, mix, word_hashes, words_of
-from logtable.llm.tables import with_text_columns
+from logtable.llm.tables import any_columns, with_text_columns
 
 LEAST, TIMES = 24, 3
 RUN = "struct<start: bigint, length: bigint, period: bigint>"
@@ -79,6 +79,7 @@ def find_runs(hashes: np.ndarray, bounds: np.ndarray, least: int = LEAST, times:
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
+@any_columns("text")
 def collapse_runs(docs: DataFrame, least: int = LEAST, times: int = TIMES, text: str = "text") -> DataFrame:
     """``docs`` with ``runs`` and ``collapsed_text``, in which only the first period of each run is left.
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
+from inspect import signature
+from re import fullmatch
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,52 @@ def without_names(df: DataFrame, added: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in names]
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named by number, which clash with no other column and need no quotes."""
+    return docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)])
+
+
+def number_of(docs: DataFrame, column: str) -> str:
+    """The name that ``set_apart`` gives to a column."""
+    return f"c{[c.lower() for c in docs.columns].index(column.lower())}"
+
+
+def own_columns(found: DataFrame, docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` that ``found`` still has by number, under their own names."""
+    return [F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns) if f"c{i}" in found.columns]
+
+
+def any_columns(*parameters: str) -> Callable:
+    """For operators whose tables may have columns of any name.
+
+    The operator gets its first argument with columns named by number, and these
+    numbers for the ``parameters`` that name columns. The result has the table's
+    own names again; columns that the operator adds replace those of the same name.
+    """
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        called = signature(operator)
+
+        @wraps(operator)
+        def run(*args, **kwargs) -> DataFrame:
+            given = called.bind(*args, **kwargs)
+            given.apply_defaults()
+            first = next(iter(called.parameters))
+            docs = given.arguments[first]
+            given.arguments[first] = set_apart(docs)
+            for name in parameters:
+                given.arguments[name] = number_of(docs, given.arguments[name])
+            found = operator(*given.args, **given.kwargs)
+            added = [c for c in found.columns if not fullmatch(r"c\d+", c)]
+            replaced = {c.lower() for c in added}
+            kept = [F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)
+                    if f"c{i}" in found.columns and c.lower() not in replaced]
+            return found.select(*kept, *added)
+
+        return run
+
+    return decorate
+
+
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.RecordBatch, Texts], dict[str, pa.Array]],
                       added: str, text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``docs`` with the columns that ``compute`` makes from runs of whole texts.
