@@ -13,27 +13,29 @@ from logtable.llm.language import UNKNOWN, identify_languages, learn_languages
 from logtable.llm.mixing import mix_sources
 from logtable.llm.near_documents import group_documents
 from logtable.llm.near_lines import drop_repeated_lines
-from logtable.llm.tables import read_table
+from logtable.llm.tables import number_of, own_columns, read_table, set_apart
 from logtable.session import materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without a letter go."""
-    found = identify_languages(docs.select("*", F.col("text").alias("_text")), learn_languages(docs), "_text")
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = identify_languages(set_apart(docs), learn_languages(docs), number_of(docs, "text"))
+    return found.where(F.col("lang_pred") != UNKNOWN).select(own_columns(found, docs))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those left without a word go."""
-    left = drop_repeated_lines(docs).where(r"n_removed_lines = 0 OR n_removed_lines < n_lines")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    doc_id, text, n_chars = (number_of(docs, c) for c in ("doc_id", "text", "n_chars"))
+    left = drop_repeated_lines(set_apart(docs), doc_id=doc_id, text=text).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
+    left = left.withColumn(n_chars, F.length(text).cast(docs.schema["n_chars"].dataType))
+    return left.select(own_columns(left, docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near copies, which share 80 % of their five-word sequences."""
     groups = group_documents(docs.select("doc_id", "text"), shingle=5, percent=80)
     copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
