@@ -5,11 +5,11 @@ linked if their sets share at least 60 % of their union, which allows for about
 one changed letter in 25. Different lines of one language, even very long ones,
 mostly share less than 10 %.
 
-1. MinHash: the shingles are dealt into 48 bins, and the least hash of each bin is
+1. MinHash: the shingles are dealt into 64 bins, and the least hash of each bin is
    a value of the signature. An empty bin takes the value of another one, which is
    the same one in every line, so few shingles are no resemblance.
-2. Every three values give the key of a bucket. Of pairs that share 60 %, about 98 in
-   100 meet in one of the 16 buckets; at 80 %, all but one in many thousands.
+2. Every four values give the key of a bucket. Of pairs that share 60 %, about 9 in 10
+   meet in one of the 16 buckets, at 70 % 98 in 100, at 80 % all but one in thousands.
 3. The lines of a bucket are compared exactly, each bucket by itself.
 4. Only links found that way are followed to groups. Of each group, the first line
    in the order of documents stays.
@@ -29,7 +29,7 @@ from logtable.llm.tables import any_columns, marked_keys, read_table, with_text_
 from logtable.session import materialize, ship_package
 
 SHINGLE, PERCENT = 6, 60
-BINS, ROWS = 48, 3
+BINS, ROWS = 64, 4
 # Signatures are made for this many lines at once.
 LINES = 1 << 14
 EMPTY = np.uint64((1 << 64) - 1)

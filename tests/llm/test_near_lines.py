@@ -58,6 +58,31 @@ def test_different_short_lines_have_no_common_key():
     assert np.unique(keys[keys > 0], return_counts=True)[1].max() < 20
 
 
+def test_matches_comparison_of_all_pairs(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(rng.choice([3, 20, 60, 200]))) for _ in range(60)]
+    for _ in range(240):
+        line = list(rng.choice(lines))
+        for _ in range(rng.choice([0, 1, 1, 2, 6])):
+            line[rng.randrange(len(line))] = rng.choice("xyz")
+        lines.append("".join(line))
+    lines = [x for x in lines if x.strip()]
+    sets = [{x[i:i + 6] for i in range(max(len(x) - 5, 1))} for x in lines]
+    group = list(range(len(lines)))
+    near = {(i, j): 100 * len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i in range(len(lines)) for j in range(i)}
+    for (i, j), share in near.items():
+        if share >= 60:
+            group = [group[j] if g == group[i] else g for g in group]
+    first = {g: group.index(g) for g in group}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(
+        list(enumerate(lines)), "doc_id long, text string")).collect()}
+    gone = {i for i in got if not got[i]}
+    wanted = {i for i in range(len(lines)) if first[group[i]] < i}
+    # Nothing goes that all pairs would keep; of the rest, buckets may miss some near the limit.
+    assert gone <= wanted
+    assert len(gone) >= 0.97 * len(wanted)
+
+
 def test_rulers_of_any_length_are_equal(spark):
     docs = spark.createDataFrame([(1, "-" * 60), (2, "-" * 300), (3, "=" * 60)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
