@@ -22,10 +22,14 @@ from logtable.plans.records import (DELIVERED, NOTIFICATION_TYPE, NOTIFICATIONS_
                                     notification_value, package_events)
 from logtable.plans.users import USER_FIELDS, current_users, stored_users, user_versions
 from logtable.session import fresh_dir, materialize, write_table
+from logtable.sources.commits import CommitTable, TopicTable
+from logtable.sources.registry import Registry
 from logtable.sources.topics import ENVELOPE_COLUMNS, distinct_records
 
 NOTIFICATION_COLUMNS = ["event_partition", "event_offset", "event_time", "notif_key", "user_id",
                         "email", "type"]
+NOTIFICATION_SCHEMA = ("event_partition int, event_offset bigint, event_time timestamp, notif_key int, user_id int, "
+                       "email string, type string")
 # Partitions of the notifications topic table.
 NOTIFICATION_PARTITIONS = 12
 
@@ -51,11 +55,16 @@ def events_with_user_version(inputs: Inputs, events: DataFrame | None = None) ->
     both are materialized once rather than decoded again (``events``, when
     given, must already be a stored table).
     """
-    versions = materialize(user_versions(inputs), "user-versions").withColumnRenamed("user_key", "user_id_key")
+    versions = materialize(user_versions(inputs), "user-versions")
     if events is None:
         events = materialize(delivered_events(inputs), "delivered-events")
-    events = events.withColumn("user_id_key", F.col("user_id"))
-    return as_of_join(events, versions, key="user_id_key", event_time="event_time",
+    return match_versions(events, versions)
+
+
+def match_versions(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Delivered events with the user version of their time, as the struct ``version`` (or null)."""
+    return as_of_join(events.withColumn("user_id_key", F.col("user_id")),
+                      versions.withColumnRenamed("user_key", "user_id_key"), key="user_id_key", event_time="event_time",
                       version_time="effective_time", version_order=["offset", "partition"],
                       version_cols=["is_delete", *USER_FIELDS, "effective_time"])
 
@@ -63,7 +72,11 @@ def events_with_user_version(inputs: Inputs, events: DataFrame | None = None) ->
 def notifications(inputs: Inputs, events: DataFrame | None = None) -> DataFrame:
     """Notification rows: event position and time, the key (event user_id) and the
     stored user's id and email."""
-    matched = events_with_user_version(inputs, events)
+    return notification_rows(events_with_user_version(inputs, events))
+
+
+def notification_rows(matched: DataFrame) -> DataFrame:
+    """One row per matched event whose user existed at its time."""
     return (matched.where(F.col("version").isNotNull() & ~F.col("version.is_delete"))
             .select("event_partition", "event_offset", "event_time",
                     F.col("user_id").alias("notif_key"),
@@ -245,20 +258,16 @@ def read_by_day(spark: SparkSession, rows: DataFrame, path: str, with_day: bool
 
 
 def join_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered events joined to the user store loaded beforehand, which never changes.
-
-    The same function serves a stream of events: a stream-static join against
-    the decoded store gives the same rows.
-    """
+    """Delivered events joined to the user store loaded beforehand, which never changes."""
     inputs = Inputs(spark, data_dir)
-    return snapshot_join(delivered_events(inputs), stored_users(inputs))
+    return snapshot_join(delivered_events(inputs), stored_users(inputs)).drop("event_time")
 
 
 def snapshot_join(events: DataFrame, store: DataFrame) -> DataFrame:
-    """Events (batch or stream) joined to a static user snapshot on the event's user_id."""
+    """Notification rows of delivered events whose user_id is in a user snapshot."""
     users = store.select("user_key", F.col("user_id").alias("s_user_id"), "email")
     return (events.join(users, events.user_id == users.user_key, "inner")
-            .select("event_partition", "event_offset", F.col("user_id").alias("notif_key"),
+            .select("event_partition", "event_offset", "event_time", F.col("user_id").alias("notif_key"),
                     F.col("s_user_id").alias("user_id"), "email", F.lit(NOTIFICATION_TYPE).alias("type")))
 
 
@@ -274,22 +283,47 @@ def table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
                     "notifications_enabled"))
 
 
-def notification_records(inputs: Inputs, rows: DataFrame) -> DataFrame:
-    """Notification rows as output-topic records: 4-byte key and framed Avro value."""
-    return rows.select("event_partition", "event_offset",
-                       int_to_bytes_be(F.col("notif_key")).alias("key"),
-                       notification_value(inputs.registry).alias("value"))
+def notifications_topic(spark: SparkSession, path: str) -> TopicTable:
+    """The growing notifications topic in ``path``; each record keeps the position of its event."""
+    return TopicTable(spark, path, "event_partition int, event_offset bigint")
 
 
-def notification_topic_encode(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
-    """Every notification encoded as a record of the notifications topic, appended
-    to the topic table in ``topic_dir`` (a fresh one by default)."""
-    inputs = Inputs(spark, data_dir)
-    records = materialize(notification_records(inputs, notifications(inputs)), "notification-records")
+def publish_notifications(registry: Registry, rows: DataFrame, path: str, label: str) -> DataFrame:
+    """Append stored notification rows to the topic in ``path``, with an audit line for each; returns the lines.
+
+    A user's notifications share a partition, in the order of event times. The
+    same ``label`` publishes only once.
+    """
+    records = rows.select(
+        int_to_bytes_be(F.col("notif_key")).alias("key"), notification_value(registry).alias("value"),
+        F.lit(NOTIFICATIONS_TOPIC).alias("topic"), F.col("event_time").alias("timestamp"), F.lit(0).alias("timestampType"),
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"), "event_partition", "event_offset")
+    notifications_topic(rows.sparkSession, path).append(
+        label, records.withColumn("partition", key_partition(F.col("key"), NOTIFICATION_PARTITIONS)),
+        ["timestamp", "event_partition", "event_offset"])
+    lines = CommitTable(rows.sparkSession, os.path.join(path, "audit"), "event_partition int, event_offset bigint, line string")
+    return lines.write(label, rows.select("event_partition", "event_offset", F.concat(
+        F.lit("Publishing notification: user-id="), F.col("notif_key").cast("string"), F.lit(", email="),
+        F.col("email")).alias("line")))
+
+
+def notification_topic_encode(spark: SparkSession, data_dir: str, topic_dir: str | None = None,
+                              label: str = "all") -> DataFrame:
+    """Every notification as a record of the notifications topic: 4-byte key and framed Avro value.
+
+    The records are appended to the topic in ``topic_dir`` (a fresh one by default) and read back from there.
+    """
     topic_dir = topic_dir or fresh_dir(spark, "notifications-topic")
-    (records.select("key", "value", F.lit(NOTIFICATIONS_TOPIC).alias("topic"))
-     .write.mode("append").parquet(topic_dir))
-    return records
+    inputs = Inputs(spark, data_dir)
+    publish_notifications(inputs.registry, materialize(notifications(inputs), "notifications"), topic_dir, label)
+    return notifications_topic(spark, topic_dir).records.commit(label).select("event_partition", "event_offset", "key", "value")
+
+
+def published_notifications_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit line per notification, written while the notifications are published to their topic."""
+    inputs = Inputs(spark, data_dir)
+    rows = materialize(notifications(inputs), "notifications")
+    return publish_notifications(inputs.registry, rows, fresh_dir(spark, "notifications-topic"), "all")
 
 
 def notification_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,16 @@ def changelog_records(inputs: Inputs) -> DataFrame:
 
 
 def user_versions(inputs: Inputs) -> DataFrame:
-    """Changelog records with their effective time (running greatest timestamp per key).
+    """Changelog records with their effective time (running greatest timestamp per key)."""
+    return versions_of(changelog_records(inputs))
 
-    The scan reads the decoded records twice (split summaries, then rows), so
-    they are materialized once.
+
+def versions_of(records: DataFrame) -> DataFrame:
+    """Distinct changelog records with their effective time.
+
+    The scan reads them twice (split summaries, then rows), so they are stored once.
     """
-    return effective_times(materialize(changelog_records(inputs), "user-changelog"), "user_key")
+    return effective_times(materialize(records, "user-changelog"), "user_key")
 
 
 def current_users(inputs: Inputs) -> DataFrame:

@@ -175,5 +175,17 @@ def write_batch_once(df, path: str) -> None:
     """
     spark = df.sparkSession
     if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        # The stream keeps its state only if the batch is computed all the same.
+        df.write.format("noop").mode("append").save()
         return
     df.write.mode("overwrite").parquet(path)
+
+
+def stored_batch(spark: SparkSession, batch, name: str):
+    """A micro-batch computed once and in full, which its state needs even in a replay, and read back with ``spark``.
+
+    The session of a micro-batch has settings of its own, such as no adaptive plans.
+    """
+    path = fresh_dir(spark, name)
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)

@@ -8,7 +8,9 @@ fresh folder under the shared work root and return the result read back.
 """
 
 from logtable.streaming.jobs import (delivered_counts_hourly_stream, delivery_notifications_arrival_order,
-                                     delivery_notifications_live, topic_mirror, user_table_live)
+                                     topic_mirror, user_table_live)
+from logtable.streaming.listeners import listeners_live
+from logtable.streaming.notifications import delivery_notifications_live, store_notifications_live
 
 __all__ = ["delivered_counts_hourly_stream", "delivery_notifications_arrival_order",
-           "delivery_notifications_live", "topic_mirror", "user_table_live"]
+           "delivery_notifications_live", "listeners_live", "store_notifications_live", "topic_mirror", "user_table_live"]
