@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from logtable.functions.time import utc_day
-from logtable.plans.notifications import audit_line, decoded_events
+from logtable.plans.notifications import decoded_events, run_delivery_notifications
 from logtable.plans.records import DELIVERED, Inputs
+from logtable.session import fresh_dir
 from logtable.sources.topics import distinct_records
 
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -86,26 +89,29 @@ def ascii_trim(text: Column) -> Column:
     return F.regexp_replace(text, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
 
 
+def spells_delivered(event_type: Column) -> Column:
+    """Whether an event type is DELIVERED but for case and white space around it."""
+    return ascii_upper(ascii_trim(event_type)) == DELIVERED
+
+
 def event_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event type spelling with its count, flagging near-misses of DELIVERED."""
     ev = decoded_distinct(Inputs(spark, data_dir))
     exact = F.col("event_type") == DELIVERED
-    near = ~exact & (ascii_upper(ascii_trim(F.col("event_type"))) == DELIVERED)
+    near = ~exact & spells_delivered(F.col("event_type"))
     return (ev.groupBy("event_type").agg(F.count("*").alias("events"))
             .select("event_type", "events", exact.alias("matches"), near.alias("near_delivered")))
 
 
-def audit_tap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One audit line per decoded package event, with counts observed alongside.
+def audit_tap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One audit line per decoded package event, as the notification job writes them into ``out_dir``.
 
-    The counts (decoded, delivered, notified) are Spark observations: they are
-    gathered while the rows flow, without a second pass and without changing them.
+    The numbers of decoded, delivered and notified records are observed while the
+    job's rows flow, and lie in ``out_dir/counts``.
     """
-    inputs = Inputs(spark, data_dir)
-    ev = decoded_distinct(inputs)
-    lines = ev.observe("package_events_audit", F.count(F.lit(1)).alias("decoded"),
-                       F.count(F.when(F.col("event_type") == DELIVERED, 1)).alias("delivered"))
-    return lines.select("partition", "offset", audit_line(F.col("package_key")).alias("line"))
+    out_dir = out_dir or fresh_dir(spark, "delivery-notifications")
+    run_delivery_notifications(Inputs(spark, data_dir), out_dir)
+    return spark.read.schema("partition int, offset bigint, line string").parquet(os.path.join(out_dir, "audit"))
 
 
 def processing_time(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType
 
 from logtable.functions import json as J
 from logtable.functions.avro import encode_framed
@@ -23,6 +22,7 @@ from logtable.plans.records import (AVRO_DESCRIPTION, DELIVERED, PACKAGE_EVENTS,
                                     USER_UPDATES, Inputs, important_data, package_events, sample_records,
                                     user_changelog)
 from logtable.session import fresh_dir, materialize, path_exists, write_table
+from logtable.sources.commits import TopicTable
 from logtable.sources.registry import register_schemas, subject_of
 from logtable.sources.topics import ENVELOPE_COLUMNS, distinct_records
 
@@ -30,6 +30,7 @@ AVRO_TOPICS = [PACKAGE_EVENTS, USER_UPDATES, SAMPLE_DATA]
 ALL_TOPICS = [PACKAGE_EVENTS, USER_UPDATES, SAMPLE_DATA, RETRY_DATA]
 IMPORTANT_DATA_TYPE = "demo.model.ImportantData"
 TYPE_HEADER = "__TypeId__"
+PUBLISHED_TOPIC, BY_USER_TOPIC, BY_USER_PARTITIONS = "retry-data-copy", "delivered-by-user", 12
 
 
 def all_topics(inputs: Inputs, topics: list[str] = ALL_TOPICS) -> DataFrame:
@@ -262,45 +263,40 @@ def topic_resume(spark: SparkSession, data_dir: str, group_id: str = "json-liste
 
 # --------------------------------------------------------------------------- writing
 
-def topic_publish(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
-    """Publish the distinct retry records to a new topic of ``partitions`` partitions.
+def topic_publish(spark: SparkSession, data_dir: str, partitions: int = 4, topic_dir: str | None = None,
+                  label: str = "all") -> DataFrame:
+    """Append the distinct retry records to a new topic of ``partitions`` partitions.
 
     Records of one key land in one partition; offsets in each partition run
     0, 1, 2, ... in source order. Records without a key are spread by position.
+    ``topic_dir`` holds the topic; it grows by one append for each ``label``.
     """
-    rows = distinct_records(Inputs(spark, data_dir).topic(RETRY_DATA).select("partition", "offset", "key",
-                                                                               "value"),
-                            ["partition", "offset"])
-    src = rows.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-                      "key", "value")
+    rows = distinct_records(Inputs(spark, data_dir).topic(RETRY_DATA), ["partition", "offset"])
+    src = rows.withColumnsRenamed({"partition": "src_partition", "offset": "src_offset"}).withColumn(
+        "topic", F.lit(PUBLISHED_TOPIC))
     target = F.when(F.col("key").isNotNull(), T.key_partition(F.col("key"), partitions)).otherwise(
         F.pmod(F.xxhash64("src_partition", "src_offset"), F.lit(partitions)).cast("int"))
-    placed = src.withColumn("partition", target)
-    published = T.assign_offsets(placed, "partition", ["src_partition", "src_offset"]).select(
+    table = TopicTable(spark, topic_dir or fresh_dir(spark, "published-topic"), "src_partition int, src_offset bigint")
+    return table.append(label, src.withColumn("partition", target), ["src_partition", "src_offset"]).select(
         "src_partition", "src_offset", "key", "value", "partition", "offset")
-    return write_table(published, "published-topic")
 
 
-def delivered_by_user_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DELIVERED package events re-keyed by user id: the topic the user join reads."""
+def delivered_by_user_topic(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """DELIVERED package events re-keyed by user id: the topic the user join reads, written to ``topic_dir``.
+
+    One user's records share a partition, in the order of their times.
+    """
     inputs = Inputs(spark, data_dir)
     ev = package_events(inputs.topic(PACKAGE_EVENTS), inputs.registry)
     kept = ev.where(F.col("reason").isNull() & (F.col("event_type") == DELIVERED))
-    rekeyed = distinct_records(kept.select(F.col("partition").alias("src_partition"),
-                                           F.col("offset").alias("src_offset"),
-                                           int_to_bytes_be(F.col("user_id")).alias("key"), "value", "timestamp"),
-                               ["src_partition", "src_offset"])
-    path = fresh_dir(spark, "delivered-by-user")
-    write_user_keyed_topic(rekeyed, path)
-    schema = rekeyed.schema.add("partition", IntegerType())
-    return spark.read.schema(schema).parquet(path).select("src_partition", "src_offset", "key", "value", "timestamp")
-
-
-def write_user_keyed_topic(rekeyed: DataFrame, path: str, partitions: int = 12) -> None:
-    """Write re-keyed records as a topic table in which one user's records share a
-    partition; each task writes its own files, so a hot user is not one writer."""
-    (rekeyed.withColumn("partition", T.key_partition(F.col("key"), partitions))
-     .write.mode("errorifexists").partitionBy("partition").parquet(path))
+    rekeyed = distinct_records(kept.select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+        int_to_bytes_be(F.col("user_id")).alias("key"), "value", F.lit(BY_USER_TOPIC).alias("topic"), "timestamp",
+        "timestampType", "headers"), ["src_partition", "src_offset"])
+    table = TopicTable(spark, topic_dir or fresh_dir(spark, "delivered-by-user"), "src_partition int, src_offset bigint")
+    return table.append("all", rekeyed.withColumn("partition", T.key_partition(F.col("key"), BY_USER_PARTITIONS)),
+                        ["timestamp", "src_partition", "src_offset"]).select(
+        "src_partition", "src_offset", "key", "value", "timestamp")
 
 
 def json_topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,10 +330,9 @@ def user_topic_rewrite_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = user_changelog(inputs.topic(USER_UPDATES), reg)
     rewrite = F.col("reason").isNull() & F.col("writer_version").isNotNull() & (F.col("writer_version") != v1.version)
     encoded = encode_framed(v1.schema_id, v1.record, {f.name: F.col(f.name) for f in v1.record.fields})
-    rewritten = distinct_records(ch.select("partition", "offset", "key",
-                                           F.when(rewrite, encoded).otherwise(F.col("value")).alias("value"),
-                                           "timestamp"), ["partition", "offset"])
-    return write_table(rewritten, "user-updates-v1")
+    rewritten = distinct_records(ch.withColumn("value", F.when(rewrite, encoded).otherwise(F.col("value"))).select(
+        *ENVELOPE_COLUMNS), ["partition", "offset"])
+    return write_table(rewritten, "user-updates-v1").select("partition", "offset", "key", "value", "timestamp")
 
 
 def schema_register(spark: SparkSession, data_dir: str) -> DataFrame:

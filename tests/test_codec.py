@@ -96,8 +96,8 @@ def json_model(value: bytes | None):
     if text.startswith("﻿"):
         text = text[1:]
     try:
-        doc = json.loads(text, object_pairs_hook=_no_duplicates)
-    except (ValueError, _Duplicate):
+        doc = json.loads(text)
+    except ValueError:
         return None, None, None, "not_json"
     if not isinstance(doc, dict):
         return None, None, None, "not_object"
@@ -124,20 +124,9 @@ def json_model(value: bytes | None):
     return rid, text_of(doc.get("name")), text_of(doc.get("description")), None
 
 
-class _Duplicate(Exception):
-    pass
-
-
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Duplicate()
-    return dict(pairs)
-
-
 def test_json_rules_on_made_up_values(spark):
     # Made-up JSON values covering each rule.
-    values = [b'{"name":"a","x":1}', b'{"id":"7"}', b'{oops', b'', b'null', b'[1]', b'{"id":"n/a"}',
+    values = [b'{"name":"a","x":1}', b'{"id":"7"}', b'{"id":1,"id":2,"name":"a","name":"b"}', b'{oops', b'', b'null', b'[1]', b'{"id":"n/a"}',
               b'{"id":99999999999}', '﻿{"id":3,"name":"é"}'.encode(), b'{"id":7.5}', None,
               b'{\n "id": 4,\n "description": null\n}', b'{"id":"-5"}', b'{"id": -5}']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")

@@ -13,7 +13,10 @@ import brute
 import plain_avro
 from tables import USER_V1
 
+from pyspark.sql import functions as F
+
 from logtable.plans import topic_jobs as T
+from logtable.sources.commits import TopicTable
 
 TABLES = ["package_events", "user_updates", "sample_data", "retry_data", "offset_commits"]
 
@@ -200,13 +203,21 @@ def test_delivered_by_user_topic(spark, odd):
         assert bytes(r.value) == e["value"]
 
 
-def test_user_keyed_topic_places_a_user_in_one_partition(spark, odd, scratch):
-    rekeyed = T.delivered_by_user_topic(spark, odd)
-    path = os.path.join(scratch, "by-user")
-    T.write_user_keyed_topic(rekeyed, path, partitions=12)
-    placed = spark.read.parquet(path)
-    from pyspark.sql import functions as F
-    per_key = placed.groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
+def test_written_topics_have_whole_envelopes(spark, odd, scratch):
+    by_user, copy = os.path.join(scratch, "by-user"), os.path.join(scratch, "copy")
+    T.delivered_by_user_topic(spark, odd, topic_dir=by_user)
+    for label in ("first", "second", "second"):
+        T.topic_publish(spark, odd, topic_dir=copy, label=label)
+    for path in (by_user, copy):
+        rows = TopicTable(spark, path).rows()
+        whole = rows.where("topic IS NOT NULL AND partition IS NOT NULL AND offset IS NOT NULL AND timestamp IS NOT NULL")
+        assert rows.count() == whole.count() > 0
+        # Offsets go on without gaps or repeats, also over several appends.
+        ends = rows.groupBy("partition").agg(F.count("offset").alias("n"), F.countDistinct("offset").alias("d"),
+                                             F.max("offset").alias("last")).collect()
+        assert all(r.n == r.d == r.last + 1 for r in ends)
+    assert rows.count() == 2 * len(brute.distinct_topic(odd, "retry_data"))
+    per_key = TopicTable(spark, by_user).rows().groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
     assert per_key and all(r.n == 1 for r in per_key)
 
 
