@@ -140,7 +140,11 @@ def compare(batches, sets_of: SetsOf, percent: int):
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """``key`` and ``id`` of keys that belong to two ids or more, each pair once; one key for equal groups of ids."""
+    """Which ids have a key in common: ``key`` and ``id``, each pair once.
+
+    Similar sets mostly share many keys. Buckets with the same smallest id are
+    therefore taken together, under that id: at most as many as a set has keys.
+    """
     tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def shared(batches):
@@ -163,8 +167,8 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
     found = materialize(keyed.repartition(tasks, "key").sortWithinPartitions("key", "id").mapInArrow(
         shared, "key bigint, id bigint"), "shared-keys")
-    groups = found.groupBy("key").agg(F.count("id").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-    return found.join(groups.groupBy("n", "ids").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+    first = found.groupBy("key").agg(F.min("id").alias("first"))
+    return found.join(first, "key").select(F.col("first").alias("key"), "id").distinct()
 
 
 def link_buckets(buckets: DataFrame, contents: DataFrame, set_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
