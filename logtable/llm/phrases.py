@@ -34,10 +34,10 @@ ENDS = b".,;:!?\n\v\f\r"
 WORDS = byte_table(b" \t" + ENDS)
 ENDED = bytes(b in ENDS for b in range(256))
 # A table bursts at the first number of phrases; the trie is emptied to a half at the second.
-BURST, HELD = 1 << 14, 1 << 20
+BURST, HELD = 1 << 14, 1 << 19
 COLUMNS, RUN = ["lang", "phrase", "a"], 1 << 16
 # Bytes of text that are counted together before they go into the trie.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 # Bits of the filter for each frequent phrase, and two to its greatest size in bits (256 MB).
 BITS_EACH, MOST_BITS = 16, 31
 # Word numbers have this many bits, so that the words after the first fit one 64-bit number.
