@@ -36,6 +36,8 @@ ENDED = bytes(b in ENDS for b in range(256))
 # A table bursts at the first number of phrases; the trie is emptied to a half at the second.
 BURST, HELD = 1 << 14, 1 << 19
 COLUMNS, RUN = ["lang", "phrase", "a"], 1 << 16
+# Parts into which the phrases with one beginning are dealt.
+PARTS = 16
 # Bytes of text that are counted together before they go into the trie.
 CHUNK = 1 << 21
 # Bits of the filter for each frequent phrase, and two to its greatest size in bits (256 MB).
@@ -173,8 +175,9 @@ def count_phrases(texts_only: DataFrame, size: int, shorter: RepeatedCells | Non
                                               pa.array(totals.values(), pa.int64())], COLUMNS)
 
     runs = texts_only.mapInArrow(count, "lang string, phrase string, a bigint")
-    # Phrases that begin alike are merged side by side. One word is no such beginning: too many phrases have "the".
-    dealt = runs.withColumn("start", F.hash("lang", F.substring_index("phrase", " ", max(size - 1, 2)))).repartition("start")
+    # Phrases that begin alike are merged side by side; those after a very common beginning, in several parts.
+    last = F.pmod(F.hash(F.substring_index("phrase", " ", -1)), F.lit(PARTS if size > 1 else 1 << 30))
+    dealt = runs.withColumn("start", F.hash("lang", F.substring_index("phrase", " ", size - 1), last)).repartition("start")
     return dealt.groupBy("start", "lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least).drop("start")
 
 
