@@ -177,7 +177,8 @@ def opted_out_notified(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_with_current_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered events joined to the user's state after the whole changelog."""
     inputs = Inputs(spark, data_dir)
-    users = current_users(inputs).select(F.col("user_key"), F.col("user_id").alias("u_user_id"), "email")
+    # Stored, so that a user with very many events can be split in the join.
+    users = materialize(current_users(inputs).select("user_key", F.col("user_id").alias("u_user_id"), "email"), "users")
     events = delivered_events(inputs)
     return (events.join(users, events.user_id == users.user_key, "inner")
             .select("event_partition", "event_offset", F.col("user_id").alias("notif_key"),
@@ -188,8 +189,9 @@ def stale_address_notifications(spark: SparkSession, data_dir: str) -> DataFrame
     """Notifications whose address the user has since changed, or whose user is gone."""
     inputs = Inputs(spark, data_dir)
     sent = notifications(inputs)
-    users = current_users(inputs).select("user_key", F.col("email").alias("current_email"),
-                                         F.lit(True).alias("present"))
+    # Stored, so that a user with very many notifications can be split in the join.
+    users = materialize(current_users(inputs).select("user_key", F.col("email").alias("current_email"),
+                                                     F.lit(True).alias("present")), "users")
     joined = sent.join(users, sent.notif_key == users.user_key, "left")
     stale = F.col("present").isNull() | (F.col("email") != F.col("current_email"))
     return joined.where(stale).select("event_partition", "event_offset", "notif_key",
@@ -288,19 +290,24 @@ def notifications_topic(spark: SparkSession, path: str) -> TopicTable:
     return TopicTable(spark, path, "event_partition int, event_offset bigint")
 
 
-def publish_notifications(registry: Registry, rows: DataFrame, path: str, label: str) -> DataFrame:
-    """Append stored notification rows to the topic in ``path``, with an audit line for each; returns the lines.
+def append_notifications(registry: Registry, rows: DataFrame, path: str, label: str) -> DataFrame:
+    """Append stored notification rows to the topic in ``path``; returns the records.
 
     A user's notifications share a partition, in the order of event times. The
-    same ``label`` publishes only once.
+    same ``label`` appends only once.
     """
     records = rows.select(
         int_to_bytes_be(F.col("notif_key")).alias("key"), notification_value(registry).alias("value"),
         F.lit(NOTIFICATIONS_TOPIC).alias("topic"), F.col("event_time").alias("timestamp"), F.lit(0).alias("timestampType"),
         F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"), "event_partition", "event_offset")
-    notifications_topic(rows.sparkSession, path).append(
+    return notifications_topic(rows.sparkSession, path).append(
         label, records.withColumn("partition", key_partition(F.col("key"), NOTIFICATION_PARTITIONS)),
         ["timestamp", "event_partition", "event_offset"])
+
+
+def publish_notifications(registry: Registry, rows: DataFrame, path: str, label: str) -> DataFrame:
+    """Append stored notification rows to the topic in ``path``, with an audit line for each; returns the lines."""
+    append_notifications(registry, rows, path, label)
     lines = CommitTable(rows.sparkSession, os.path.join(path, "audit"), "event_partition int, event_offset bigint, line string")
     return lines.write(label, rows.select("event_partition", "event_offset", F.concat(
         F.lit("Publishing notification: user-id="), F.col("notif_key").cast("string"), F.lit(", email="),

@@ -82,9 +82,18 @@ class TopicTable:
             # One row for each partition of the topic.
             numbered = assign_offsets(records, "partition", order).join(F.broadcast(before), "partition", "left")
             stored = self.records.write(label, numbered.withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))))
+        self._move_ends(label, before, stored)
+        return stored
+
+    def take_over(self, label: str, records: DataFrame) -> DataFrame:
+        """Add ``records`` of another topic with the offsets that they have there; later appends continue from their ends."""
+        before, stored = self.ends.current(), self.records.write(label, records)
+        self._move_ends(label, before, stored)
+        return stored
+
+    def _move_ends(self, label: str, before: DataFrame, stored: DataFrame) -> None:
         ends = stored.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
         self.ends.write(label, before.union(ends).groupBy("partition").agg(F.max("end").alias("end")))
-        return stored
 
     def rows(self) -> DataFrame:
         return self.records.rows()
