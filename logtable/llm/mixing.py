@@ -1,21 +1,24 @@
 """Interleaving sources so that every stretch of the mix has the target weights.
 
 Each source is cut into blocks of documents, and each slot of the mix takes one
-block. Slots are planned a period at a time. By the end of a period, a source has
-its whole target since the start, rounded down or up, so rounding errors do not
-add up, and a small source may skip periods. Within the period, block ``k`` of
-``n`` may start after ``k / n`` of it and has to end by ``(k + 1) / n``; in each
-slot the released block with the earliest deadline runs. So at any slot a source
-is less than two blocks away from its target weight.
-
-The plan has one row a block and is made until the first source runs out.
-Everything that touches documents is built-in DataFrame operations.
+block. In the ideal mix, all sources that are not used up advance at the same time,
+each by its weight. A block may start in the slot where the ideal mix begins with it,
+and has to be placed by the slot where the ideal mix is through with it. In each slot,
+the released block with the earliest deadline runs. So every source is less than one
+block away from the ideal mix in every slot, up to the end; once a source is used up,
+the others share its slots by their weights.
+
+The plan has one row a block and is made one slot after the other. Everything that
+touches documents is built-in DataFrame operations.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -24,87 +27,75 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from logtable.llm.tables import any_columns, read_table, without_names
 from logtable.session import materialize
 
-# Slots that are planned at once.
-PERIOD = 10_000
-# Periods of the plan that are held in memory; a longer plan is stored piece by piece.
-PIECE = 100
+# Slots of the plan that are held in memory; a longer plan is stored piece by piece.
+PIECE = 1_000_000
 # The documents of a source are numbered in this many parts at once.
 PARTS = 4096
 ADDED = "mix_slot bigint, mix_position bigint, in_balance boolean"
 
 
-def blocks_by_period(weights: np.ndarray, period: int = PERIOD) -> Iterator[np.ndarray]:
-    """How many blocks each source has had by the end of the first period, the second, and so on.
+class IdealMix:
+    """The mix in which all sources advance at once, each by its weight, until its blocks are used up.
 
-    The blocks due by then come first, then those with the earliest deadlines among the released ones.
+    Its time runs such that a source of weight ``w`` has had ``w * time`` blocks.
     """
-    weights, done, slots = weights / weights.sum(), np.zeros(len(weights), np.int64), 0
-    while True:
-        slots += period
-        target = np.round(weights * slots, 6)
-        done = np.maximum(done, np.floor(target).astype(np.int64))
-        released = np.flatnonzero(done < np.ceil(target))
-        by_deadline = released[np.argsort((done[released] + 1) / weights[released], kind="stable")]
-        done[by_deadline[:slots - done.sum()]] += 1
-        yield done.copy()
-
-
-def schedule(shares: dict, period: int = PERIOD) -> list[tuple]:
-    """(source, block of the period, slot) by earliest deadline among released blocks."""
-    released: list[list] = [[] for _ in range(period)]
-    for number, (source, share) in enumerate(sorted(shares.items(), key=lambda x: str(x[0]))):
-        for k in range(share):
-            released[k * period // share].append((-(-(k + 1) * period // share), number, k, source))
-    waiting, out = [], []
-    for slot in range(period):
-        for block in released[slot]:
-            heapq.heappush(waiting, block)
-        _, _, k, source = heapq.heappop(waiting)
-        out.append((source, k, slot))
-    return out
-
-
-def plan_blocks(spark: SparkSession, weights: np.ndarray, full: np.ndarray,
-                period: int = PERIOD) -> tuple[DataFrame, np.ndarray, int, int]:
-    """The slot of each block, up to the end of the period in which the first source runs out of its ``full`` blocks.
-
-    Then the blocks of each source in the plan, the slots of the plan, and the slot where that source runs out.
-    """
-    columns, stored = [], []
-
-    def frame() -> DataFrame:
-        number, block, slot = (np.concatenate(c) for c in zip(*columns, strict=True))
-        return spark.createDataFrame(pa.table({"_n": number, "_b": block, "_slot": slot}))
-
-    before, begins = np.zeros(len(weights), np.int64), 0
-    for done in blocks_by_period(weights, period):
-        shares = done - before
-        rows = np.array(schedule({int(i): int(shares[i]) for i in np.flatnonzero(shares)}, period), np.int64)
-        number, block, slot = rows[:, 0], rows[:, 1] + before[rows[:, 0]], rows[:, 2] + begins
-        columns.append((number, block, slot))
-        before, begins = done, begins + period
-        missing = block >= full[number]
-        if missing.any():
-            break
-        if len(columns) == PIECE:
-            stored.append(materialize(frame(), "mix"))
-            columns.clear()
-    plan = frame() if stored else F.broadcast(frame())
-    for piece in stored:
-        plan = plan.union(piece)
-    return plan, before, begins, int(slot[missing].min())
+
+    def __init__(self, weights: np.ndarray, blocks: np.ndarray):
+        order = np.argsort(blocks / weights, kind="stable")
+        self.ends = (blocks / weights)[order].tolist()
+        self.used_up = [0, *np.cumsum(blocks[order]).tolist()]
+        self.rate = [*np.cumsum(weights[order][::-1])[::-1].tolist(), 0.0]
+
+    def slot(self, time: float) -> float:
+        """How many slots the mix has filled by ``time``."""
+        gone = bisect_left(self.ends, time)
+        return round(self.used_up[gone] + time * self.rate[gone], 6)
+
+
+def schedule(weights: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The source and its block for each slot: of the released blocks, the one with the earliest deadline."""
+    ideal, weight, last = IdealMix(weights, blocks), weights.tolist(), blocks.tolist()
+
+    def block(source: int, k: int) -> tuple[int, int, int, int]:
+        return floor(ideal.slot(k / weight[source])), ceil(ideal.slot((k + 1) / weight[source])), source, k
+
+    # Each source has one block in either heap, its next one.
+    later, released = [block(i, 0) for i, n in enumerate(last) if n], []
+    heapq.heapify(later)
+    for slot in range(sum(last)):
+        while later and (later[0][0] <= slot or not released):
+            heapq.heappush(released, heapq.heappop(later)[1:])
+        _, source, k = heapq.heappop(released)
+        yield source, k
+        if k + 1 < last[source]:
+            heapq.heappush(later, block(source, k + 1))
+
+
+def plan_blocks(spark: SparkSession, weights: np.ndarray, blocks: np.ndarray, piece: int = PIECE) -> DataFrame:
+    """The slot ``_slot`` of each block ``_b`` of each source ``_n``."""
+    slots, begins, plan = schedule(weights, blocks), 0, None
+    while rows := list(islice(slots, piece)):
+        number, block = np.array(rows, np.int64).T
+        part = spark.createDataFrame(pa.table({"_n": number, "_b": block, "_slot": np.arange(begins, begins + len(rows))}))
+        begins += len(rows)
+        if plan is None and begins == blocks.sum():
+            # At most ``piece`` rows.
+            return F.broadcast(part)
+        part = materialize(part, "mix")
+        plan = part if plan is None else plan.union(part)
+    return plan
 
 
 @any_columns("source", "doc_id")
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int = 100, temperature: float = 0.5,
-                source: str = "source", doc_id: str = "doc_id", period: int = PERIOD) -> DataFrame:
+                source: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with the place of each document in the mix.
 
     ``weights`` maps every source to its target weight; without it, weights are
     the sources' document counts to the power ``temperature``. ``mix_slot`` is
     the slot of the document's block, ``mix_position`` orders the whole mix, and
-    ``in_balance`` marks the stretch before the first source runs out; the rest
-    of the other sources follows in the same order. No document is left out.
+    ``in_balance`` marks the stretch before the first source runs out; after it,
+    the others go on by their weights. No document is left out.
 
     A null source is a source of its own (``None`` in ``weights``). Documents of
     one source are taken in an order shuffled by a hash of the id; repeated ids
@@ -127,7 +118,10 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
     target = np.array([weights[s] for s in names], float)
     if not (target > 0).all():
         raise ValueError("every source needs a weight above zero")
-    plan, planned, slots, runs_out = plan_blocks(spark, target, np.array([sizes[s] // block_rows for s in names]), period)
+    counts = np.array([sizes[s] for s in names])
+    blocks = -(-counts // block_rows)
+    plan = plan_blocks(spark, target, blocks)
+    runs_out = floor(IdealMix(target, blocks).slot((counts // block_rows / target).min()))
 
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     begins = parts.select(F.col("_source").alias("_s"), F.col("_part").alias("_p"),
@@ -139,16 +133,11 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
     ranked = ranked.withColumn("_row", rank % block_rows).withColumn("_block", F.floor(rank / block_rows))
 
     type_name = docs.schema[source].dataType.simpleString()
-    sources = spark.createDataFrame(
-        [(s, i, int(planned[i]), float(target.max() / target[i])) for i, s in enumerate(names)],
-        f"_t {type_name}, _number long, _planned long, _distance double")
+    sources = spark.createDataFrame(list(zip(names, range(len(names)), strict=True)), f"_t {type_name}, _number long")
     ranked = ranked.join(F.broadcast(sources), ranked["_source"].eqNullSafe(sources["_t"]))
-    placed = ranked.join(plan, (F.col("_number") == F.col("_n")) & (F.col("_block") == F.col("_b")), "left")
-    # Blocks beyond the plan follow at distances by weight, each source in slots of its own.
-    later = F.floor((F.col("_block") - F.col("_planned")) * F.col("_distance")) * len(names) + F.col("_number")
-    slot = F.coalesce("_slot", later + slots)
-    return placed.select(*kept, slot.alias("mix_slot"), (slot * block_rows + F.col("_row")).alias("mix_position"),
-                         (slot < runs_out).alias("in_balance"))
+    placed = ranked.join(plan, (F.col("_number") == F.col("_n")) & (F.col("_block") == F.col("_b")))
+    return placed.select(*kept, F.col("_slot").alias("mix_slot"), (F.col("_slot") * block_rows + F.col("_row")).alias("mix_position"),
+                         (F.col("_slot") < runs_out).alias("in_balance"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,63 +1,67 @@
-"""The mix keeps every document and stays within two blocks of the target weights."""
+"""The mix keeps every document and stays within one block of the target weights, also after sources run out."""
 
 from __future__ import annotations
 
-from itertools import islice
-
 import numpy as np
 import pytest
 
-from logtable.llm.mixing import blocks_by_period, mix_sources, schedule
+from logtable.llm.mixing import mix_sources, plan_blocks, schedule
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.2, "c": 0.07, "d": 0.03},
-                                     {str(i): i + 1 for i in range(40)}])
-def test_schedule_stays_within_one_block(weights):
-    shares = dict(zip(weights, next(blocks_by_period(np.array(list(weights.values())), 1000)).tolist(), strict=True))
-    assert sum(shares.values()) == 1000
-    done = dict.fromkeys(shares, 0)
-    for slot, (source, k, at) in enumerate(schedule(shares, 1000)):
-        assert (k, at) == (done[source], slot)
-        done[source] += 1
-        assert all(abs(done[s] - shares[s] * (slot + 1) / 1000) < 1 for s in shares)
+def ideal_shares(weights, blocks):
+    """Blocks of each source after every slot of a mix that is split exactly, worked out slot by slot."""
+    had = np.zeros(len(weights))
+    for _ in range(int(blocks.sum())):
+        room = 1.0
+        while room > 1e-12 and (open_ := blocks - had > 1e-9).any():
+            share = np.where(open_, weights, 0) / weights[open_].sum()
+            step = min(room, ((blocks - had)[open_] / share[open_]).min())
+            had, room = had + share * step, room - step
+        yield had
+
+
+CASES = [([1], [30]), ([1, 1, 1], [50, 50, 50]), ([0.7, 0.2, 0.07, 0.03], [700, 200, 70, 30]),
+         ([0.9, 0.05, 0.05], [100, 900, 1]), ([1 / 3] + [2 / 3 / 299] * 299, [900] + [1, 2, 9] * 99 + [5, 5]),
+         ([1 / n for n in range(1, 200)], [n % 23 + 1 for n in range(199)]), ([160 ** 0.5, 40 ** 0.5, 10 ** 0.5, 1], [160, 40, 10, 1])]
 
 
-@pytest.mark.parametrize("weights", [[0.9, 0.05, 0.05], [500] + [1] * 1000, [1 / 3] + [2 / 3 / 999] * 999,
-                                     [1 / n for n in range(1, 300)], [0.33, 0.33, 0.33] + [1e-5] * 1000])
-def test_deviation_from_the_target_weights_does_not_grow(weights):
-    period, target = 100, np.array(weights) / sum(weights)
+@pytest.mark.parametrize("weights, blocks", CASES)
+def test_every_slot_is_within_one_block_of_the_ideal_mix(weights, blocks):
+    weights, blocks = np.array(weights, float), np.array(blocks)
     done = np.zeros(len(weights), int)
-    for number, ends in enumerate(islice(blocks_by_period(target, period), 150)):
-        shares = {i: int(n) for i, n in enumerate(ends - done) if n}
-        assert sum(shares.values()) == period and min(shares.values()) > 0
-        assert (abs(ends - target * period * (number + 1)) < 1 + 1e-5).all()
-        for source, _, slot in schedule(shares, period):
-            done[source] += 1
-            assert (abs(done - target * (number * period + slot + 1)) < 2).all()
-        assert (done == ends).all()
+    for (source, k), ideal in zip(schedule(weights, blocks), ideal_shares(weights, blocks), strict=True):
+        assert k == done[source]
+        done[source] += 1
+        assert (abs(done - ideal) < 1 + 1e-5).all()
+    assert (done == blocks).all()
+
+
+def test_a_long_plan_is_stored_in_pieces(spark):
+    weights, blocks = np.array([3.0, 1.0]), np.array([20, 30])
+    whole, pieces = ([tuple(r) for r in plan_blocks(spark, weights, blocks, n).orderBy("_slot").collect()] for n in (50, 7))
+    assert whole == pieces == [(s, k, i) for i, (s, k) in enumerate(schedule(weights, blocks))]
 
 
-def test_more_sources_than_slots_in_a_period(spark):
+def test_many_sources(spark):
     docs = spark.createDataFrame([(i, i % 40) for i in range(4000)], "doc_id long, source int")
-    got = mix_sources(docs, block_rows=10, period=15).orderBy("mix_position").collect()
+    got = mix_sources(docs, block_rows=10).orderBy("mix_position").collect()
     assert len({r.mix_position for r in got}) == 4000
     assert sum(r.in_balance for r in got) >= 3600
     seen = np.cumsum([[r.source == s for s in range(40)] for r in got if r.in_balance], 0)
-    assert (abs(seen - np.arange(1, len(seen) + 1)[:, None] / 40) < 30).all()
+    assert (abs(seen - np.arange(1, len(seen) + 1)[:, None] / 40) < 20).all()
 
 
 def test_places_of_documents(spark):
     rows = [(i, "big" if i % 3 else None, 0) for i in range(3000)] + [(7, "small", 0)] * 200
     docs = spark.createDataFrame(rows, "doc_id long, source string, MIX_SLOT int").repartition(7)
     weights = {"big": 0.5, None: 0.3, "small": 0.2}
-    got = mix_sources(docs, weights, block_rows=10, period=100).orderBy("mix_position").collect()
+    got = mix_sources(docs, weights, block_rows=10).orderBy("mix_position").collect()
     assert len(got) == len(rows) == len({r.mix_position for r in got})
     mixed = [r for r in got if r.in_balance]
     assert len(mixed) >= 900
     for end in range(10, len(mixed) + 1, 10):
         for s, w in weights.items():
-            # Shares are whole percents here, so only the schedule's own deviation is left.
-            assert abs(sum(r.source == s for r in mixed[:end]) - w * end) < 20
+            assert abs(sum(r.source == s for r in mixed[:end]) - w * end) < 10
 
 
 def test_empty_table_and_missing_weight(spark):
