@@ -32,6 +32,25 @@ def log_ends(records: DataFrame) -> DataFrame:
             .agg((F.max("offset") + 1).alias("log_end_offset")))
 
 
+def first_ranges(records: DataFrame, n: int) -> DataFrame:
+    """A part of ``records`` that holds the first ``n`` distinct ones by (partition, offset), and not many more.
+
+    Distinct offsets are counted in bitmaps, one for each range of 32,768
+    offsets, so no record is moved. No range is empty, so the first ``n`` ranges
+    are enough to find the one where record ``n`` lies; the scan stops there.
+    """
+    counts = (records.groupBy("partition", F.bitmap_bucket_number("offset").alias("range"))
+              .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("n"))
+              .orderBy("partition", "range").limit(n))
+    so_far = F.sum("n").over(Window.orderBy("partition", "range").rowsBetween(Window.unboundedPreceding, 0))
+    cut = counts.withColumn("so_far", so_far).where(F.col("so_far") >= n).orderBy("partition", "range").first()
+    if cut is None:
+        return records
+    # Range r ends with offset 32,768 * r.
+    return records.where((F.col("partition") < cut["partition"])
+                         | ((F.col("partition") == cut["partition"]) & (F.col("offset") <= cut["range"] * 32768)))
+
+
 def late_records(records: DataFrame, split_width: int = OFFSET_SPLIT) -> DataFrame:
     """Records whose timestamp is older than a record at a smaller offset of the
     same (topic, partition), with the lateness in whole milliseconds."""

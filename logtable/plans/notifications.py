@@ -236,8 +236,9 @@ def backfill_notifications_day(spark: SparkSession, data_dir: str, day: str = "2
         out_dir = fresh_dir(spark, "delivery-notifications")
         run_delivery_notifications(inputs, out_dir)
     start = F.to_timestamp(F.lit(f"{day}T00:00:00Z"))
-    rows = notifications(inputs).where((F.col("event_time") >= start)
-                                       & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY")))
+    events = delivered_events(inputs).where((F.col("event_time") >= start)
+                                            & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY")))
+    rows = notifications(inputs, materialize(events, "delivered-events"))
     rows_path = os.path.join(out_dir, "rows")
     # The day's own folder is written, so a day without notifications replaces its old rows too.
     rows.write.mode("overwrite").parquet(os.path.join(rows_path, f"day={day}"))

@@ -204,10 +204,10 @@ def changelog_compact(spark: SparkSession, data_dir: str, out_dir: str | None =
 def topic_bounded_read(spark: SparkSession, data_dir: str, n: int = 1000,
                        values_only: bool = False) -> DataFrame:
     """The first ``n`` distinct retry-topic records by (partition, offset); all if n <= 0."""
-    rows = distinct_records(Inputs(spark, data_dir).topic(RETRY_DATA).select("partition", "offset", "key",
-                                                                               "value"),
-                            ["partition", "offset"])
-    ordered = rows.orderBy("partition", "offset")
+    rows = Inputs(spark, data_dir).topic(RETRY_DATA).select("partition", "offset", "key", "value")
+    if n > 0:
+        rows = T.first_ranges(rows, n)
+    ordered = distinct_records(rows, ["partition", "offset"]).orderBy("partition", "offset")
     if n > 0:
         ordered = ordered.limit(n)
     return ordered.select("value") if values_only else ordered
@@ -254,9 +254,10 @@ def topic_resume(spark: SparkSession, data_dir: str, group_id: str = "json-liste
                                                     "commit_time", "metadata")
     if path_exists(spark, os.path.join(commits_dir, "_SUCCESS")):
         commits = commits.unionByName(spark.read.parquet(commits_dir))
-    records = distinct_records(inputs.topic(RETRY_DATA).select("partition", "offset", "key", "value",
-                                                               "timestamp"), ["partition", "offset"])
-    read = materialize(resume_group(records, commits, group_id, RETRY_DATA), "resumed")
+    # What lies before the positions is left out first, so only the rest is moved to remove copies.
+    records = resume_group(inputs.topic(RETRY_DATA).select("partition", "offset", "key", "value", "timestamp"),
+                           commits, group_id, RETRY_DATA)
+    read = materialize(distinct_records(records, ["partition", "offset"]), "resumed")
     commits_after_read(read, group_id, RETRY_DATA).write.mode("append").parquet(commits_dir)
     return read
 

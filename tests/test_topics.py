@@ -237,3 +237,13 @@ def test_partition_skew_report(spark, odd):
         top_k = max(keys.items(), key=lambda kv: (kv[1], kv[0]))[0] if keys else None
         exp[recs[0]["topic"]] = (len(recs), len(parts), top_p, top_k)
     assert got == exp
+
+
+def test_bounded_read_scans_only_the_ranges_it_needs(spark):
+    from logtable.operators.topics import first_ranges
+    # Offsets with gaps and copies, over the ends of bitmap ranges.
+    places = [(p, o) for p in (0, 2) for o in (0, 1, 5, 32767, 32768, 32769, 65536, 65537, 10**9, 10**12)]
+    records = spark.createDataFrame(places + places[::3], "partition int, offset long")
+    for n in range(1, 25):
+        got = {tuple(r) for r in first_ranges(records, n).collect()}
+        assert set(places[:n]) <= got <= set(places[:n + 5])
