@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtable.functions import json as J
-from logtable.functions.avro import decode_framed, encode_framed
+from logtable.functions.avro import AvroRecord, decode_framed, encode_framed
 from logtable.functions.binary import bytes_to_int_be, utf8_text
 from logtable.session import tune_session
 from logtable.sources.registry import Registry
@@ -55,9 +55,13 @@ class Inputs:
                                    [PACKAGE_EVENTS, USER_UPDATES, SAMPLE_DATA, NOTIFICATIONS_TOPIC])
 
 
-def decode_avro_topic(raw: DataFrame, registry: Registry, topic: str, out: str = "rec") -> DataFrame:
-    """Add struct ``out`` (reader fields, schema_id, reason) decoded with the topic's schemas."""
-    reader = registry.first_version(topic).record
+def decode_avro_topic(raw: DataFrame, registry: Registry, topic: str, out: str = "rec",
+                      reader: AvroRecord | None = None) -> DataFrame:
+    """Add struct ``out`` (reader fields, schema_id, reason) decoded with the topic's schemas.
+
+    The fields are those of ``reader``, by default of the first schema version.
+    """
+    reader = reader or registry.first_version(topic).record
     return decode_framed(spread_small_input(raw), "value", registry.writers(topic), reader, out)
 
 
