@@ -132,8 +132,9 @@ def phrase_hashes(hashes: np.ndarray, langs: np.ndarray, size: int) -> np.ndarra
 
 
 def language_keys(column: pa.Array) -> np.ndarray:
+    """A hash of each language's name, unlike that of the same name as a word: "de" in "es" is not "es" in "de"."""
     names = texts_of(column)
-    return spans_hash(names.data, names.offsets[:-1], names.offsets[1:])
+    return mix(spans_hash(names.data, names.offsets[:-1], names.offsets[1:]) + np.uint64(1))
 
 
 def count_phrases(texts_only: DataFrame, size: int, shorter: RepeatedCells | None, least: int) -> DataFrame:

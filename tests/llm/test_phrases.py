@@ -67,6 +67,12 @@ def test_matches_plain_counting(spark, least, top):
     assert got == plain(rows, least, top)
 
 
+def test_words_that_are_names_of_other_languages(spark):
+    rows = [("es", "parte de la casa"), ("de", "es war so"), ("fr", "en effet de la"), ("en", "de facto fr")] * 40
+    got = sorted(tuple(r) for r in mine_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(1)).collect())
+    assert got == plain(rows, 30, 2000)
+
+
 def test_tables_burst_and_runs_are_written(monkeypatch):
     monkeypatch.setattr(phrases, "BURST", 4)
     rng = random.Random(2)
