@@ -141,7 +141,8 @@ def group_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
         return texts_only.mapInArrow(wanted, "id bigint, content string")
 
-    linked = connect(near, contents, lambda texts: [shingle_sets(texts, shingle)], percent)
+    linked = connect(near, contents, lambda texts: bucket_keys(*shingle_sets(texts, shingle), percent),
+                     lambda texts: [shingle_sets(texts, shingle)], percent)
     grouped = found.join(linked.withColumnRenamed("id", "_set"), "_set", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "_set")))
     grouped = materialize(grouped.select(*kept, "_id", "n_shingles", "_group"), "groups")

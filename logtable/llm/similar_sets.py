@@ -2,7 +2,8 @@
 
 Every set gets keys such that similar sets have a key in common. Sets with a
 common key are gathered in one group, and the exact comparison within groups
-decides. Keys that chance gives to few sets can be compared one by one instead.
+decides. The sets of very large groups are compared key by key instead, and so
+are those with keys that chance gives to few sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ MEMBER_BITS = 44
 # Makes the sorted sets of texts, one or more kinds of them: set ``i`` of a kind is ``members[bounds[i]:bounds[i + 1]]``.
 # Only sets of one kind are compared; a text may have an empty set, which is like no other.
 SetsOf = Callable[[Texts], list[tuple[np.ndarray, np.ndarray]]]
+# Makes keys, of which similar sets have one in common, and the text of each key.
+KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+# Groups of up to this many sets are compared as a whole.
+WHOLE = 2048
 
 # Buckets are compared once this many sets are gathered; those with more sets than the second number use a prefix tree.
 TOGETHER, CROWD = 4096, 64
@@ -92,7 +97,8 @@ def links_of_lists(found: DataFrame) -> DataFrame:
     return keyed.join(least, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
 
-def connect(near: DataFrame, contents: Callable[[RepeatedCells], DataFrame], sets_of: SetsOf, percent: int) -> DataFrame:
+def connect(near: DataFrame, contents: Callable[[RepeatedCells], DataFrame], keys_of: KeysOf, sets_of: SetsOf,
+            percent: int) -> DataFrame:
     """``id`` and ``component`` of all sets linked with another one.
 
     ``near`` has links ``a``, ``b`` between ids (evenly spread hashes of sets)
@@ -102,12 +108,34 @@ def connect(near: DataFrame, contents: Callable[[RepeatedCells], DataFrame], set
     """
     groups = components(near).withColumnsRenamed({"node": "id", "component": "group"})
     marked = RepeatedCells(groups, "id", 26, 1, least=1)
+    found = materialize(groups.join(contents(marked), "id").dropDuplicates(["id"]), "near-sets")
     tasks = int(near.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = groups.join(contents(marked), "id").repartition(tasks, "group").sortWithinPartitions("group", "id")
+    gathered = without_chains(found, keys_of).repartition(tasks, "group").sortWithinPartitions("group", "id")
     return components(gathered.mapInArrow(lambda batches: compare(batches, sets_of, percent), "a bigint, b bigint")) \
         .withColumnRenamed("node", "id")
 
 
+def without_chains(found: DataFrame, keys_of: KeysOf, whole: int = WHOLE) -> DataFrame:
+    """``found`` (``id``, ``group``, ``content``) with groups of more than ``whole`` sets dealt out by common key.
+
+    Sets that share a passage with one set and another passage with the next form
+    chains, which take in more and more of a growing corpus. Similar sets have a
+    key in common, so it is enough to compare the sets of each key.
+    """
+    large = materialize(found.groupBy("group").count().where(F.col("count") > whole).select("group"), "large-groups")
+    if large.isEmpty():
+        return found
+
+    def keyed(batches):
+        for part, texts in chunks(batches, "content"):
+            keys, owner = keys_of(texts)
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), pa.array(keys.view(np.int64))], ["id", "key"])
+
+    chained = found.join(large, "group").select("id", "content")
+    buckets = shared_keys(chained.mapInArrow(keyed, "id bigint, key bigint")).withColumnRenamed("key", "group")
+    return found.join(large, "group", "left_anti").unionByName(buckets.join(chained, "id"))
+
+
 def compare(batches, sets_of: SetsOf, percent: int):
     """Links within each run of rows of one group."""
     open_group, ids, sets = None, [], []
@@ -131,7 +159,7 @@ def compare(batches, sets_of: SetsOf, percent: int):
                     yield finish()
                 open_group, ids, sets = groups[i], [], []
             elif ids[-1] == names[i]:
-                # Several chunks of the corpus may hold the same set.
+                # A set counts once in its group.
                 continue
             ids.append(names[i])
             sets.append([members[bounds[i]:bounds[i + 1]].copy() for members, bounds in kinds])

@@ -10,7 +10,7 @@ import pytest
 
 from logtable.llm.components import components
 from logtable.llm.near_documents import bucket_keys, group_documents
-from logtable.llm.similar_sets import links_by_key, one_per_key
+from logtable.llm.similar_sets import links_by_key, one_per_key, without_chains
 
 
 def shingles(text, size=4):
@@ -90,6 +90,29 @@ def test_matches_all_pairs(spark, size, percent):
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_chains_are_compared_link_by_link(spark):
+    # Text "i" has the keys i and i + 1, so each has one in common with the next.
+    found = spark.createDataFrame([(i, 0, str(i)) for i in range(100)] + [(i, 200, str(i)) for i in range(200, 205)],
+                                  "id long, group long, content string")
+
+    def keys_of(texts):
+        numbers = np.array([int(texts.data[a:b].tobytes()) for a, b in zip(texts.offsets[:-1], texts.offsets[1:])], np.uint64)
+        return np.concatenate([numbers, numbers + np.uint64(1)]), np.tile(np.arange(len(numbers)), 2)
+
+    groups = {}
+    for r in without_chains(found, keys_of, whole=10).collect():
+        assert r.content == str(r.id)
+        groups.setdefault(r.group, set()).add(r.id)
+    assert groups.pop(200) == set(range(200, 205))
+    assert all(any({i, i + 1} <= g for g in groups.values()) for i in range(99))
+    assert max(map(len, groups.values())) <= 3
+
+
+def test_large_groups_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(without_chains, "__defaults__", (2,))
+    test_matches_all_pairs(spark, 4, 85)
+
+
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (4, None)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id) for r in group_documents(docs).collect())
