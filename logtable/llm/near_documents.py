@@ -6,11 +6,11 @@ linked if their sets share at least 85 % of their union.
 Keys: the range of hashes is cut into buckets of a few members, fewer the less
 linked sets have to share, and each filled bucket gives a key, the hash of its
 members. Linked sets differ in fewer members than they have filled buckets, so at
-least one filled bucket is equal. A set with too few filled buckets for that gets
-one more key, common to all such sets of its size class. Sizes of linked sets are
-at most one class apart, and the smaller set has the keys of both classes. Sets
-with common keys then go into a prefix tree in the order of the hashes, which
-decides exactly.
+least one filled bucket is equal. A set with too few filled buckets for that has
+its least members as further keys, one more than linked sets may differ in: two
+such sets have one of them in common. Sizes of linked sets are at most one class
+apart, and the smaller set has the keys of both classes. Sets with common keys
+then go into a prefix tree in the order of the hashes, which decides exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logtable.llm.arrays import Texts, chunks, lowered, mix, rolling_hash, word_hashes, words_of
+from logtable.llm.arrays import Texts, chunks, lowered, mix, ranges, rolling_hash, word_hashes, words_of
 from logtable.llm.similar_sets import MEMBER_BITS, connect, distinct_members, links_by_key, one_per_key
 from logtable.llm.tables import RepeatedCells, any_columns, read_table, with_text_columns, without_names
 from logtable.session import materialize, ship_package
@@ -80,9 +80,11 @@ def bucket_keys(members: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         of, bucket, content = of[good], bucket[first][good], content[good]
         keys.append(mix(content + (class_[of] << 32 | bucket).astype(np.uint64)))
         owners.append(of)
-        few = use & (np.bincount(of, minlength=len(sizes)) <= differ)
-        keys.append(mix(class_[few].astype(np.uint64)))
-        owners.append(np.flatnonzero(few))
+        few = np.flatnonzero(use & (np.bincount(of, minlength=len(sizes)) <= differ))
+        # The first member in common comes after at most as many others as linked sets differ in.
+        least = ranges(bounds[few], bounds[few] + np.minimum(differ[few] + 1, sizes[few]))
+        keys.append(mix(mixed[least] + class_[owner[least]].astype(np.uint64)))
+        owners.append(owner[least])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
     return keys[order], owners[order]

@@ -108,6 +108,13 @@ def test_chains_are_compared_link_by_link(spark):
     assert max(map(len, groups.values())) <= 3
 
 
+def test_short_sets_have_no_key_that_all_share():
+    rng = np.random.default_rng(6)
+    sets = [np.sort(rng.choice(1 << 44, 6, replace=False)) for _ in range(5000)]
+    keys, _ = bucket_keys(np.concatenate(sets), np.arange(0, 30001, 6), 85)
+    assert np.unique(keys, return_counts=True)[1].max() <= 2
+
+
 def test_large_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(without_chains, "__defaults__", (2,))
     test_matches_all_pairs(spark, 4, 85)
