@@ -13,7 +13,7 @@ from logtable.operators.keyed import running_max, split_by_range
 from logtable.operators.topics import producer_repeats
 from logtable.plans.notifications import notifications
 from logtable.plans.packages import decoded_distinct, spells_delivered
-from logtable.plans.records import PACKAGE_EVENTS, USER_UPDATES, Inputs, decode_avro_topic
+from logtable.plans.records import DELIVERED, PACKAGE_EVENTS, USER_UPDATES, Inputs, decode_avro_topic
 from logtable.session import fresh_dir, materialize
 from logtable.sources.commits import CommitTable
 from logtable.sources.topics import distinct_records
@@ -36,18 +36,22 @@ def premature_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned in slices of offsets, so one with very many events is not one task's work.
     """
     inputs = Inputs(spark, data_dir)
-    events = decoded_distinct(inputs).select(F.col("partition").alias("event_partition"), F.col("offset").alias("event_offset"),
-                                             "package_id", "event_type", "event_time")
+    # Decoded once, for the moves and for the notifications.
+    events = materialize(decoded_distinct(inputs).select(
+        F.col("partition").alias("event_partition"), F.col("offset").alias("event_offset"), "package_id", "event_type",
+        "event_time", "user_id"), "decoded-events")
+    delivered = F.col("event_type") == DELIVERED
     repeats = repeated_events(inputs).withColumn("again", F.lit(True))
     # From the last event to the first: the greatest negative offset so far is the nearest later move.
     back = -F.col("event_offset")
     moves = F.when(F.col("again").isNull() & ~spells_delivered(F.col("event_type")),
                    F.struct(back.alias("back"), F.col("event_type").alias("next_type"), F.col("event_time").alias("next_time")))
-    rows = materialize(events.join(repeats, EVENT, "left").select(*EVENT, "package_id", back.alias("back"), moves.alias("move")),
-                       "package-moves")
+    rows = materialize(events.join(repeats, EVENT, "left").select(
+        *EVENT, "package_id", back.alias("back"), moves.alias("move"), delivered.alias("delivered")), "package-moves")
     moved = running_max(rows, ["package_id", "event_partition"], ["back"], "move", "next",
-                        split_by_range(F.col("back"), OFFSET_SPLIT), inclusive=False).where("next IS NOT NULL")
-    return notifications(inputs).join(moved, EVENT).select(*EVENT, "notif_key", "email", "package_id", "next.next_type", "next.next_time")
+                        split_by_range(F.col("back"), OFFSET_SPLIT), inclusive=False).where("delivered AND next IS NOT NULL")
+    sent = notifications(inputs, events.where(delivered).select(*EVENT, "event_time", "user_id"))
+    return sent.join(moved, EVENT).select(*EVENT, "notif_key", "email", "package_id", "next.next_type", "next.next_time")
 
 
 def notification_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
