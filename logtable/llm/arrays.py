@@ -16,6 +16,8 @@ import pyarrow as pa
 
 # Texts are handled in chunks of about this many bytes; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+# Rolling hashes are made for this many positions at once.
+RUN = 1 << 14
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -34,11 +36,12 @@ ALPHANUMERIC = byte_table(bytes({*range(128)} - {*b"0123456789abcdefghijklmnopqr
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection, so distinct values stay distinct)."""
-    x = x ^ (x >> np.uint64(30))
+    moved = x >> np.uint64(30)
+    x = x ^ moved
     x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
+    x ^= np.right_shift(x, np.uint64(27), out=moved)
     x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
+    x ^= np.right_shift(x, np.uint64(31), out=moved)
     return x
 
 
@@ -59,13 +62,21 @@ class _Powers:
 
 
 def rolling_hash(values: np.ndarray, size: int) -> np.ndarray:
-    """A hash of ``values[i:i + size]`` for every ``i`` where that many are left."""
-    if len(values) < size:
-        return np.zeros(0, np.uint64)
-    up, down = _Powers.upto(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=total[1:])
-    return mix((total[size:] - total[:-size]) * down[:len(total) - size])
+    """A hash of ``values[i:i + size]`` for every ``i`` where that many are left.
+
+    It doesn't depend on what comes before ``i``, so values are taken in runs that fit the processor's cache.
+    """
+    out = np.empty(max(len(values) - size + 1, 0), np.uint64)
+    step = max(RUN, 4 * size)
+    up, down = _Powers.upto(min(len(values), step + size) + 1)
+    total, terms = np.zeros(len(up), np.uint64), np.empty(len(up), np.uint64)
+    for i in range(0, len(out), step):
+        run = values[i:i + step + size - 1]
+        np.cumsum(np.multiply(run, up[:len(run)], out=terms[:len(run)]), out=total[1:len(run) + 1])
+        found = np.subtract(total[size:len(run) + 1], total[:len(run) + 1 - size], out=terms[:len(run) + 1 - size])
+        found *= down[:len(found)]
+        out[i:i + step] = mix(found)
+    return out
 
 
 def rest_hash(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -157,19 +168,23 @@ def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     shift = (8 * np.clip(8 - left, 0, 7)).astype(np.uint64)
     out = mix(np.where(left > 0, eight[starts] << shift, 0) + left.astype(np.uint64) * np.uint64(_BASE))
     at = np.flatnonzero(left > 8)
-    done = 8
-    while len(at):
-        if done >= 2048:
-            # The few very long spans: one digest each.
-            for i in at:
-                digest = hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest()
-                out[i] = int.from_bytes(digest, "little")
-            break
-        rest = left[at] - done
-        shift = (8 * np.clip(8 - rest, 0, 7)).astype(np.uint64)
-        out[at] = mix(out[at] * np.uint64(_BASE) + (eight[starts[at] + done] << shift))
-        done += 8
-        at = at[rest > 8]
+    # The longest come first, so those that go on are always the first ones.
+    at = at[np.argsort(-left[at], kind="stable")]
+    left, place, found = left[at], starts[at], out[at]
+    steps = np.arange(8, min(left[0], 2048) if len(at) else 8, 8)
+    going = np.searchsorted(-left, -steps, "left").tolist()
+    whole = np.searchsorted(-left, -steps - 8, "right").tolist()
+    for done, more, full in zip(steps.tolist(), going, whole, strict=True):
+        value = eight[done:][place[:more]]
+        if full < more:
+            value[full:] <<= (8 * (done + 8 - left[full:more])).astype(np.uint64)
+        value += found[:more] * np.uint64(_BASE)
+        found[:more] = mix(value)
+    out[at] = found
+    # The few very long spans: one digest each.
+    for i in at[:np.searchsorted(-left, -2048, "left")].tolist():
+        digest = hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
     return out
 
 

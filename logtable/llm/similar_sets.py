@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from logtable.llm.arrays import Texts, chunks, mix, ranges
+from logtable.llm.arrays import Texts, chunks, mix, ranges, texts_of
 from logtable.llm.components import components
 from logtable.llm.set_trie import links_between
 from logtable.llm.tables import RepeatedCells
@@ -33,6 +33,8 @@ WHOLE = 2048
 
 # Buckets are compared once this many sets are gathered; those with more sets than the second number use a prefix tree.
 TOGETHER, CROWD = 4096, 64
+# Sketches are compared in buckets of up to this many sets.
+SKETCHED = 512
 
 
 def distinct_members(owner: np.ndarray, hashes: np.ndarray, sets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,12 +195,64 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys[:last][use[:last]]), pa.array(ids[:last][use[:last]])], ["key", "id"])
             keys, ids, before = keys[last:], ids[last:], bool(same[last])
 
-    found = materialize(keyed.repartition(tasks, "key").sortWithinPartitions("key", "id").mapInArrow(
+    # Sorting by one number is much faster than by two; ids that are left twice go at the end.
+    found = materialize(keyed.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(
         shared, "key bigint, id bigint"), "shared-keys")
     first = found.groupBy("key").agg(F.min("id").alias("first"))
     return found.join(first, "key").select(F.col("first").alias("key"), "id").distinct()
 
 
+def without_strangers(buckets: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """``buckets`` (``key``, ``id``) without sets whose sketch is unlike that of all others with the key.
+
+    ``sketches`` has ``id`` and ``sketch``, and may have a set several times. Like sketches have ``least``
+    bytes in common; a set without a sketch is like any. Chance gives more and more sets of a growing corpus
+    a common key, and a sketch is much smaller than a set.
+    """
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def familiar(keys: np.ndarray, ids: np.ndarray, sketch: pa.Array) -> pa.RecordBatch:
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])
+        keys, ids, sketch = keys[new], ids[new], sketch.filter(pa.array(new))
+        known = sketch.is_valid().to_numpy(zero_copy_only=False)
+        bytes_ = np.zeros((len(keys), max(texts_of(sketch).offsets[-1] // max(known.sum(), 1), 1)), np.uint8)
+        bytes_[known] = texts_of(sketch).data.reshape(known.sum(), -1) if known.any() else 0
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        after = np.repeat(starts + sizes, sizes) - np.arange(len(keys))
+        kept = np.repeat(sizes > SKETCHED, sizes)
+        one = np.flatnonzero(~kept)
+        for step in range(1, SKETCHED):
+            one = one[after[one] > step]
+            if not len(one):
+                break
+            a = one[~(kept[one] & kept[one + step])]
+            b = a + step
+            like = ~(known[a] & known[b]) | ((bytes_[a] == bytes_[b]).sum(1) >= least)
+            kept[a[like]] = kept[b[like]] = True
+        return pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(ids[kept])], ["key", "id"])
+
+    def keep(batches):
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) < TOGETHER:
+                continue
+            rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+            # The last key may go on in the next batch.
+            keys = rows.column("key").to_numpy()
+            whole = len(keys) - int(np.argmax(keys[::-1] != keys[-1])) if keys[0] != keys[-1] else 0
+            if whole:
+                yield familiar(keys[:whole], rows.column("id").to_numpy()[:whole], rows.column("sketch")[:whole])
+            waiting = [rows.slice(whole)]
+        if sum(b.num_rows for b in waiting):
+            rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+            yield familiar(rows.column("key").to_numpy(), rows.column("id").to_numpy(), rows.column("sketch"))
+
+    return buckets.join(sketches, "id", "left").select("key", "id", "sketch").repartition(tasks, "key") \
+        .sortWithinPartitions("key", "id").mapInArrow(keep, "key bigint, id bigint")
+
+
 def link_buckets(buckets: DataFrame, contents: DataFrame, set_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
                  percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets with a common key, compared within each key.

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from logtable.llm.arrays import texts_of
-from logtable.llm.near_lines import drop_repeated_lines, line_keys
+from logtable.llm.near_lines import ALIKE, drop_repeated_lines, line_keys
+from logtable.llm.similar_sets import SKETCHED, without_strangers
 
 
 def test_exact_and_near_repeats(spark):
@@ -53,11 +54,34 @@ def test_different_short_lines_have_no_common_key():
     rng = random.Random(7)
     lines = sorted({"".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(1, 14))) for _ in range(5000)})
     texts = texts_of(pa.array(lines))
-    keys = line_keys(texts, texts.offsets[:-1], texts.offsets[1:])
+    keys, _, _ = line_keys(texts, texts.offsets[:-1], texts.offsets[1:])
     assert (keys > 0).any(1).all()
     assert np.unique(keys[keys > 0], return_counts=True)[1].max() < 20
 
 
+def test_lines_that_meet_by_chance_are_not_compared(spark):
+    rng = random.Random(9)
+    # Made-up lines of 300 letters: each with a copy that has 10 changed letters, which leaves about 68 % in common.
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(300)]
+    for line in lines[:300]:
+        letters = list(line)
+        for place in rng.sample(range(300), 10):
+            letters[place] = "#"
+        lines.append("".join(letters))
+    texts = texts_of(pa.array(lines))
+    _, sketches, enough = line_keys(texts, texts.offsets[:-1], texts.offsets[1:])
+    assert enough.all()
+    # Bucket 1000 + i has a line, its copy and a stranger; 2000 + i two strangers; 3000 a set without a sketch.
+    rows = [(1000 + i, x) for i in range(200) for x in (i, 300 + i, (i + 7) % 300)]
+    rows += [(2000 + i, x) for i in range(200) for x in (i, i + 50)] + [(3000, 1), (3000, 9999)]
+    rows += [(4000, i) for i in range(SKETCHED + 1)]
+    known = [(i, bytes(s)) for i, s in enumerate(sketches)]
+    got = without_strangers(spark.createDataFrame(rows * 2, "key long, id long"),
+                            spark.createDataFrame(known + known[:5], "id long, sketch binary"), ALIKE)
+    wanted = [(1000 + i, x) for i in range(200) for x in (i, 300 + i)] + rows[-SKETCHED - 3:]
+    assert sorted(map(tuple, got.collect())) == sorted(wanted)
+
+
 def test_matches_comparison_of_all_pairs(spark):
     rng = random.Random(8)
     lines = ["".join(rng.choice("abcdefgh ") for _ in range(rng.choice([3, 20, 60, 200]))) for _ in range(60)]
